@@ -29,6 +29,9 @@ from trackscope.session import cut_lineage
 
 # Relative slack that keeps floating-point rounding of cell boundaries on the safe side.
 _SAFETY = 1e-9
+# Groups with at most this many points are searched whole at once: a seed then meets at most
+# this many candidates, about what one grid level costs, without the extra levels.
+SMALL_GROUP = 512
 
 
 def _coord(vec: Column, j: int) -> Column:
@@ -52,12 +55,13 @@ def _reduce_points(points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     return capped.withColumn("_d", F.dense_rank().over(ids)).where(F.col("_d") <= k + 1).drop("_d")
 
 
-def _group_grid(points: DataFrame, grid_dims: int, k: int) -> DataFrame:
+def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SMALL_GROUP) -> DataFrame:
     """Per (group, dim): base cell width ``w0`` and the level whose cells span the group.
 
     ``w0`` makes an average cell hold about k/2 points, from the group's size and the
     extents of its leading coordinates.  At level ``last`` the cell width reaches the
-    largest extent, so the searched block holds the whole group.
+    largest extent, so the searched block holds the whole group.  Groups of at most
+    ``small_group`` points start (and end) at that level.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     for j in range(grid_dims):
@@ -79,15 +83,17 @@ def _group_grid(points: DataFrame, grid_dims: int, k: int) -> DataFrame:
         extent > 0,
         F.greatest(F.lit(0), F.ceil(F.log2(span / w0)).cast("int")),
     ).otherwise(F.lit(0))
+    small = (F.col("n") <= small_group) | (extent <= 0)
     return stats.select(
         "group", "dim",
-        F.when(extent > 0, w0).otherwise(F.lit(1.0)).alias("w0"),
-        last.alias("last"),
+        F.when(extent <= 0, F.lit(1.0)).when(small, extent * (1 + 1e-6)).otherwise(w0).alias("w0"),
+        F.when(small, F.lit(0)).otherwise(last).alias("last"),
     )
 
 
 def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10,
-                      exclude_self: bool = False, grid_dims: int = 3) -> DataFrame:
+                      exclude_self: bool = False, grid_dims: int = 3,
+                      small_group: int = SMALL_GROUP) -> DataFrame:
     """Exact k nearest points of each query inside its group.
 
     ``points``:  (group, id, label, vector array<double>) - the searchable rows.
@@ -101,7 +107,7 @@ def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10,
         points.select("group", "id", "label", "vector").withColumn("dim", F.size("vector")), k, exclude_self
     )
     pts = cut_lineage(pts)
-    grid = cut_lineage(_group_grid(pts, grid_dims, k))
+    grid = cut_lineage(_group_grid(pts, grid_dims, k, small_group))
 
     qcols = ["qkey", "group", "vector"] + (["self_id"] if exclude_self else [])
     active = cut_lineage(
