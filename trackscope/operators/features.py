@@ -103,13 +103,15 @@ def correlations(complete: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     matrix); null when either feature has zero variance.
     """
     spark = complete.sparkSession
-    vectors = VectorAssembler(inputCols=cols, outputCol="v", handleInvalid="error").transform(
-        complete.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    )
+    values = complete.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    vectors = VectorAssembler(inputCols=cols, outputCol="v", handleInvalid="error").transform(values)
     matrix = Correlation.corr(vectors, "v", "pearson").head()[0].toArray()
-    rows = [
-        (a, b, None if matrix[i, j] != matrix[i, j] else float(matrix[i, j]))
-        for i, a in enumerate(cols)
-        for j, b in enumerate(cols)
-    ]
+    variances = values.agg(*[F.var_samp(c).alias(c) for c in cols]).head()
+    varies = [v is not None and v > 0 for v in variances]
+
+    def entry(i: int, j: int):
+        x = float(matrix[i, j])
+        return x if varies[i] and varies[j] and x == x else None
+
+    rows = [(a, b, entry(i, j)) for i, a in enumerate(cols) for j, b in enumerate(cols)]
     return spark.createDataFrame(rows, "feature_a string, feature_b string, correlation double")

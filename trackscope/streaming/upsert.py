@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackscope.operators.documents import CURRENT_DOC_COLUMNS, merge_current_docs, successful_fetches, newest_per_track
-from trackscope.plans.common import is_stored, output_path
+from trackscope.operators.documents import CURRENT_DOC_COLUMNS, newest_per_track, successful_fetches
+from trackscope.plans.common import output_path
 from trackscope.session import cut_lineage, path_exists
 from trackscope.sources.tables import TRACK_DOC_SCHEMA
 from trackscope.streaming.sources import parquet_stream
@@ -32,9 +32,12 @@ def merge_into(spark: SparkSession, fetches: DataFrame, target: str, buckets: in
     touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
     if not touched:
         return
-    if path_exists(spark, target) and is_stored(spark, target):
+    # Dynamic partition overwrites leave no _SUCCESS marker at the table root.
+    if path_exists(spark, target):
         stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        merged = merge_current_docs(stored.select(*CURRENT_DOC_COLUMNS), updates.select(*CURRENT_DOC_COLUMNS))
+        merged = newest_per_track(
+            stored.select(*CURRENT_DOC_COLUMNS).unionByName(updates.select(*CURRENT_DOC_COLUMNS))
+        )
         # Materialise before overwriting the partitions the merge read from.
         merged = cut_lineage(merged.withColumn("bucket", _bucket(buckets)))
     else:
