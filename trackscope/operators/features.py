@@ -7,6 +7,7 @@ row-local projections.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, PCAModel, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -105,7 +106,12 @@ def correlations(complete: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     spark = complete.sparkSession
     values = complete.select(*[F.col(c).cast("double").alias(c) for c in cols])
     vectors = VectorAssembler(inputCols=cols, outputCol="v", handleInvalid="error").transform(values)
-    matrix = Correlation.corr(vectors, "v", "pearson").head()[0].toArray()
+    # The matrix takes several passes over its input; keep the vectors for their duration.
+    vectors = vectors.select("v").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        matrix = Correlation.corr(vectors, "v", "pearson").head()[0].toArray()
+    finally:
+        vectors.unpersist()
     variances = values.agg(*[F.var_samp(c).alias(c) for c in cols]).head()
     varies = [v is not None and v > 0 for v in variances]
 

@@ -2,17 +2,24 @@
 
 A seed's candidates are the points of its group with a vector of the same length.  Instead
 of pairing every seed with every point of its group (quadratic in the size of the largest
-cluster), points are bucketed into a grid over their leading coordinates and each seed only
-meets the points of the 3^g grid cells around its own.  The grid starts fine and doubles its
-cell width level by level; a seed is settled at the first level where its k-th nearest
-candidate is closer than the nearest cell edge outside the searched block, which proves no
-unsearched point can beat it.  The last level of a group has cells at least as wide as the
-group's extent, so the block covers every point and the answer is exact for every seed.
-
-Each level is one equi-join on (group, dim, cell), a per-seed ``row_number() <= k`` (planned
-with a partial ``WindowGroupLimit`` before the shuffle) and a checkpoint of the small top-k
-table.  Identical vectors are collapsed on both sides beforehand, so a group of copies costs
-at most k rows, however large.
+cluster), points are bucketed into a grid over their leading coordinates:
+
+1. **Block step.**  Each seed meets the points of the 3^g cells around its own.  It is
+   settled when its k-th nearest candidate is closer than the nearest edge of that block:
+   no unsearched point can then beat it.
+2. **Range step.**  An unsettled seed that found k candidates knows an upper bound r on its
+   k-th distance, so every true neighbour lies within r of it in each grid coordinate.
+   Searching exactly the cells that span [q - r, q + r] settles it in one more join.
+3. **Ladder.**  The few seeds left (fewer than k candidates nearby, or a range spanning too
+   many cells) repeat the block step with cell widths doubling level by level.  A group's
+   last level has cells as wide as the group, so its block holds the whole group.
+
+Every step is an equi-join on (group, dim, cell), a per-seed ``row_number() <= k`` and a
+checkpoint of the small top-k table.  In the block step the smaller side is the one copied
+into the neighbouring cells: when points are copied, each seed meets all its candidates in
+its own join partition and the ranking needs no further shuffle.  Identical vectors are
+collapsed beforehand, so a group of copies costs at most k rows however large it is.
+Groups of at most ``small_group`` points are searched whole in one step.
 
 Ordering is by distance, then id, then label (ids compare in code-point order).
 """
@@ -24,14 +31,22 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackscope.functions.vectors import euclidean
+from trackscope.functions.vectors import euclidean, unrolled_euclidean
 from trackscope.session import cut_lineage
 
 # Relative slack that keeps floating-point rounding of cell boundaries on the safe side.
 _SAFETY = 1e-9
+# Longest vectors whose distance is written out term by term (longer ones use array lambdas).
+UNROLL_LIMIT = 256
 # Groups with at most this many points are searched whole at once: a seed then meets at most
-# this many candidates, about what one grid level costs, without the extra levels.
+# this many candidates, about what one grid step costs.
 SMALL_GROUP = 512
+# Average points per base cell, as a share of k.
+CELL_FILL = 0.3
+# Most cells a range step may span for one seed; wider ranges go up the ladder instead.
+RANGE_CELLS = 343
+
+RESULT_COLUMNS = ["qkey", "rank", "id", "label", "distance"]
 
 
 def _coord(vec: Column, j: int) -> Column:
@@ -58,7 +73,7 @@ def _reduce_points(points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
 def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SMALL_GROUP) -> DataFrame:
     """Per (group, dim): base cell width ``w0`` and the level whose cells span the group.
 
-    ``w0`` makes an average cell hold about k/2 points, from the group's size and the
+    ``w0`` makes an average cell hold about ``CELL_FILL * k`` points, from the group's size and the
     extents of its leading coordinates.  At level ``last`` the cell width reaches the
     largest extent, so the searched block holds the whole group.  Groups of at most
     ``small_group`` points start (and end) at that level.
@@ -76,7 +91,7 @@ def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SM
         (F.when(F.col("dim") > j, F.log(F.greatest(e, floor_ext))).otherwise(F.lit(0.0)) for j, e in enumerate(ext)),
         F.lit(0.0),
     )
-    target = max(k / 2.0, 1.0)
+    target = max(k * CELL_FILL, 1.0)
     w0 = F.exp((log_volume + F.log(F.lit(target)) - F.log(F.col("n").cast("double"))) / g)
     span = extent * (1 + 1e-6)
     last = F.when(
@@ -91,44 +106,62 @@ def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SM
     )
 
 
-def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10,
-                      exclude_self: bool = False, grid_dims: int = 3,
-                      small_group: int = SMALL_GROUP) -> DataFrame:
-    """Exact k nearest points of each query inside its group.
+class _Search:
+    """State of one search: bucketed points, per-group grid, distance expression."""
 
-    ``points``:  (group, id, label, vector array<double>) - the searchable rows.
-    ``queries``: (qkey bigint, group, vector[, self_id]) - one row per query point.
-    Returns (qkey, rank, id, label, distance): ranks 1..n, n = min(k, usable candidates),
-    ordered by distance, then id, then label.  With ``exclude_self`` a candidate whose id
-    equals the query's ``self_id`` is skipped.  Candidates whose vector length differs
-    from the query's are never compared.
-    """
-    pts = _reduce_points(
-        points.select("group", "id", "label", "vector").withColumn("dim", F.size("vector")), k, exclude_self
-    )
-    pts = cut_lineage(pts)
-    grid = cut_lineage(_group_grid(pts, grid_dims, k, small_group))
+    def __init__(self, points: DataFrame, k: int, exclude_self: bool, grid_dims: int, small_group: int):
+        self.k = k
+        self.exclude_self = exclude_self
+        self.g = grid_dims
+        self.cells = [f"c{j}" for j in range(grid_dims)]
+        self.keys = ["group", "dim", *self.cells]
+        self.extra = ["self_id"] if exclude_self else []
+        pts = _reduce_points(
+            points.select("group", "id", "label", "vector").withColumn("dim", F.size("vector")), k, exclude_self
+        )
+        self.points = cut_lineage(pts)
+        self.grid = cut_lineage(_group_grid(self.points, grid_dims, k, small_group))
+        self.point_count = self.points.count()
+        self.longest = self.points.agg(F.max("dim")).head()[0] or 0
+        offsets = list(itertools.product((-1, 0, 1), repeat=grid_dims))
+        self.offsets = F.array(*[
+            F.struct(*[F.lit(o[j]).alias(f"o{j}") for j in range(grid_dims)]) for o in offsets
+        ])
+        self.block_size = len(offsets)
 
-    qcols = ["qkey", "group", "vector"] + (["self_id"] if exclude_self else [])
-    active = cut_lineage(
-        queries.select(*qcols).withColumn("dim", F.size("vector")).join(grid, ["group", "dim"])
-    )
+    def distance(self, a: str, b: str) -> Column:
+        if self.longest <= UNROLL_LIMIT:
+            return unrolled_euclidean(a, b, self.longest)
+        return euclidean(a, b)
 
-    offsets = list(itertools.product((-1, 0, 1), repeat=grid_dims))
-    offset_array = F.array(*[
-        F.struct(*[F.lit(o[j]).alias(f"o{j}") for j in range(grid_dims)]) for o in offsets
-    ])
-    order = [F.col("distance"), F.col("id"), F.col("label")]
-    results = []
-    level = 0
-    while not active.isEmpty():
+    def _cells(self, df: DataFrame, width: Column) -> DataFrame:
+        for j in range(self.g):
+            df = df.withColumn(f"c{j}", F.floor(_coord(F.col("vector"), j) / width))
+        return df
+
+    def points_at(self, level: int, groups: DataFrame) -> DataFrame:
+        """Points of the given groups with their cell at ``level``."""
+        p = self.points.join(groups, ["group", "dim"], "left_semi").join(
+            self.grid.select("group", "dim", "w0"), ["group", "dim"]
+        )
+        p = self._cells(p, F.col("w0") * F.lit(float(2 ** level)))
+        return p.select(*self.keys, "id", "label", "vector")
+
+    def _rank(self, pairs: DataFrame, partition: list[str]) -> DataFrame:
+        if self.exclude_self:
+            pairs = pairs.where(F.col("id") != F.col("self_id"))
+        w = Window.partitionBy(*partition).orderBy("distance", "id", "label")
+        top = pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= self.k)
+        return cut_lineage(top.select(*RESULT_COLUMNS, "bound", "final"))
+
+    def block_step(self, active: DataFrame, level: int) -> DataFrame:
+        """Top-k of each active query among the 3^g cells around it at ``level``.
+
+        The ranked rows carry ``bound`` (distance from the query to the nearest edge of
+        its block) and ``final`` (the block holds the whole group).
+        """
         width = F.col("w0") * F.lit(float(2 ** level))
-        # Query side: its cell, the distance to the nearest edge of its 3^g block, and one
-        # copy per neighbouring cell.
-        q = active.withColumn("w", width)
-        for j in range(grid_dims):
-            x = _coord(F.col("vector"), j)
-            q = q.withColumn(f"c{j}", F.floor(x / F.col("w")))
+        q = self._cells(active.withColumn("w", width), F.col("w"))
         margins = [
             F.when(
                 F.col("dim") > j,
@@ -137,59 +170,112 @@ def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10,
                     (F.col(f"c{j}") + 2) * F.col("w") - _coord(F.col("vector"), j),
                 ),
             )
-            for j in range(grid_dims)
+            for j in range(self.g)
         ]
-        q = q.withColumn("margin", F.least(*margins) if grid_dims > 1 else margins[0])
+        q = q.withColumn("bound", F.least(*margins) if self.g > 1 else margins[0])
         q = q.withColumn("final", F.col("last") <= level)
-        q = q.select(
-            "qkey", "group", "dim", F.col("vector").alias("qvec"), "margin", "final",
-            *(["self_id"] if exclude_self else []),
-            F.explode(offset_array).alias("o"),
-            *[F.col(f"c{j}") for j in range(grid_dims)],
-        ).select(
-            "qkey", "group", "dim", "qvec", "margin", "final",
-            *(["self_id"] if exclude_self else []),
-            *[(F.col(f"c{j}") + F.col(f"o.o{j}")).alias(f"c{j}") for j in range(grid_dims)],
-        )
-        # Point side: only groups that still have queries, bucketed at this level's width.
-        live = active.select("group", "dim").distinct()
-        p = pts.join(live, ["group", "dim"], "left_semi").join(grid.select("group", "dim", "w0"), ["group", "dim"])
-        p = p.withColumn("w", width)
-        for j in range(grid_dims):
-            p = p.withColumn(f"c{j}", F.floor(_coord(F.col("vector"), j) / F.col("w")))
-        p = p.select("group", "dim", *[f"c{j}" for j in range(grid_dims)], "id", "label", "vector")
-
-        keys = ["group", "dim", *[f"c{j}" for j in range(grid_dims)]]
-        pairs = q.join(p, keys).select(
-            "qkey", "margin", "final", "id", "label",
-            euclidean("qvec", "vector").alias("distance"),
-            *(["self_id"] if exclude_self else []),
-        )
-        if exclude_self:
-            pairs = pairs.where(F.col("id") != F.col("self_id")).drop("self_id")
-        per_q = Window.partitionBy("qkey").orderBy(*order)
-        top = pairs.withColumn("rank", F.row_number().over(per_q).cast("int")).where(F.col("rank") <= k)
-        whole = Window.partitionBy("qkey")
-        top = top.withColumn("found", F.count(F.lit(1)).over(whole)).withColumn(
-            "kth", F.max("distance").over(whole)
-        )
-        settled = F.col("final") | (
-            (F.col("found") >= k) & (F.col("kth") < F.col("margin") * (1 - _SAFETY))
+        q = q.select("qkey", *self.keys, F.col("vector").alias("qvec"), "bound", "final", *self.extra)
+        p = self.points_at(level, active.select("group", "dim").distinct())
+        if active.count() * self.block_size <= self.point_count:
+            # Few queries: copy each query into its neighbouring cells.
+            q = q.select(
+                "qkey", "group", "dim", "qvec", "bound", "final", *self.extra,
+                F.explode(self.offsets).alias("o"), *self.cells,
+            ).select(
+                "qkey", "group", "dim", "qvec", "bound", "final", *self.extra,
+                *[(F.col(f"c{j}") + F.col(f"o.o{j}")).alias(f"c{j}") for j in range(self.g)],
+            )
+            partition = ["qkey"]
+        else:
+            # Many queries: copy each point instead; a query then meets every candidate in
+            # its own join partition, so ranking by (cell, query) needs no new shuffle.
+            p = p.select(
+                "group", "dim", "id", "label", "vector", F.explode(self.offsets).alias("o"), *self.cells,
+            ).select(
+                "group", "dim", "id", "label", "vector",
+                *[(F.col(f"c{j}") - F.col(f"o.o{j}")).alias(f"c{j}") for j in range(self.g)],
+            )
+            partition = [*self.keys, "qkey"]
+        pairs = q.join(p, self.keys).select(
+            *self.keys, "qkey", "bound", "final", "id", "label", *self.extra,
+            self.distance("qvec", "vector").alias("distance"),
         )
-        top = cut_lineage(
-            top.select("qkey", "rank", "id", "label", "distance", settled.alias("settled"))
+        return self._rank(pairs, partition)
+
+    def range_step(self, pending: DataFrame) -> DataFrame:
+        """Exact top-k for queries with a known bound ``radius`` on their k-th distance.
+
+        Every point within ``radius`` of a query lies in the base-level cells spanning
+        [q - radius, q + radius] in each grid coordinate; those cells are searched.
+        """
+        q = pending
+        for j in range(self.g):
+            x = _coord(F.col("vector"), j)
+            lo = F.floor((x - F.col("radius")) / F.col("w0"))
+            hi = F.floor((x + F.col("radius")) / F.col("w0"))
+            q = q.withColumn(f"c{j}", F.explode(F.sequence(lo, hi)))
+        q = q.select(
+            "qkey", *self.keys, F.col("vector").alias("qvec"), "radius", *self.extra,
+            F.lit(float("inf")).alias("bound"), F.lit(True).alias("final"),
         )
-        done = top.where("settled")
-        results.append(done.drop("settled"))
-        remaining = active.join(done.select("qkey").distinct(), "qkey", "left_anti").where(
-            F.col("last") > level
+        p = self.points_at(0, pending.select("group", "dim").distinct())
+        pairs = q.join(p, self.keys).select(
+            "qkey", "radius", "bound", "final", "id", "label", *self.extra,
+            self.distance("qvec", "vector").alias("distance"),
+        ).where(F.col("distance") <= F.col("radius"))
+        return self._rank(pairs, ["qkey"])
+
+
+def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10,
+                      exclude_self: bool = False, grid_dims: int = 3,
+                      small_group: int = SMALL_GROUP, range_cells: int = RANGE_CELLS) -> DataFrame:
+    """Exact k nearest points of each query inside its group.
+
+    ``points``:  (group, id, label, vector array<double>) - the searchable rows.
+    ``queries``: (qkey bigint, group, vector[, self_id]) - one row per query point.
+    Returns (qkey, rank, id, label, distance): ranks 1..n, n = min(k, usable candidates),
+    ordered by distance, then id, then label.  With ``exclude_self`` a candidate whose id
+    equals the query's ``self_id`` is skipped.  Candidates whose vector length differs
+    from the query's are never compared.
+    """
+    search = _Search(points, k, exclude_self, grid_dims, small_group)
+    qcols = ["qkey", "group", "vector", *search.extra]
+    active = cut_lineage(
+        queries.select(*qcols).withColumn("dim", F.size("vector")).join(search.grid, ["group", "dim"])
+    )
+    results = []
+
+    def settle(top: DataFrame, active: DataFrame, level: int) -> DataFrame:
+        """Keep the settled lists; return the unsettled queries with their k-th distance."""
+        stats = top.groupBy("qkey").agg(
+            F.count(F.lit(1)).alias("found"), F.max("distance").alias("kth"),
+            F.first("bound").alias("bound"), F.first("final").alias("final"),
         )
-        active = cut_lineage(remaining)
+        done = stats.where(
+            F.col("final") | ((F.col("found") >= k) & (F.col("kth") < F.col("bound") * (1 - _SAFETY)))
+        ).select("qkey")
+        results.append(top.join(done, "qkey", "left_semi").select(*RESULT_COLUMNS))
+        rest = active.join(done, "qkey", "left_anti").where(F.col("last") > level)
+        found_k = stats.where(F.col("found") >= k).select("qkey", F.col("kth").alias("radius"))
+        return cut_lineage(rest.join(found_k, "qkey", "left"))
+
+    if not active.isEmpty():
+        rest = settle(search.block_step(active, 0), active, 0)
+        span = F.lit(1.0)
+        for _ in range(grid_dims):
+            span = span * (F.floor(F.col("radius") * 2 / F.col("w0")) + 2)
+        ranged = rest.where(F.col("radius").isNotNull() & (span <= range_cells))
+        if not ranged.isEmpty():
+            results.append(search.range_step(ranged).select(*RESULT_COLUMNS))
+        active = cut_lineage(rest.join(ranged.select("qkey"), "qkey", "left_anti").drop("radius"))
+
+    level = 1
+    while not active.isEmpty():
+        active = settle(search.block_step(active, level), active, level).drop("radius")
         level += 1
 
     if not results:
-        spark = queries.sparkSession
-        return spark.createDataFrame(
+        return queries.sparkSession.createDataFrame(
             [], "qkey bigint, rank int, id string, label string, distance double"
         )
     out = results[0]

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators import catalog as cat
 from trackscope.operators.profile import distinct_count
-from trackscope.plans.common import cleaned, is_stored, output_path, raw_tracks, table
-from trackscope.plans.quality import clean_tracks, cleaned_table_path
+from trackscope.plans.common import cleaned, output_path, raw_tracks, table
 
 
 def top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,8 +144,7 @@ def catalog_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     The cleaned table is read from where the cleaning job stored it (cleaning first if it
     is missing), so the reports and the recommender see the same rows.
     """
-    path = cleaned_table_path(spark, tables_dir)
-    tracks = spark.read.parquet(path) if is_stored(spark, path) else clean_tracks(spark, tables_dir)
+    tracks = cleaned(spark, tables_dir)
     years = table(spark, tables_dir, "year_summary")
     genres = table(spark, tables_dir, "genre_summary")
     artists = table(spark, tables_dir, "artist_summary")

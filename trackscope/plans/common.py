@@ -5,18 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators.clean import clean_tracks, complete_tracks
-from trackscope.session import path_exists, stored_path
-from trackscope.sources.tables import read_raw_tracks, read_table
+from trackscope.session import path_exists, spread, stored_path
+from trackscope.sources.tables import read_raw_tracks, read_table, write_parquet
 
 
 def raw_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw export, every column text."""
-    return read_raw_tracks(spark, tables_dir)
+    return spread(read_raw_tracks(spark, tables_dir))
+
+
+def cleaned_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the cleaning job stores the cleaned table of the current raw export."""
+    sig = input_signature(spark, f"{tables_dir.rstrip('/')}/raw_tracks.parquet")
+    return output_path(spark, tables_dir, "tracks", sig, "cleaned")
+
+
+def store_cleaned(spark: SparkSession, tables_dir: str) -> str:
+    """Clean the raw export and store the typed table (replacing a previous one); returns its path."""
+    path = cleaned_path(spark, tables_dir)
+    write_parquet(clean_tracks(raw_tracks(spark, tables_dir)), path)
+    return path
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned track table, computed as one projection over the raw scan."""
-    return clean_tracks(raw_tracks(spark, tables_dir))
+    """The cleaned track table that later jobs read: typed Parquet, cleaned once per raw export.
+
+    Reading the stored table instead of re-cleaning means the text parsing runs once, and
+    filters and column pruning reach typed Parquet columns.
+    """
+    path = cleaned_path(spark, tables_dir)
+    if not is_stored(spark, path):
+        store_cleaned(spark, tables_dir)
+    return spark.read.parquet(path)
 
 
 def complete(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,24 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from trackscope.operators import clean as cl
 from trackscope.operators.profile import column_profile as profile_columns
 from trackscope.operators.profile import describe
-from trackscope.plans.common import cleaned, complete, output_path, raw_tracks
+from trackscope.plans.common import cleaned, cleaned_path, complete, raw_tracks, store_cleaned
 from trackscope.sources.tables import write_parquet
 
 
-def cleaned_table_path(spark: SparkSession, tables_dir: str) -> str:
-    return output_path(spark, tables_dir, "tracks", "cleaned")
-
-
 def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw export into the typed track table and store it (replacing the last one)."""
-    path = cleaned_table_path(spark, tables_dir)
-    write_parquet(cleaned(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(store_cleaned(spark, tables_dir))
 
 
 def invalid_track_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw numeric texts that cleaning could not read; stored beside the cleaned table."""
-    path = output_path(spark, tables_dir, "tracks", "invalid_values")
+    path = cleaned_path(spark, tables_dir).rsplit("/", 1)[0] + "/invalid_values"
     write_parquet(cl.invalid_values(raw_tracks(spark, tables_dir)), path)
     return spark.read.parquet(path)
 

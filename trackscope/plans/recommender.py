@@ -78,7 +78,11 @@ def _full_pca(spark: SparkSession, tables_dir: str) -> PipelineModel:
     if not is_stored(spark, paths["full_pca"]):
         scaling = feat.scaling_stages(stored_model(spark, tables_dir))
         scaled = scaling.transform(feat.feature_frame(complete(spark, tables_dir)))
-        pca = PCA(k=len(feat.FEATURES), inputCol="scaled", outputCol="projected").fit(scaled)
+        scaled = scaled.select("scaled").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pca = PCA(k=len(feat.FEATURES), inputCol="scaled", outputCol="projected").fit(scaled)
+        finally:
+            scaled.unpersist()
         PipelineModel(stages=[*scaling.stages, pca]).write().overwrite().save(paths["full_pca"])
     return PipelineModel.load(paths["full_pca"])
 
