@@ -68,7 +68,7 @@ def test_search_equals_brute_force(spark, include_seed, within):
 
 
 def test_grid_levels_agree_with_whole_group_search(spark):
-    """Forcing every group through the multi-level grid gives the same lists."""
+    """Block, range and ladder steps give the same lists as comparing with whole groups."""
     from trackscope.operators.neighbours import nearest_in_groups
 
     rows = _rows()
@@ -76,9 +76,12 @@ def test_grid_levels_agree_with_whole_group_search(spark):
                                 "group int, id string, label string, vector array<double>")
     q = spark.createDataFrame([(i, r[3], r[2]) for i, r in enumerate(rows)],
                               "qkey bigint, group int, vector array<double>")
-    a = nearest_in_groups(pts, q, 10, small_group=0).select("qkey", "rank", "id", "distance")
-    b = nearest_in_groups(pts, q, 10, small_group=10**9).select("qkey", "rank", "id", "distance")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    whole = nearest_in_groups(pts, q, 10, small_group=10**9).select("qkey", "rank", "id", "distance")
+    ladder = nearest_in_groups(pts, q, 10, small_group=0, range_cells=0, whole_group_pairs=0)
+    ranged = nearest_in_groups(pts, q, 10, small_group=0, whole_group_pairs=0)
+    for other in (ladder, ranged):
+        other = other.select("qkey", "rank", "id", "distance")
+        assert other.exceptAll(whole).count() == 0 and whole.exceptAll(other).count() == 0
 
 
 def test_unknown_seed_gives_no_rows(spark):

@@ -10,9 +10,11 @@ cluster), points are bucketed into a grid over their leading coordinates:
 2. **Range step.**  An unsettled seed that found k candidates knows an upper bound r on its
    k-th distance, so every true neighbour lies within r of it in each grid coordinate.
    Searching exactly the cells that span [q - r, q + r] settles it in one more join.
-3. **Ladder.**  The few seeds left (fewer than k candidates nearby, or a range spanning too
-   many cells) repeat the block step with cell widths doubling level by level.  A group's
-   last level has cells as wide as the group, so its block holds the whole group.
+3. **Leftovers.**  The few seeds left (fewer than k candidates nearby, or a range spanning
+   too many cells) are compared with their whole group when that is provably cheap (seeds
+   times group size within a budget); otherwise they repeat the block step with cell
+   widths doubling level by level.  A group's last level has cells as wide as the group,
+   so its block holds the whole group.
 
 Every step is an equi-join on (group, dim, cell), a per-seed ``row_number() <= k`` and a
 checkpoint of the small top-k table.  In the block step the smaller side is the one copied
@@ -45,6 +47,9 @@ SMALL_GROUP = 512
 CELL_FILL = 0.3
 # Most cells a range step may span for one seed; wider ranges go up the ladder instead.
 RANGE_CELLS = 343
+# Most (seed, point) pairs a group may produce when its leftover seeds are compared with
+# the whole group at once; groups over it keep climbing the ladder.
+WHOLE_GROUP_PAIRS = 20_000_000
 
 RESULT_COLUMNS = ["qkey", "rank", "id", "label", "distance"]
 
@@ -100,7 +105,7 @@ def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SM
     ).otherwise(F.lit(0))
     small = (F.col("n") <= small_group) | (extent <= 0)
     return stats.select(
-        "group", "dim",
+        "group", "dim", "n",
         F.when(extent <= 0, F.lit(1.0)).when(small, extent * (1 + 1e-6)).otherwise(w0).alias("w0"),
         F.when(small, F.lit(0)).otherwise(last).alias("last"),
     )
@@ -202,6 +207,16 @@ class _Search:
         )
         return self._rank(pairs, partition)
 
+    def whole_group_step(self, pending: DataFrame) -> DataFrame:
+        """Exact top-k of each query against every point of its group (for few queries)."""
+        q = pending.select("qkey", "group", "dim", F.col("vector").alias("qvec"), *self.extra)
+        p = self.points.join(pending.select("group", "dim").distinct(), ["group", "dim"], "left_semi")
+        pairs = q.join(p, ["group", "dim"]).select(
+            "qkey", F.lit(float("inf")).alias("bound"), F.lit(True).alias("final"), "id", "label", *self.extra,
+            self.distance("qvec", "vector").alias("distance"),
+        )
+        return self._rank(pairs, ["qkey"])
+
     def range_step(self, pending: DataFrame) -> DataFrame:
         """Exact top-k for queries with a known bound ``radius`` on their k-th distance.
 
@@ -228,7 +243,8 @@ class _Search:
 
 def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10,
                       exclude_self: bool = False, grid_dims: int = 3,
-                      small_group: int = SMALL_GROUP, range_cells: int = RANGE_CELLS) -> DataFrame:
+                      small_group: int = SMALL_GROUP, range_cells: int = RANGE_CELLS,
+                      whole_group_pairs: int = WHOLE_GROUP_PAIRS) -> DataFrame:
     """Exact k nearest points of each query inside its group.
 
     ``points``:  (group, id, label, vector array<double>) - the searchable rows.
@@ -271,6 +287,17 @@ def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10,
 
     level = 1
     while not active.isEmpty():
+        # Groups whose leftover seeds are few enough are finished against the whole group.
+        per_group = active.groupBy("group", "dim").agg(F.count(F.lit(1)).alias("queries"))
+        cheap = per_group.join(search.grid.select("group", "dim", "n"), ["group", "dim"]).where(
+            F.col("queries") * F.col("n") <= whole_group_pairs
+        ).select("group", "dim")
+        whole = active.join(cheap, ["group", "dim"], "left_semi")
+        if not whole.isEmpty():
+            results.append(search.whole_group_step(whole).select(*RESULT_COLUMNS))
+            active = cut_lineage(active.join(cheap, ["group", "dim"], "left_anti"))
+            if active.isEmpty():
+                break
         active = settle(search.block_step(active, level), active, level).drop("radius")
         level += 1
 
