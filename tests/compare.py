@@ -9,9 +9,6 @@ from collections import Counter
 
 import duckdb
 
-DIGITS = 6
-
-
 def _norm(v):
     if v is None:
         return None
@@ -20,7 +17,7 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return round(v, DIGITS) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -38,6 +35,32 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _coarse(v):
+    """Sort key: floats rounded coarsely so that rows pair up despite last-digit noise."""
+    if isinstance(v, float):
+        return (1, round(v, 3))
+    if isinstance(v, tuple):
+        return (2, tuple(_coarse(x) for x in v))
+    if v is None:
+        return (0, "")
+    return (3, str(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(mine, ref) -> bool:
+    """Equal as multisets, floats compared with a relative tolerance of 1e-9."""
+    a = sorted((tuple(_norm(x) for x in r) for r in mine), key=_coarse)
+    b = sorted((tuple(_norm(x) for x in r) for r in ref), key=_coarse)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def duckdb_rows(tables_dir: str, sql: str, tables: list[str]):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -56,9 +79,9 @@ def diff(spark_df, tables_dir: str, sql: str, tables: list[str]) -> str | None:
     mine = spark_df.collect()
     if list(spark_df.columns) != list(cols):
         return f"columns differ: {spark_df.columns} vs {cols}"
-    a, b = normalise(mine), normalise(ref)
-    if a == b:
+    if same_rows(mine, ref):
         return None
+    a, b = Counter(tuple(_norm(x) for x in r) for r in mine), Counter(tuple(_norm(x) for x in r) for r in ref)
     only_a = list((a - b).elements())[:3]
     only_b = list((b - a).elements())[:3]
     return f"rows {sum(a.values())} vs {sum(b.values())}; only spark {only_a}; only reference {only_b}"

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from compare import normalise
+from compare import same_rows
 from trackscope.operators.clean import clean_tracks
 from trackscope.operators.documents import current_docs
 from trackscope.plans.common import complete
@@ -25,7 +25,7 @@ def _deliver(folder: str, name: str, table: pa.Table) -> None:
 
 
 def _same(a, b) -> bool:
-    return normalise(a.collect()) == normalise(b.collect())
+    return same_rows(a.collect(), b.collect())
 
 
 def test_ingest_survives_restarts(spark, odd, scratch):
