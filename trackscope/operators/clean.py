@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from trackscope.functions.numbers import is_missing, parse_decimal, parse_integer
 from trackscope.functions.text import clean_credit, track_label
@@ -51,19 +52,38 @@ def clean_tracks(raw: DataFrame) -> DataFrame:
     return raw.select(*[cleaned_value(c).alias(c) for c in CLEAN_COLUMNS])
 
 
-def complete_condition():
-    """True for a cleaned row with every field present and no NaN feature."""
+def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
+    """Cast the named columns to the given types, other columns untouched.
+
+    By default text that does not convert becomes null (``try_cast``); with ``strict`` a
+    plain cast is used, which fails the job on bad input when ANSI mode is on.
+    """
+    exprs = []
+    for c in df.columns:
+        if c in types:
+            col = F.col(f"`{c}`")
+            exprs.append((col.cast(types[c]) if strict else col.try_cast(types[c])).alias(c))
+        else:
+            exprs.append(F.col(f"`{c}`"))
+    return df.select(*exprs)
+
+
+def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """Rows with no null in the given columns (all by default), nor NaN in floating ones.
+
+    Empty strings count as present.
+    """
     cond = F.lit(True)
-    for c in CLEAN_COLUMNS:
-        cond = cond & ~is_missing(F.col(c), c in FLOAT_FIELDS)
-    return cond
+    for c in subset or df.columns:
+        floating = isinstance(df.schema[c].dataType, (DoubleType, FloatType))
+        cond = cond & ~is_missing(F.col(f"`{c}`"), floating)
+    return df.where(cond)
 
 
 def complete_tracks(clean: DataFrame) -> DataFrame:
     """Cleaned rows fit for the recommender, each with its display label; repeats stay."""
-    return (
-        clean.where(complete_condition())
-        .select("id", track_label("artists", "name").alias("label"), *NUMERIC_FIELDS)
+    return drop_incomplete(clean, CLEAN_COLUMNS).select(
+        "id", track_label("artists", "name").alias("label"), *NUMERIC_FIELDS
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from trackscope.operators.clean import FLOAT_FIELDS, INTEGER_FIELDS
 
@@ -21,6 +22,19 @@ from trackscope.operators.clean import FLOAT_FIELDS, INTEGER_FIELDS
 FEATURES = ["year", *FLOAT_FIELDS, *INTEGER_FIELDS]
 
 
+# Columns that describe a track rather than measure it.
+NON_FEATURES = ["artists", "id", "name", "label", "release_date"]
+
+
+def feature_columns(df: DataFrame, exclude: list[str] = NON_FEATURES) -> list[str]:
+    """The columns of ``df`` other than ``exclude``, in table order; all must be numeric."""
+    cols = [c for c in df.columns if c not in exclude]
+    bad = [c for c in cols if not isinstance(df.schema[c].dataType, NumericType)]
+    if bad:
+        raise ValueError(f"non-numeric feature columns: {bad}")
+    return cols
+
+
 def feature_frame(complete: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     """Complete rows with the features as doubles."""
     return complete.select("id", "label", *[F.col(c).cast("double").alias(c) for c in cols])

@@ -132,6 +132,11 @@ def distinct_count(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column (null included once), unordered."""
+    return df.select(column).distinct()
+
+
 def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
     """Rows per non-null value of a column (partial counts map-side)."""
     return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(name))

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackscope.operators import features as feat
@@ -21,7 +21,7 @@ from trackscope.operators.clean import FLOAT_FIELDS
 from trackscope.operators.clustering import centres, kmeans
 from trackscope.operators.documents import attach_doc_fields, current_docs, doc_fields
 from trackscope.operators.profile import group_means
-from trackscope.operators.recommend import recommend
+from trackscope.operators.recommend import recommend, seed_rows
 from trackscope.operators.seeds import request_outcomes, resolve_seeds
 from trackscope.plans.common import complete, input_signature, is_stored, output_path, table
 from trackscope.sources.tables import write_parquet
@@ -236,3 +236,44 @@ def track_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_doc_fields(resolved, _doc_fields(spark, tables_dir), on="seed_id").select(
         "request_id", "seed_id", "title", "cover_url"
     )
+
+
+# ---------------------------------------------------------------- demand
+
+
+def request_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each seed track is requested: distinct requests and distinct client kinds
+    per resolved seed, ranked from the most requested down (ties by seed id).
+
+    Tells which recommendation lists are worth precomputing and caching.  Counting is in
+    two levels (per seed and request first), so the most requested seed is combined
+    map-side rather than gathered in one task.
+    """
+    requests = _requests(spark, tables_dir)
+    resolved = resolve_request_seeds(spark, tables_dir).select("request_id", "seed_id")
+    clients = requests.select("request_id", "client").dropDuplicates(["request_id"])
+    per_seed = resolved.join(clients, "request_id").groupBy("seed_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("client").alias("clients"),
+    )
+    w = Window.orderBy(F.desc("requests"), F.asc("seed_id"))
+    return per_seed.select(F.row_number().over(w).cast("int").alias("rank"), "seed_id", "requests", "clients")
+
+
+def cluster_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cluster: indexed tracks, resolved requests whose seed lies in it, and both as
+    shares of their totals, to find clusters that are both crowded and in demand."""
+    index = stored_index(spark, tables_dir)
+    resolved = resolve_request_seeds(spark, tables_dir).select("request_id", "seed_id")
+    seeds = seed_rows(index, resolved.select("seed_id")).select("seed_id", "cluster")
+    asked = resolved.join(seeds, "seed_id").groupBy("cluster").agg(F.count(F.lit(1)).alias("requests"))
+    sizes = index.groupBy("cluster").agg(F.count(F.lit(1)).alias("tracks"))
+    joined = sizes.join(asked, "cluster", "left").select(
+        "cluster", "tracks", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")
+    )
+    totals = Window.partitionBy()
+    return joined.select(
+        "cluster", "tracks", "requests",
+        (F.col("tracks") / F.sum("tracks").over(totals)).alias("track_share"),
+        (F.col("requests") / F.sum("requests").over(totals)).alias("request_share"),
+    )

@@ -309,19 +309,29 @@ SELECT feature_a, feature_b, CASE WHEN sa > 0 AND sb > 0 AND NOT isnan(c) THEN c
 
 _REQUESTS_CTE = "reqs AS (SELECT DISTINCT ON (request_id) request_id, requested_at, seed_text FROM seed_requests)"
 
-RESOLVE_SEEDS = f"""
-WITH {CLEAN_CTE}, {COMPLETE_CTE}, {_REQUESTS_CTE},
+_RESOLVED_CTES = f"""{CLEAN_CTE}, {COMPLETE_CTE}, {_REQUESTS_CTE},
 by_label AS (SELECT label, min(id) AS label_id FROM complete WHERE label IS NOT NULL GROUP BY label),
 by_id AS (SELECT DISTINCT id FROM complete),
 m AS (SELECT r.request_id, r.seed_text, bl.label_id, bi.id AS id_match
       FROM reqs r LEFT JOIN by_label bl ON bl.label = r.seed_text LEFT JOIN by_id bi ON bi.id = r.seed_text
       WHERE r.seed_text IS NOT NULL AND r.seed_text <> ''),
 s AS (SELECT *, CASE WHEN label_id IS NULL THEN id_match WHEN id_match IS NULL THEN label_id
-                     ELSE least(label_id, id_match) END AS seed_id FROM m)
+                     ELSE least(label_id, id_match) END AS seed_id FROM m)"""
+
+RESOLVE_SEEDS = f"""
+WITH {_RESOLVED_CTES}
 SELECT request_id, seed_text, seed_id, CASE WHEN seed_id = label_id THEN 'label' ELSE 'id' END AS matched_by
 FROM s WHERE seed_id IS NOT NULL
 """
 
+REQUEST_DEMAND = f"""
+WITH {_RESOLVED_CTES},
+clients AS (SELECT DISTINCT ON (request_id) request_id, client FROM seed_requests),
+per AS (SELECT s.seed_id, count(*) AS requests, count(DISTINCT c.client) AS clients
+        FROM s JOIN clients c ON c.request_id = s.request_id WHERE s.seed_id IS NOT NULL GROUP BY s.seed_id)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, seed_id) AS INTEGER) AS rank, seed_id, requests, clients FROM per
+"""
+
 SEED_REQUEST_OUTCOMES = f"""
 WITH {CLEAN_CTE}, {COMPLETE_CTE}, {_REQUESTS_CTE}
 SELECT request_id, requested_at,
@@ -404,6 +414,7 @@ REFERENCE_SQL = {
     "feature_correlations": FEATURE_CORRELATIONS,
     "resolve_seeds": RESOLVE_SEEDS,
     "seed_request_outcomes": SEED_REQUEST_OUTCOMES,
+    "request_demand": REQUEST_DEMAND,
     "current_track_docs": CURRENT_TRACK_DOCS,
     "track_docs_upsert_stream": CURRENT_TRACK_DOCS,
     "doc_fields": DOC_FIELDS,
