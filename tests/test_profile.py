@@ -44,3 +44,15 @@ def test_column_profile_counts_nan_as_present(spark):
     df = spark.createDataFrame([(float("nan"), None), (1.0, "a")], "x double, s string")
     rows = column_profile(df).orderBy("position").collect()
     assert [(r.column, r.type, r.non_null) for r in rows] == [("x", "double", 2), ("s", "string", 1)]
+
+
+def test_rank_all_numbers_rows_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from trackscope.operators.ranking import rank_all
+
+    rows = [(i % 7, f"k{i:04d}") for i in range(500)]
+    df = spark.createDataFrame(rows, "n int, key string").repartition(5)
+    got = [(r.rank, r.n, r.key) for r in rank_all(df, [F.desc("n"), F.asc("key")]).collect()]
+    expected = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert sorted(got) == [(i + 1, n, k) for i, (n, k) in enumerate(expected)]

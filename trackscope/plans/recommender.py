@@ -21,6 +21,7 @@ from trackscope.operators.clean import FLOAT_FIELDS
 from trackscope.operators.clustering import centres, kmeans
 from trackscope.operators.documents import attach_doc_fields, current_docs, doc_fields
 from trackscope.operators.profile import group_means
+from trackscope.operators.ranking import rank_all
 from trackscope.operators.recommend import recommend, seed_rows
 from trackscope.operators.seeds import request_outcomes, resolve_seeds
 from trackscope.plans.common import complete, input_signature, is_stored, output_path, table
@@ -256,8 +257,8 @@ def request_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("client").alias("clients"),
     )
-    w = Window.orderBy(F.desc("requests"), F.asc("seed_id"))
-    return per_seed.select(F.row_number().over(w).cast("int").alias("rank"), "seed_id", "requests", "clients")
+    ranked = rank_all(per_seed, [F.desc("requests"), F.asc("seed_id")])
+    return ranked.select("rank", "seed_id", "requests", "clients")
 
 
 def cluster_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
