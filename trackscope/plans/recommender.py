@@ -39,10 +39,24 @@ def _paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     return {"index": f"{base}/index", "model": f"{base}/model", "full_pca": f"{base}/pca_full"}
 
 
+# Rows per partition of the layout the fit runs on.
+FIT_ROWS_PER_PARTITION = 500_000
+
+
 def fit_index(complete_rows: DataFrame, model_path: str, index_path: str,
               components: int = COMPONENTS, clusters: int = CLUSTERS, seed: int = SEED) -> None:
-    """Fit scaling, projection and k-means on the complete rows; store the model and the index."""
-    frame = feat.feature_frame(complete_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit scaling, projection and k-means on the complete rows; store the model and the index.
+
+    k-means|| samples per partition, so the fit runs on a layout fixed by the data alone
+    (rows hashed by id into a count set by the row count, sorted within partitions): the
+    same export gives the same clusters whatever the cluster size.
+    """
+    frame = feat.feature_frame(complete_rows)
+    parts = max(8, -(-frame.count() // FIT_ROWS_PER_PARTITION))
+    frame = (
+        frame.repartition(parts, "id").sortWithinPartitions(*frame.columns)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         projection = feat.projection_pipeline(feat.FEATURES, components).fit(frame)
         clustering = kmeans(clusters, seed).fit(projection.transform(frame))
@@ -198,16 +212,35 @@ def recommend_for_requests(requests: DataFrame, candidates: DataFrame, index: Da
     return resolved.join(recs, "seed_id").select("request_id", "seed_id", "rank", "id", "label", "distance")
 
 
+def _requests_output(spark: SparkSession, tables_dir: str) -> str:
+    """Where the answers for the current raw export, request log and index are stored."""
+    paths = _ensure_index(spark, tables_dir)
+    parts = [
+        input_signature(spark, f"{tables_dir.rstrip('/')}/raw_tracks.parquet"),
+        input_signature(spark, f"{tables_dir.rstrip('/')}/seed_requests.parquet"),
+        input_signature(spark, paths["index"]),
+    ]
+    return output_path(spark, tables_dir, "recommendations", "by_request", "-".join(parts))
+
+
 def recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: for every request, the ten nearest tracks within the seed's cluster; stored."""
     recs = recommend_for_requests(
         _requests(spark, tables_dir), complete(spark, tables_dir), stored_index(spark, tables_dir)
     )
-    path = output_path(spark, tables_dir, "recommendations", "by_request")
+    path = _requests_output(spark, tables_dir)
     write_parquet(recs, path)
     return spark.read.parquet(path)
 
 
+def stored_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship's stored answers when they match the current inputs, else freshly computed."""
+    path = _requests_output(spark, tables_dir)
+    if is_stored(spark, path):
+        return spark.read.parquet(path)
+    return recommend_requests(spark, tables_dir)
+
+
 def recommend_all_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten in-cluster nearest tracks of every indexed track, precomputed and stored."""
     index = stored_index(spark, tables_dir)
@@ -222,10 +255,12 @@ def _doc_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_enriched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recommendations per request with each track's title and cover address."""
-    recs = recommend_for_requests(
-        _requests(spark, tables_dir), complete(spark, tables_dir), stored_index(spark, tables_dir)
-    )
+    """Recommendations per request with each track's title and cover address.
+
+    Reads the flagship's stored answers for the current inputs (running it if needed), so
+    display never repeats the search.
+    """
+    recs = stored_recommendations(spark, tables_dir)
     return attach_doc_fields(recs, _doc_fields(spark, tables_dir)).select(
         "request_id", "seed_id", "rank", "id", "label", "distance", "title", "cover_url"
     )
