@@ -105,3 +105,22 @@ def test_search_recall(spark):
     everywhere = spark.createDataFrame([("s", "a"), ("s", "x"), ("s", "y"), ("s", "b")], "seed_id string, id string")
     r = search_recall(inside, everywhere).collect()[0]
     assert r.found == 2 and r.recall == 0.5
+
+
+def test_salted_answer_join_equals_plain_join(spark):
+    from trackscope.operators.recommend import answers_for_requests
+
+    # One seed takes most requests, as a popular track does.
+    resolved = spark.createDataFrame(
+        [(i, "hot" if i % 10 else f"s{i % 7}") for i in range(2000)], "request_id bigint, seed_id string"
+    )
+    recs = spark.createDataFrame(
+        [(s, r, f"{s}-{r}", "L", float(r)) for s in ["hot", *[f"s{j}" for j in range(7)]] for r in range(1, 11)],
+        "seed_id string, rank int, id string, label string, distance double",
+    )
+    plain = resolved.join(recs, "seed_id")
+    salted = answers_for_requests(resolved, recs, hot_share=0.05, hot_min_requests=1, salts=8)
+    cols = ["request_id", "seed_id", "rank", "id", "label", "distance"]
+    assert salted.select(cols).exceptAll(plain.select(cols)).count() == 0
+    assert plain.select(cols).exceptAll(salted.select(cols)).count() == 0
+    assert salted.count() == 20000
