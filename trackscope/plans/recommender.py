@@ -316,3 +316,17 @@ def cluster_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("tracks") / F.sum("tracks").over(totals)).alias("track_share"),
         (F.col("requests") / F.sum("requests").over(totals)).alias("request_share"),
     )
+
+
+def recommend_for_texts(spark: SparkSession, tables_dir: str, texts: list[str],
+                        k: int = RESULTS) -> DataFrame:
+    """Ad-hoc recommendations: for each seed text (a label such as ``'A; B - Song'`` or a
+    track id), the k nearest tracks within its cluster of the stored index.
+
+    Returns (request_id, seed_id, rank, id, label, distance), where request_id is the
+    text's position in ``texts``; texts naming no track give no rows.
+    """
+    asked = spark.createDataFrame(
+        [(i, t) for i, t in enumerate(texts)], "request_id bigint, seed_text string"
+    )
+    return recommend_for_requests(asked, complete(spark, tables_dir), stored_index(spark, tables_dir), k)
