@@ -22,6 +22,9 @@ def _rows():
         else:
             v = [rnd.gauss(c, 1) for _ in range(6)]
         rows.append((f"t{i}", f"L{i % 5}", v, c))
+    # A crowd far denser than the rest of its cluster, inside a sparse halo.
+    rows += [(f"c{i}", "C", [rnd.gauss(5, 0.0005) for _ in range(6)], 7) for i in range(600)]
+    rows += [(f"h{i}", "H", [rnd.gauss(5, 1) for _ in range(6)], 7) for i in range(200)]
     rows += [rows[i] for i in range(100)]                                   # exact repeated rows
     rows += [(rows[i][0], "renamed", rows[i][2], rows[i][3]) for i in range(5)]  # same id, other label
     rows += [(f"t{i}", "moved", [x + 0.5 for x in rows[i][2]], rows[i][3]) for i in range(5, 10)]

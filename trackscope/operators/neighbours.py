@@ -45,6 +45,8 @@ UNROLL_LIMIT = 256
 SMALL_GROUP = 512
 # Average points per base cell, as a share of k.
 CELL_FILL = 0.3
+# Most points a base cell may hold; denser crowds get a finer grid.
+MAX_CELL = 64
 # Most cells a range step may span for one seed; wider ranges go up the ladder instead.
 RANGE_CELLS = 343
 # Most (seed, point) pairs a group may produce when its leftover seeds are compared with
@@ -75,13 +77,17 @@ def _reduce_points(points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     return capped.withColumn("_d", F.dense_rank().over(ids)).where(F.col("_d") <= k + 1).drop("_d")
 
 
-def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SMALL_GROUP) -> DataFrame:
-    """Per (group, dim): base cell width ``w0`` and the level whose cells span the group.
+def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SMALL_GROUP,
+                max_cell: int = MAX_CELL) -> DataFrame:
+    """Per (group, dim): base cell width ``w0``, size ``n`` and the level ``last`` whose
+    cells span the group.
 
-    ``w0`` makes an average cell hold about ``CELL_FILL * k`` points, from the group's size and the
-    extents of its leading coordinates.  At level ``last`` the cell width reaches the
-    largest extent, so the searched block holds the whole group.  Groups of at most
-    ``small_group`` points start (and end) at that level.
+    ``w0`` first makes an average cell hold about ``CELL_FILL * k`` points, from the
+    group's size and the extents of its leading coordinates.  If the fullest cell at that
+    width holds more than ``max_cell`` points (a crowd much denser than its group), the
+    width shrinks until, at the same density, it would not.  At level ``last`` the cell
+    width reaches the group's largest extent, so the searched block holds the whole group.
+    Groups of at most ``small_group`` points start (and end) at that level.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     for j in range(grid_dims):
@@ -97,18 +103,29 @@ def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SM
         F.lit(0.0),
     )
     target = max(k * CELL_FILL, 1.0)
-    w0 = F.exp((log_volume + F.log(F.lit(target)) - F.log(F.col("n").cast("double"))) / g)
-    span = extent * (1 + 1e-6)
-    last = F.when(
-        extent > 0,
-        F.greatest(F.lit(0), F.ceil(F.log2(span / w0)).cast("int")),
-    ).otherwise(F.lit(0))
+    w_avg = F.exp((log_volume + F.log(F.lit(target)) - F.log(F.col("n").cast("double"))) / g)
     small = (F.col("n") <= small_group) | (extent <= 0)
-    return stats.select(
-        "group", "dim", "n",
-        F.when(extent <= 0, F.lit(1.0)).when(small, extent * (1 + 1e-6)).otherwise(w0).alias("w0"),
-        F.when(small, F.lit(0)).otherwise(last).alias("last"),
+    base = stats.select(
+        "group", "dim", "n", extent.alias("extent"), g.alias("g"), small.alias("small"),
+        F.when(extent <= 0, F.lit(1.0)).when(small, extent * (1 + 1e-6)).otherwise(w_avg).alias("w_avg"),
+    )
+    # Fullest cell of each group at the average-based width.
+    cells = points.join(base.select("group", "dim", "w_avg"), ["group", "dim"])
+    for j in range(grid_dims):
+        cells = cells.withColumn(f"c{j}", F.floor(_coord(F.col("vector"), j) / F.col("w_avg")))
+    fullest = (
+        cells.groupBy("group", "dim", *[f"c{j}" for j in range(grid_dims)]).agg(F.count(F.lit(1)).alias("m"))
+        .groupBy("group", "dim").agg(F.max("m").alias("fullest"))
     )
+    shrink = F.when(
+        ~F.col("small") & (F.col("fullest") > max_cell),
+        F.pow(F.lit(float(max_cell)) / F.col("fullest"), F.lit(1.0) / F.col("g")),
+    ).otherwise(F.lit(1.0))
+    w0 = F.col("w_avg") * shrink
+    last = F.when(
+        F.col("small"), F.lit(0)
+    ).otherwise(F.greatest(F.lit(0), F.ceil(F.log2(F.col("extent") * (1 + 1e-6) / w0)).cast("int")))
+    return base.join(fullest, ["group", "dim"]).select("group", "dim", "n", w0.alias("w0"), last.alias("last"))
 
 
 class _Search:
