@@ -46,7 +46,7 @@ SMALL_GROUP = 512
 # Average points per base cell, as a share of k.
 CELL_FILL = 0.3
 # Most points a base cell may hold; denser crowds get a finer grid.
-MAX_CELL = 64
+MAX_CELL = 256
 # Most cells a range step may span for one seed; wider ranges go up the ladder instead.
 RANGE_CELLS = 343
 # Most (seed, point) pairs a group may produce when its leftover seeds are compared with
