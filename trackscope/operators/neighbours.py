@@ -128,8 +128,10 @@ def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SM
     return base.join(fullest, ["group", "dim"]).select("group", "dim", "n", w0.alias("w0"), last.alias("last"))
 
 
-class _Search:
-    """State of one search: bucketed points, per-group grid, distance expression."""
+class PreparedSearch:
+    """Searchable form of a set of points: copies reduced, per-group grid fitted, both
+    checkpointed.  Prepare once and reuse it for many query batches (for example every
+    micro-batch of a stream); build it with :func:`prepare_search`."""
 
     def __init__(self, points: DataFrame, k: int, exclude_self: bool, grid_dims: int, small_group: int):
         self.k = k
@@ -258,20 +260,29 @@ class _Search:
         return self._rank(pairs, ["qkey"])
 
 
-def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10,
+def prepare_search(points: DataFrame, k: int = 10, exclude_self: bool = False, grid_dims: int = 3,
+                   small_group: int = SMALL_GROUP) -> PreparedSearch:
+    """Prepare ``points`` (group, id, label, vector) for k-nearest searches."""
+    return PreparedSearch(points, k, exclude_self, grid_dims, small_group)
+
+
+def nearest_in_groups(points: DataFrame | None, queries: DataFrame, k: int = 10,
                       exclude_self: bool = False, grid_dims: int = 3,
                       small_group: int = SMALL_GROUP, range_cells: int = RANGE_CELLS,
-                      whole_group_pairs: int = WHOLE_GROUP_PAIRS) -> DataFrame:
+                      whole_group_pairs: int = WHOLE_GROUP_PAIRS,
+                      prepared: PreparedSearch | None = None) -> DataFrame:
     """Exact k nearest points of each query inside its group.
 
-    ``points``:  (group, id, label, vector array<double>) - the searchable rows.
+    ``points``:  (group, id, label, vector array<double>) - the searchable rows (or pass
+    ``prepared``, the same points prepared once with :func:`prepare_search`).
     ``queries``: (qkey bigint, group, vector[, self_id]) - one row per query point.
     Returns (qkey, rank, id, label, distance): ranks 1..n, n = min(k, usable candidates),
     ordered by distance, then id, then label.  With ``exclude_self`` a candidate whose id
     equals the query's ``self_id`` is skipped.  Candidates whose vector length differs
     from the query's are never compared.
     """
-    search = _Search(points, k, exclude_self, grid_dims, small_group)
+    search = prepared or PreparedSearch(points, k, exclude_self, grid_dims, small_group)
+    k, exclude_self, grid_dims = search.k, search.exclude_self, search.g
     qcols = ["qkey", "group", "vector", *search.extra]
     active = cut_lineage(
         queries.select(*qcols).withColumn("dim", F.size("vector")).join(search.grid, ["group", "dim"])

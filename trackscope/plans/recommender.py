@@ -22,6 +22,7 @@ from trackscope.operators.clustering import centres, kmeans
 from trackscope.operators.documents import attach_doc_fields, current_docs, doc_fields
 from trackscope.operators.profile import group_means
 from trackscope.operators.ranking import rank_all
+from trackscope.operators.neighbours import PreparedSearch
 from trackscope.operators.recommend import answers_for_requests, recommend, seed_rows
 from trackscope.operators.seeds import request_outcomes, resolve_seeds
 from trackscope.plans.common import complete, input_signature, is_stored, output_path, table
@@ -206,10 +207,13 @@ def seed_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_for_requests(requests: DataFrame, candidates: DataFrame, index: DataFrame,
-                           k: int = RESULTS) -> DataFrame:
-    """(request_id, seed_id, rank, id, label, distance) for requests resolved against an index."""
+                           k: int = RESULTS, prepared: PreparedSearch | None = None) -> DataFrame:
+    """(request_id, seed_id, rank, id, label, distance) for requests resolved against an index.
+
+    ``prepared`` is the index prepared once with ``prepare_index`` (reused across calls).
+    """
     resolved = cut_lineage(resolve_seeds(requests, candidates).select("request_id", "seed_id"))
-    recs = recommend(index, resolved.select("seed_id"), k)
+    recs = recommend(index, resolved.select("seed_id"), k, prepared=prepared)
     return answers_for_requests(resolved, recs).select(
         "request_id", "seed_id", "rank", "id", "label", "distance"
     )

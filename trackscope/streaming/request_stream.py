@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackscope.operators.recommend import prepare_index
 from trackscope.plans.common import complete, output_path
 from trackscope.plans.recommender import RESULTS, recommend_for_requests, stored_index
 from trackscope.sources.tables import SEED_REQUEST_SCHEMA, write_parquet
@@ -30,9 +31,11 @@ def run_request_stream(spark: SparkSession, source: str, index: DataFrame, candi
     """
     requests = parquet_stream(spark, source, SEED_REQUEST_SCHEMA, max_files_per_trigger)
     fresh = requests.dropDuplicates(["request_id"])
+    # The index is fixed for the life of the query: prepare its search once.
+    prepared = prepare_index(index, k)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        recs = recommend_for_requests(batch, candidates, index, k)
+        recs = recommend_for_requests(batch, candidates, index, k, prepared=prepared)
         (
             recs.withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite")
