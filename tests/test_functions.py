@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
 from trackscope.functions import documents as docs
 from trackscope.functions.numbers import parse_decimal, parse_integer
 from trackscope.functions.text import clean_credit, decade_label, genre_set, list_elements, track_label

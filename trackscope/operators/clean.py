@@ -21,15 +21,9 @@ FLOAT_FIELDS = [
 ]
 # Whole-number fields stored as bigint (flags stay integers).
 INTEGER_FIELDS = ["duration_ms", "popularity", "key", "mode", "explicit"]
-# Text fields passed through unchanged (artists is cleaned).
-TEXT_FIELDS = ["id", "name", "artists", "release_date"]
 # Every numeric field of the cleaned table, in table order.
 NUMERIC_FIELDS = ["year", *FLOAT_FIELDS, *INTEGER_FIELDS]
 
-CLEAN_TYPES = {
-    "id": "string", "name": "string", "artists": "string", "release_date": "string",
-    "year": "int", **{c: "double" for c in FLOAT_FIELDS}, **{c: "bigint" for c in INTEGER_FIELDS},
-}
 CLEAN_COLUMNS = list(RAW_TRACK_COLUMNS)
 
 

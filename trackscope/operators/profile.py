@@ -149,8 +149,3 @@ def group_means(df: DataFrame, key, measures: list[str], count_name: str = "trac
         v = nan_to_null(F.col(m)) if _is_floating(df, m) else F.col(m)
         aggs.append(F.avg(v.cast("double")).alias(m))
     return df.groupBy(key).agg(*aggs)
-
-
-def unpivot(df: DataFrame, ids: list[str], columns: list[str], name: str, value: str) -> DataFrame:
-    """Long form ``(ids..., name, value)`` of the listed columns."""
-    return df.unpivot(ids, columns, name, value)

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackscope.functions.vectors import component
 from trackscope.operators import features as feat
 from trackscope.operators.clean import FLOAT_FIELDS
 from trackscope.operators.clustering import centres, kmeans
@@ -177,7 +178,7 @@ def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First two projection coordinates and cluster of every indexed track, for a scatter chart."""
     return stored_index(spark, tables_dir).select(
-        "id", "label", F.get("vector", 0).alias("x"), F.get("vector", 1).alias("y"), "cluster"
+        "id", "label", component("vector", 0).alias("x"), component("vector", 1).alias("y"), "cluster"
     )
 
 
