@@ -6,6 +6,8 @@ report as a DataFrame; ``catalog_report_job`` stores them all.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators import catalog as cat
@@ -13,6 +15,10 @@ from trackscope.operators.profile import distinct_count
 from trackscope.plans.common import cleaned, output_path, raw_tracks, table
 
 
+# Report jobs submitted to Spark at the same time by the catalogue report job.
+REPORT_JOBS_AT_ONCE = 4
+
+
 def top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten artists with the most tracks in the artist summary."""
     return cat.top_artists(table(spark, tables_dir, "artist_summary"))
@@ -172,9 +178,15 @@ def catalog_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "top_genres_leading_artists": cat.top_genres_leading_artists(artist_genres, artists),
         "top_genres_by_popularity": cat.top_genres_by_popularity(genres),
     }
-    written = []
-    for name, report in reports.items():
+
+    def store(item):
+        name, report = item
         out = output_path(spark, tables_dir, "reports", name)
         report.write.mode("overwrite").parquet(out)
-        written.append((name, spark.read.parquet(out).count(), out))
+        return name, spark.read.parquet(out).count(), out
+
+    # The reports are independent small jobs: submitting a few at a time lets Spark's
+    # scheduler run them side by side instead of leaving executors idle between them.
+    with ThreadPoolExecutor(max_workers=REPORT_JOBS_AT_ONCE) as pool:
+        written = list(pool.map(store, reports.items()))
     return spark.createDataFrame(written, "report string, rows bigint, path string")
