@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from trackscope.plans.recommender import recommend_for_requests, stored_index
 from trackscope.sources.tables import RAW_TRACK_COLUMNS
 from trackscope.streaming.ingest import run_ingest
 from trackscope.streaming.request_stream import ANSWER_COLUMNS, run_request_stream
-from trackscope.streaming.upsert import read_current_docs, run_upsert
+from trackscope.sources.current_docs import read_current_docs
+from trackscope.streaming.upsert import run_upsert
 
 
 def _deliver(folder: str, name: str, table: pa.Table) -> None:
@@ -64,7 +66,8 @@ def test_document_upsert_survives_restarts_and_late_rows(spark, odd, scratch):
     assert _same(read_current_docs(spark, target), expected)
 
 
-def test_request_stream_answers_each_request_once(spark, data_dir, scratch):
+@pytest.mark.parametrize("repeats_within", [None, "30 days"])
+def test_request_stream_answers_each_request_once(spark, data_dir, scratch, repeats_within):
     tables = os.path.join(data_dir, "sf0.001")
     requests = pq.read_table(os.path.join(tables, "seed_requests.parquet"))
     n = requests.num_rows
@@ -74,7 +77,7 @@ def test_request_stream_answers_each_request_once(spark, data_dir, scratch):
     inbox, target, ckpt = f"{scratch}/inbox", f"{scratch}/answers", f"{scratch}/ckpt"
     for i, part in enumerate(parts):
         _deliver(inbox, f"d{i}", part)
-        run_request_stream(spark, inbox, index, candidates, target, ckpt)
+        run_request_stream(spark, inbox, index, candidates, target, ckpt, repeats_within=repeats_within)
     got = spark.read.parquet(target).select(*ANSWER_COLUMNS)
     expected = recommend_for_requests(spark.read.parquet(os.path.join(tables, "seed_requests.parquet")),
                                       candidates, index)

@@ -23,14 +23,26 @@ ANSWER_COLUMNS = ["request_id", "seed_id", "rank", "id", "label", "distance"]
 
 def run_request_stream(spark: SparkSession, source: str, index: DataFrame, candidates: DataFrame,
                        target: str, checkpoint: str, k: int = RESULTS,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None,
+                       repeats_within: str | None = None) -> None:
     """Answer every request available now at ``source`` into ``target``, then stop.
 
     ``candidates`` (id, label) are the tracks a seed text may name; ``index`` is the
     searchable index.  Both are fixed for the life of the query.
+
+    By default every request id ever answered is remembered, so a repeat is ignored however
+    late it comes.  Where repeats and late requests are known to arrive within a bounded
+    delay of ``requested_at``, pass it as ``repeats_within`` (for example ``"3 days"``):
+    the remembered ids are then bounded by that window, and requests later than it are
+    dropped by the watermark.
     """
     requests = parquet_stream(spark, source, SEED_REQUEST_SCHEMA, max_files_per_trigger)
-    fresh = requests.dropDuplicates(["request_id"])
+    if repeats_within:
+        fresh = requests.withWatermark("requested_at", repeats_within).dropDuplicatesWithinWatermark(
+            ["request_id"]
+        )
+    else:
+        fresh = requests.dropDuplicates(["request_id"])
     # The index is fixed for the life of the query: prepare its search once.
     prepared = prepare_index(index, k)
 

@@ -1,62 +1,26 @@
 """Keep the current-document table up to date from the fetch log, read as a stream.
 
-Each micro-batch reduces its fetches to the newest successful document per track and
-merges them into the table, which is partitioned by a hash bucket of ``track_id``: only the
-buckets a batch touches are read and rewritten (dynamic partition overwrite).  The merge
-keeps the newer of stored and incoming documents, so late, repeated or replayed rows change
-nothing and a restart that replays a batch gives the same table.
+Each micro-batch is merged into the bucketed current-document table
+(:mod:`trackscope.sources.current_docs`): only the buckets a batch touches are read and
+rewritten, and since a merge keeps the newer document per track, late, repeated or replayed
+rows change nothing and a restart that replays a batch gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trackscope.operators.documents import CURRENT_DOC_COLUMNS, newest_per_track, successful_fetches
 from trackscope.plans.common import output_path
-from trackscope.session import cut_lineage, path_exists
+from trackscope.sources.current_docs import DEFAULT_BUCKETS, merge_into_current_docs, read_current_docs
 from trackscope.sources.tables import TRACK_DOC_SCHEMA
 from trackscope.streaming.sources import parquet_stream
 
-DEFAULT_BUCKETS = 16
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("track_id"), F.lit(buckets)).cast("int")
-
-
-def merge_into(spark: SparkSession, fetches: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of fetches into the bucketed current-document table at ``target``."""
-    updates = newest_per_track(successful_fetches(fetches)).withColumn("bucket", _bucket(buckets))
-    updates = cut_lineage(updates)
-    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    # Dynamic partition overwrites leave no _SUCCESS marker at the table root.
-    if path_exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        merged = newest_per_track(
-            stored.select(*CURRENT_DOC_COLUMNS).unionByName(updates.select(*CURRENT_DOC_COLUMNS))
-        )
-        # Materialise before overwriting the partitions the merge read from.
-        merged = cut_lineage(merged.withColumn("bucket", _bucket(buckets)))
-    else:
-        merged = updates
-    (
-        merged.select(*CURRENT_DOC_COLUMNS, "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-
-
 def run_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
                buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None) -> None:
     """Merge every fetch available now at ``source`` into ``target``, then stop."""
     log = parquet_stream(spark, source, TRACK_DOC_SCHEMA, max_files_per_trigger)
     query = (
-        log.writeStream.foreachBatch(lambda batch, _id: merge_into(spark, batch, target, buckets))
+        log.writeStream.foreachBatch(lambda batch, _id: merge_into_current_docs(spark, batch, target, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -64,13 +28,10 @@ def run_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
     query.awaitTermination()
 
 
-def read_current_docs(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*CURRENT_DOC_COLUMNS)
-
-
 def track_docs_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the fetch log into the current-document table and return the table."""
-    target = output_path(spark, tables_dir, "stream", "current_docs")
-    checkpoint = output_path(spark, tables_dir, "stream", "checkpoints", "docs_upsert")
+    # The table's folder names its bucket count; its stream progress is kept beside it.
+    base = output_path(spark, tables_dir, "stream", f"current_docs_{DEFAULT_BUCKETS}_buckets")
+    target, checkpoint = f"{base}/table", f"{base}/checkpoint"
     run_upsert(spark, f"{tables_dir.rstrip('/')}/track_docs.parquet", target, checkpoint)
     return read_current_docs(spark, target)
