@@ -133,18 +133,23 @@ class PreparedSearch:
     checkpointed.  Prepare once and reuse it for many query batches (for example every
     micro-batch of a stream); build it with :func:`prepare_search`."""
 
-    def __init__(self, points: DataFrame, k: int, exclude_self: bool, grid_dims: int, small_group: int):
+    def __init__(self, points: DataFrame, k: int, exclude_self: bool, grid_dims: int, small_group: int,
+                 grid: DataFrame | None = None):
         self.k = k
         self.exclude_self = exclude_self
         self.g = grid_dims
         self.cells = [f"c{j}" for j in range(grid_dims)]
         self.keys = ["group", "dim", *self.cells]
         self.extra = ["self_id"] if exclude_self else []
-        pts = _reduce_points(
-            points.select("group", "id", "label", "vector").withColumn("dim", F.size("vector")), k, exclude_self
-        )
-        self.points = cut_lineage(pts)
-        self.grid = cut_lineage(_group_grid(self.points, grid_dims, k, small_group))
+        if grid is None:
+            pts = _reduce_points(
+                points.select("group", "id", "label", "vector").withColumn("dim", F.size("vector")), k, exclude_self
+            )
+            self.points = cut_lineage(pts)
+            self.grid = cut_lineage(_group_grid(self.points, grid_dims, k, small_group))
+        else:
+            # Already prepared and stored (see ``save`` and ``load``).
+            self.points, self.grid = points, grid
         self.point_count = self.points.count()
         self.longest = self.points.agg(F.max("dim")).head()[0] or 0
         offsets = list(itertools.product((-1, 0, 1), repeat=grid_dims))
@@ -153,6 +158,18 @@ class PreparedSearch:
         ])
         self.block_size = len(offsets)
 
+    def save(self, path: str) -> None:
+        """Store the prepared points and grid under ``path`` (replacing what was there)."""
+        self.points.write.mode("overwrite").parquet(f"{path}/points")
+        self.grid.write.mode("overwrite").parquet(f"{path}/grid")
+
+    @classmethod
+    def load(cls, spark, path: str, k: int, exclude_self: bool = False, grid_dims: int = 3) -> "PreparedSearch":
+        """A search stored with ``save`` under the same k, exclusion and grid settings."""
+        points = spark.read.parquet(f"{path}/points")
+        grid = spark.read.parquet(f"{path}/grid")
+        return cls(points, k, exclude_self, grid_dims, SMALL_GROUP, grid=grid)
+
     def distance(self, a: str, b: str) -> Column:
         if self.longest <= UNROLL_LIMIT:
             return unrolled_euclidean(a, b, self.longest)

@@ -24,7 +24,7 @@ from trackscope.operators.documents import attach_doc_fields, current_docs, doc_
 from trackscope.operators.profile import group_means
 from trackscope.operators.ranking import rank_all
 from trackscope.operators.neighbours import PreparedSearch
-from trackscope.operators.recommend import answers_for_requests, recommend, seed_rows
+from trackscope.operators.recommend import answers_for_requests, prepare_index, recommend, seed_rows
 from trackscope.operators.seeds import request_outcomes, resolve_seeds
 from trackscope.plans.common import complete, input_signature, is_stored, output_path, table
 from trackscope.session import cut_lineage
@@ -39,7 +39,8 @@ RESULTS = 10
 def _paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     sig = input_signature(spark, f"{tables_dir.rstrip('/')}/raw_tracks.parquet")
     base = output_path(spark, tables_dir, "recommender", sig)
-    return {"index": f"{base}/index", "model": f"{base}/model", "full_pca": f"{base}/pca_full"}
+    return {"index": f"{base}/index", "model": f"{base}/model", "full_pca": f"{base}/pca_full",
+            "search": f"{base}/search"}
 
 
 # Rows per partition of the layout the fit runs on.
@@ -73,13 +74,26 @@ def fit_index(complete_rows: DataFrame, model_path: str, index_path: str,
         frame.unpersist()
 
 
+def _store_search(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Store the index's prepared search (copies reduced, grid fitted) beside it."""
+    prepare_index(spark.read.parquet(paths["index"]), RESULTS).save(paths["search"])
+
+
 def _ensure_index(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     paths = _paths(spark, tables_dir)
     if not (is_stored(spark, paths["index"]) and is_stored(spark, paths["model"])):
         fit_index(complete(spark, tables_dir), paths["model"], paths["index"])
+        _store_search(spark, paths)
+    if not (is_stored(spark, f"{paths['search']}/points") and is_stored(spark, f"{paths['search']}/grid")):
+        _store_search(spark, paths)
     return paths
 
 
+def stored_search(spark: SparkSession, tables_dir: str) -> PreparedSearch:
+    """The stored prepared search of the index (ten results, seed included)."""
+    return PreparedSearch.load(spark, _ensure_index(spark, tables_dir)["search"], RESULTS)
+
+
 def stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored index (id, label, vector, cluster), built first if missing."""
     return spark.read.parquet(_ensure_index(spark, tables_dir)["index"])
@@ -112,6 +126,7 @@ def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the recommender over all complete tracks and (re)write the searchable index."""
     paths = _paths(spark, tables_dir)
     fit_index(complete(spark, tables_dir), paths["model"], paths["index"])
+    _store_search(spark, paths)
     return spark.read.parquet(paths["index"]).select("id", "label", "vector", "cluster")
 
 
@@ -234,7 +249,8 @@ def _requests_output(spark: SparkSession, tables_dir: str) -> str:
 def recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: for every request, the ten nearest tracks within the seed's cluster; stored."""
     recs = recommend_for_requests(
-        _requests(spark, tables_dir), complete(spark, tables_dir), stored_index(spark, tables_dir)
+        _requests(spark, tables_dir), complete(spark, tables_dir), stored_index(spark, tables_dir),
+        prepared=stored_search(spark, tables_dir),
     )
     path = _requests_output(spark, tables_dir)
     write_parquet(recs, path)
@@ -252,7 +268,8 @@ def stored_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_all_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten in-cluster nearest tracks of every indexed track, precomputed and stored."""
     index = stored_index(spark, tables_dir)
-    recs = recommend(index, index.select(F.col("id").alias("seed_id")), RESULTS)
+    recs = recommend(index, index.select(F.col("id").alias("seed_id")), RESULTS,
+                     prepared=stored_search(spark, tables_dir))
     path = output_path(spark, tables_dir, "recommendations", "all_tracks")
     write_parquet(recs, path)
     return spark.read.parquet(path)
@@ -334,4 +351,6 @@ def recommend_for_texts(spark: SparkSession, tables_dir: str, texts: list[str],
     asked = spark.createDataFrame(
         [(i, t) for i, t in enumerate(texts)], "request_id bigint, seed_text string"
     )
-    return recommend_for_requests(asked, complete(spark, tables_dir), stored_index(spark, tables_dir), k)
+    prepared = stored_search(spark, tables_dir) if k == RESULTS else None
+    return recommend_for_requests(asked, complete(spark, tables_dir), stored_index(spark, tables_dir), k,
+                                  prepared=prepared)

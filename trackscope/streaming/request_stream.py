@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackscope.operators.neighbours import PreparedSearch
 from trackscope.operators.recommend import prepare_index
 from trackscope.plans.common import complete, output_path
-from trackscope.plans.recommender import RESULTS, recommend_for_requests, stored_index
+from trackscope.plans.recommender import RESULTS, recommend_for_requests, stored_index, stored_search
 from trackscope.sources.tables import SEED_REQUEST_SCHEMA, write_parquet
 from trackscope.streaming.sources import parquet_stream
 
@@ -24,7 +25,8 @@ ANSWER_COLUMNS = ["request_id", "seed_id", "rank", "id", "label", "distance"]
 def run_request_stream(spark: SparkSession, source: str, index: DataFrame, candidates: DataFrame,
                        target: str, checkpoint: str, k: int = RESULTS,
                        max_files_per_trigger: int | None = None,
-                       repeats_within: str | None = None) -> None:
+                       repeats_within: str | None = None,
+                       prepared: PreparedSearch | None = None) -> None:
     """Answer every request available now at ``source`` into ``target``, then stop.
 
     ``candidates`` (id, label) are the tracks a seed text may name; ``index`` is the
@@ -43,8 +45,9 @@ def run_request_stream(spark: SparkSession, source: str, index: DataFrame, candi
         )
     else:
         fresh = requests.dropDuplicates(["request_id"])
-    # The index is fixed for the life of the query: prepare its search once.
-    prepared = prepare_index(index, k)
+    # The index is fixed for the life of the query: prepare its search once (or reuse the
+    # stored one).
+    prepared = prepared or prepare_index(index, k)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         recs = recommend_for_requests(batch, candidates, index, k, prepared=prepared)
@@ -78,5 +81,6 @@ def recommend_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame
         spark.read.parquet(candidates_path),
         target,
         f"{base}/checkpoints/requests",
+        prepared=stored_search(spark, tables_dir),
     )
     return spark.read.parquet(target).select(*ANSWER_COLUMNS)
