@@ -89,6 +89,11 @@ def _ensure_index(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     return paths
 
 
+def index_signature(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever the stored index is rewritten."""
+    return input_signature(spark, _ensure_index(spark, tables_dir)["index"])
+
+
 def stored_search(spark: SparkSession, tables_dir: str) -> PreparedSearch:
     """The stored prepared search of the index (ten results, seed included)."""
     return PreparedSearch.load(spark, _ensure_index(spark, tables_dir)["search"], RESULTS)
@@ -237,11 +242,10 @@ def recommend_for_requests(requests: DataFrame, candidates: DataFrame, index: Da
 
 def _requests_output(spark: SparkSession, tables_dir: str) -> str:
     """Where the answers for the current raw export, request log and index are stored."""
-    paths = _ensure_index(spark, tables_dir)
     parts = [
         input_signature(spark, f"{tables_dir.rstrip('/')}/raw_tracks.parquet"),
         input_signature(spark, f"{tables_dir.rstrip('/')}/seed_requests.parquet"),
-        input_signature(spark, paths["index"]),
+        index_signature(spark, tables_dir),
     ]
     return output_path(spark, tables_dir, "recommendations", "by_request", "-".join(parts))
 

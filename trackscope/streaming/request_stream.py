@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from trackscope.operators.neighbours import PreparedSearch
 from trackscope.operators.recommend import prepare_index
-from trackscope.plans.common import complete, output_path
-from trackscope.plans.recommender import RESULTS, recommend_for_requests, stored_index, stored_search
+from trackscope.plans.common import complete, is_stored, output_path
+from trackscope.plans.recommender import (
+    RESULTS,
+    index_signature,
+    recommend_for_requests,
+    stored_index,
+    stored_search,
+)
 from trackscope.sources.tables import SEED_REQUEST_SCHEMA, write_parquet
 from trackscope.streaming.sources import parquet_stream
 
@@ -69,18 +75,25 @@ def run_request_stream(spark: SparkSession, source: str, index: DataFrame, candi
 
 
 def recommend_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the request log through the recommender and return every answer so far."""
-    base = output_path(spark, tables_dir, "stream")
+    """Stream the request log through the recommender and return every answer so far.
+
+    The stream answers against one fixed index; its answers and progress live in a folder
+    named after that index, so refitting the index starts a new stream rather than mixing
+    answers from two indexes.
+    """
+    index = stored_index(spark, tables_dir)
+    base = output_path(spark, tables_dir, "stream", "requests", index_signature(spark, tables_dir))
     candidates_path = f"{base}/seed_candidates"
-    write_parquet(complete(spark, tables_dir).select("id", "label"), candidates_path)
+    if not is_stored(spark, candidates_path):
+        write_parquet(complete(spark, tables_dir).select("id", "label"), candidates_path)
     target = f"{base}/answers"
     run_request_stream(
         spark,
         f"{tables_dir.rstrip('/')}/seed_requests.parquet",
-        stored_index(spark, tables_dir),
+        index,
         spark.read.parquet(candidates_path),
         target,
-        f"{base}/checkpoints/requests",
+        f"{base}/checkpoint",
         prepared=stored_search(spark, tables_dir),
     )
     return spark.read.parquet(target).select(*ANSWER_COLUMNS)
