@@ -21,9 +21,15 @@ def cleaned_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def store_cleaned(spark: SparkSession, tables_dir: str) -> str:
-    """Clean the raw export and store the typed table (replacing a previous one); returns its path."""
+    """Clean the raw export and store the typed table; returns its path.
+
+    The table is stored per export (keyed by its size and modification time), so a new
+    export gets a new table and running again for the same export keeps the stored one:
+    readers of it are never disturbed by a rewrite of identical content.
+    """
     path = cleaned_path(spark, tables_dir)
-    write_parquet(clean_tracks(raw_tracks(spark, tables_dir)), path)
+    if not is_stored(spark, path):
+        write_parquet(clean_tracks(raw_tracks(spark, tables_dir)), path)
     return path
 
 
@@ -33,10 +39,7 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reading the stored table instead of re-cleaning means the text parsing runs once, and
     filters and column pruning reach typed Parquet columns.
     """
-    path = cleaned_path(spark, tables_dir)
-    if not is_stored(spark, path):
-        store_cleaned(spark, tables_dir)
-    return spark.read.parquet(path)
+    return spark.read.parquet(store_cleaned(spark, tables_dir))
 
 
 def complete(spark: SparkSession, tables_dir: str) -> DataFrame:
