@@ -90,3 +90,25 @@ def test_number_parsing_follows_the_rules(spark, values):
             assert r.d is not None and math.isnan(r.d), v
         else:
             assert r.d == expected, v
+
+
+names = st.text(alphabet="abcXYZ ,&'éñカナ-.", min_size=1, max_size=10).filter(lambda t: '"' not in t)
+
+
+def _list_text(elements):
+    quoted = [f'"{e}"' if "'" in e else f"'{e}'" for e in elements]
+    return "[" + ", ".join(quoted) + "]"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(names, max_size=4), min_size=20, max_size=60))
+def test_list_texts_round_trip(spark, lists):
+    from trackscope.functions.text import clean_credit, list_elements
+
+    rows = [(_list_text(elements),) for elements in lists]
+    out = spark.createDataFrame(rows, "t string").select(
+        list_elements("t").alias("e"), clean_credit("t").alias("c")
+    ).collect()
+    for elements, (text,), r in zip(lists, rows, out):
+        assert r.e == elements, text
+        assert r.c == re.sub(r"[\[\]']", "", text).replace(",", ";"), text
