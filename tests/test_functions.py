@@ -7,6 +7,7 @@ import math
 from trackscope.functions import documents as docs
 from trackscope.functions.numbers import parse_decimal, parse_integer
 from trackscope.functions.text import clean_credit, decade_label, genre_set, list_elements, track_label
+from trackscope.functions.documents import is_json_object
 from trackscope.functions.vectors import euclidean
 
 
@@ -80,3 +81,24 @@ def test_euclidean_requires_equal_lengths(spark):
     df = spark.createDataFrame([([0.0, 0.0], [3.0, 4.0]), ([1.0], [1.0, 2.0])], "a array<double>, b array<double>")
     out = df.select(euclidean("a", "b").alias("d")).collect()
     assert out[0].d == 5.0 and out[1].d is None
+
+
+def test_only_whole_json_objects_are_documents(spark):
+    texts = {
+        '{"name":"x"}': True,
+        ' {"name": {"a": [1, "]"]}} \n': True,
+        '{"a":1,"a":2}': True,
+        "{}": True,
+        '{"name":"x"} junk}': False,
+        '{"name":"x"}{"b":1}': False,
+        '{"name":"x"},{"b":1}': False,
+        '{"name":"x"': False,
+        '["x"]': False,
+        '"{x}"': False,
+        "{'name':'x'}": False,
+        "": False,
+        " ": False,
+        None: False,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "payload string").select("payload", is_json_object("payload").alias("ok"))
+    assert {r.payload: r.ok for r in rows.collect()} == texts

@@ -11,8 +11,8 @@ from trackscope.plans import catalog, quality
 def test_report_job_stores_every_report(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     stored = {r.report: r for r in catalog.catalog_report_job(spark, tables).collect()}
-    assert len(stored) == 21
-    for name in ("top_artists", "top_genres", "year_counts", "decade_feature_means", "genre_set_counts"):
+    assert len(stored) == 24
+    for name in ("top_artists", "top_genres", "year_counts", "decade_feature_means", "genre_set_counts", "artist_count_check"):
         direct = getattr(catalog, name)(spark, tables)
         kept = spark.read.parquet(stored[name].path)
         assert stored[name].rows == kept.count()

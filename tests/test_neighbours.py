@@ -1,4 +1,4 @@
-"""The grid search equals a brute-force search, on rows built to stress it."""
+"""The search equals a brute-force search, on rows built to stress it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from trackscope.operators.neighbours import nearest_in_groups
 from trackscope.operators.recommend import recommend, search_recall
 
 
@@ -70,21 +71,19 @@ def test_search_equals_brute_force(spark, include_seed, within):
     assert set(mine) <= set(expected)
 
 
-def test_grid_levels_agree_with_whole_group_search(spark):
-    """Block, range and ladder steps give the same lists as comparing with whole groups."""
-    from trackscope.operators.neighbours import nearest_in_groups
-
+def test_points_outside_the_index_are_answered(spark):
+    """Queries that lie anywhere, also far from all points of their group."""
     rows = _rows()
-    pts = spark.createDataFrame([(r[3], r[0], r[1], r[2]) for r in rows],
-                                "group int, id string, label string, vector array<double>")
-    q = spark.createDataFrame([(i, r[3], r[2]) for i, r in enumerate(rows)],
-                              "qkey bigint, group int, vector array<double>")
-    whole = nearest_in_groups(pts, q, 10, small_group=10**9).select("qkey", "rank", "id", "distance")
-    ladder = nearest_in_groups(pts, q, 10, small_group=0, range_cells=0, whole_group_pairs=0)
-    ranged = nearest_in_groups(pts, q, 10, small_group=0, whole_group_pairs=0)
-    for other in (ladder, ranged):
-        other = other.select("qkey", "rank", "id", "distance")
-        assert other.exceptAll(whole).count() == 0 and whole.exceptAll(other).count() == 0
+    rnd = random.Random(4)
+    asked = [(i, rnd.choice([0, 1, 2, 3, 7, 9]), [rnd.gauss(3, 4) for _ in range(6)]) for i in range(300)]
+    points = spark.createDataFrame([(r[3], r[0], r[1], r[2]) for r in rows], "group int, id string, label string, vector array<double>")
+    got = nearest_in_groups(points, spark.createDataFrame(asked, "qkey bigint, group int, vector array<double>")).collect()
+    mine = {}
+    for r in sorted(got, key=lambda r: (r.qkey, r.rank)):
+        mine.setdefault(r.qkey, []).append((r.id, r.label))
+    for qkey, group, vector in asked:
+        near = sorted((math.sqrt(_sq(r[2], vector)), r[0], r[1]) for r in rows if r[3] == group and len(r[2]) == 6)
+        assert mine[qkey] == [(i, label) for _, i, label in near[:10]]
 
 
 def test_unknown_seed_gives_no_rows(spark):
@@ -122,7 +121,7 @@ def test_salted_answer_join_equals_plain_join(spark):
         "seed_id string, rank int, id string, label string, distance double",
     )
     plain = resolved.join(recs, "seed_id")
-    salted = answers_for_requests(resolved, recs, hot_share=0.05, hot_min_requests=1, salts=8)
+    salted = answers_for_requests(resolved, recs, hot_share=0.05, salts=8)
     cols = ["request_id", "seed_id", "rank", "id", "label", "distance"]
     assert salted.select(cols).exceptAll(plain.select(cols)).count() == 0
     assert plain.select(cols).exceptAll(salted.select(cols)).count() == 0

@@ -5,19 +5,19 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
-import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import same_rows
 from trackscope.operators.clean import clean_tracks
 from trackscope.operators.documents import current_docs
+from trackscope.plans import catalog
 from trackscope.plans.common import complete
-from trackscope.plans.recommender import recommend_for_requests, stored_index
+from trackscope.plans.recommender import ANSWER_COLUMNS, recommend_for_requests, stored_index
 from trackscope.sources.tables import RAW_TRACK_COLUMNS
-from trackscope.streaming.ingest import run_ingest
-from trackscope.streaming.request_stream import ANSWER_COLUMNS, run_request_stream
-from trackscope.sources.current_docs import read_current_docs
+from trackscope.streaming.ingest import ingest_tracks_stream, run_ingest
+from trackscope.streaming.request_stream import read_answers, run_request_stream
+from trackscope.sources.current_docs import add_batch, compact, read_current_docs
 from trackscope.streaming.upsert import run_upsert
 
 
@@ -61,13 +61,12 @@ def test_document_upsert_survives_restarts_and_late_rows(spark, odd, scratch):
     inbox, target, ckpt = f"{scratch}/inbox", f"{scratch}/docs", f"{scratch}/ckpt"
     for i, part in enumerate(parts):
         _deliver(inbox, f"d{i}", part)
-        run_upsert(spark, inbox, target, ckpt, buckets=4)
+        run_upsert(spark, inbox, target, ckpt)
     expected = current_docs(spark.read.parquet(os.path.join(odd, "track_docs.parquet")))
     assert _same(read_current_docs(spark, target), expected)
 
 
-@pytest.mark.parametrize("repeats_within", [None, "30 days"])
-def test_request_stream_answers_each_request_once(spark, data_dir, scratch, repeats_within):
+def test_request_stream_answers_each_request_once(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     requests = pq.read_table(os.path.join(tables, "seed_requests.parquet"))
     n = requests.num_rows
@@ -77,9 +76,55 @@ def test_request_stream_answers_each_request_once(spark, data_dir, scratch, repe
     inbox, target, ckpt = f"{scratch}/inbox", f"{scratch}/answers", f"{scratch}/ckpt"
     for i, part in enumerate(parts):
         _deliver(inbox, f"d{i}", part)
-        run_request_stream(spark, inbox, index, candidates, target, ckpt, repeats_within=repeats_within)
-    got = spark.read.parquet(target).select(*ANSWER_COLUMNS)
+        run_request_stream(spark, inbox, index, candidates, target, ckpt)
+    got = read_answers(spark, target)
     expected = recommend_for_requests(spark.read.parquet(os.path.join(tables, "seed_requests.parquet")),
                                       candidates, index)
     assert got.groupBy("request_id", "rank").count().where(F.col("count") > 1).count() == 0
     assert _same(got, expected.select(*ANSWER_COLUMNS))
+
+
+def test_half_written_batch_is_replaced_on_restart(spark, odd, scratch):
+    """A crash leaves part of a batch; the replayed batch replaces it and older ones stay."""
+    log = spark.read.parquet(os.path.join(odd, "track_docs.parquet"))
+    early, late = log.where("hash(track_id, fetched_at) % 2 = 0"), log.where("hash(track_id, fetched_at) % 2 != 0")
+    target = f"{scratch}/docs"
+    add_batch(early, target, 0)
+    add_batch(late, target, 1)
+    parts = [f for f in os.listdir(f"{target}/batch=1") if f.endswith(".parquet")]
+    os.remove(f"{target}/batch=1/{parts[0]}")
+    os.remove(f"{target}/batch=1/_SUCCESS")
+    add_batch(late, target, 1)
+    expected = current_docs(log)
+    assert _same(read_current_docs(spark, target), expected)
+    compact(spark, target, f"{scratch}/compacted")
+    assert _same(read_current_docs(spark, f"{scratch}/compacted"), expected)
+
+
+def test_logs_without_a_usable_row_give_empty_tables(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    failed = pq.read_table(os.path.join(tables, "track_docs.parquet")).slice(0, 20)
+    failed = failed.set_column(failed.schema.get_field_index("status"), "status", pa.array([500] * failed.num_rows, pa.int32()))
+    _deliver(f"{scratch}/log", "d0", failed)
+    assert read_current_docs(spark, f"{scratch}/never_written").count() == 0
+    run_upsert(spark, f"{scratch}/log", f"{scratch}/docs", f"{scratch}/ckpt")
+    assert read_current_docs(spark, f"{scratch}/docs").count() == 0
+    requests = pq.read_table(os.path.join(tables, "seed_requests.parquet")).slice(0, 20)
+    unknown = pa.array(["no such track"] * requests.num_rows)
+    requests = requests.set_column(requests.schema.get_field_index("seed_text"), "seed_text", unknown)
+    _deliver(f"{scratch}/requests", "d0", requests)
+    candidates = complete(spark, tables).select("id", "label")
+    run_request_stream(spark, f"{scratch}/requests", stored_index(spark, tables), candidates, f"{scratch}/answers", f"{scratch}/progress")
+    assert read_answers(spark, f"{scratch}/answers").count() == 0
+
+
+def test_streamed_deliveries_reach_the_reports(spark, odd, scratch):
+    raw = pq.read_table(os.path.join(odd, "raw_tracks.parquet")).select(RAW_TRACK_COLUMNS)
+    inbox = f"{scratch}/raw_tracks.parquet"
+    _deliver(inbox, "d0", raw.slice(0, 500))
+    before = sum(r[1] for r in catalog.tracks_per_year(spark, scratch).collect())
+    _deliver(inbox, "d1", raw.slice(500, 300))
+    assert ingest_tracks_stream(spark, scratch).count() == 800
+    after = sum(r[1] for r in catalog.tracks_per_year(spark, scratch).collect())
+    dated = clean_tracks(spark.read.parquet(inbox)).where("year is not null")
+    assert after == dated.count() > before > 0

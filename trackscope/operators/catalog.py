@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trackscope.functions.text import decade_label, distinct_list_elements, genre_set
 from trackscope.operators.clean import FLOAT_FIELDS
-from trackscope.operators.profile import group_means, value_counts
+from trackscope.operators.profile import value_counts
 from trackscope.operators.ranking import rank_slice, top_k, top_k_per_group
 
 # Seven audio features charted by year (loudness and tempo use other scales).
@@ -192,39 +192,68 @@ def artist_track_counts(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- years and decades
 
 
-def tracks_per_year(clean: DataFrame) -> DataFrame:
+def year_totals(clean: DataFrame) -> DataFrame:
+    """Tracks per year, and for each measure the sum and number of its values there.
+
+    One pass over the tracks and a few hundred rows, from which all reports on years and
+    decades follow.  Tracks without a year form a row of their own.
+    """
+    measures = sorted({*FLOAT_FIELDS, *YEAR_MEASURES})
+    values = [F.when(~F.isnan(F.col(m).cast("double")), F.col(m).cast("double")) for m in measures]
+    return clean.groupBy("year").agg(
+        F.count(F.lit(1)).alias("tracks"),
+        *[F.sum(v).alias(f"sum_{m}") for m, v in zip(measures, values)],
+        *[F.count(v).alias(f"n_{m}") for m, v in zip(measures, values)],
+    )
+
+
+def _means(totals: DataFrame, key: str, measures: list[str]) -> DataFrame:
+    return totals.groupBy(key).agg(
+        F.sum("tracks").alias("tracks"),
+        *[F.try_divide(F.sum(f"sum_{m}"), F.sum(f"n_{m}")).alias(m) for m in measures],
+    )
+
+
+def _dated(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("year").isNotNull())
+
+
+def _with_decade(totals: DataFrame) -> DataFrame:
+    return _dated(totals).withColumn("decade", decade_label("year"))
+
+
+def distinct_year_count(totals: DataFrame) -> DataFrame:
+    """Number of distinct release years; tracks without one count as one more."""
+    return totals.agg(F.count(F.lit(1)).alias("distinct_years"))
+
+
+def tracks_per_year(totals: DataFrame) -> DataFrame:
     """Tracks per non-null year, in year order."""
-    return value_counts(clean, "year", "tracks").orderBy("year")
+    return _dated(totals).select("year", "tracks").orderBy("year")
 
 
-def year_counts(clean: DataFrame) -> DataFrame:
+def year_counts(totals: DataFrame) -> DataFrame:
     """Tracks per year ranked from the busiest year down (ties: earlier year first).
 
     The ranking window has one row per distinct year, a domain of a few hundred values.
     """
-    counts = value_counts(clean, "year", "tracks")
     w = Window.orderBy(F.desc("tracks"), F.asc("year"))
-    return counts.select("year", "tracks", F.row_number().over(w).cast("int").alias("rank"))
-
-
-def with_decade(clean: DataFrame) -> DataFrame:
-    """Cleaned rows with a non-null year, labelled with their decade."""
-    return clean.where(F.col("year").isNotNull()).withColumn("decade", decade_label("year"))
+    return _dated(totals).select("year", "tracks", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def tracks_per_decade(clean: DataFrame) -> DataFrame:
+def tracks_per_decade(totals: DataFrame) -> DataFrame:
     """Tracks per decade label, in label order."""
-    return value_counts(with_decade(clean), "decade", "tracks").orderBy("decade")
+    return _with_decade(totals).groupBy("decade").agg(F.sum("tracks").alias("tracks")).orderBy("decade")
 
 
-def decade_feature_means(clean: DataFrame) -> DataFrame:
+def decade_feature_means(totals: DataFrame) -> DataFrame:
     """Row count and mean audio features and popularity per decade."""
-    return group_means(with_decade(clean), "decade", [*FLOAT_FIELDS, "popularity"])
+    return _means(_with_decade(totals), "decade", [*FLOAT_FIELDS, "popularity"])
 
 
-def year_means_from_tracks(clean: DataFrame) -> DataFrame:
+def year_means_from_tracks(totals: DataFrame) -> DataFrame:
     """The yearly feature means recomputed from the track rows."""
-    return group_means(clean.where(F.col("year").isNotNull()), "year", YEAR_MEASURES)
+    return _means(_dated(totals), "year", YEAR_MEASURES)
 
 
 def duration_trend(year_summary: DataFrame) -> DataFrame:
@@ -239,12 +268,12 @@ def feature_trends(year_summary: DataFrame) -> DataFrame:
     ).unpivot(["year"], TREND_FEATURES, "feature", "value")
 
 
-def year_summary_diff(year_summary: DataFrame, clean: DataFrame) -> DataFrame:
+def year_summary_diff(year_summary: DataFrame, totals: DataFrame) -> DataFrame:
     """Delivered yearly means against means recomputed from tracks, measure by measure."""
     given = year_summary.select(
         "year", *[F.col(c).cast("double").alias(c) for c in YEAR_MEASURES]
     ).unpivot(["year"], YEAR_MEASURES, "feature", "given")
-    derived = year_means_from_tracks(clean).drop("tracks").unpivot(
+    derived = year_means_from_tracks(totals).drop("tracks").unpivot(
         ["year"], YEAR_MEASURES, "feature", "derived"
     )
     return given.join(derived, ["year", "feature"], "full_outer").select(

@@ -1,66 +1,40 @@
 """Exact k-nearest-neighbour search inside groups (clusters), without all-pairs joins.
 
-A seed's candidates are the points of its group with a vector of the same length.  Instead
-of pairing every seed with every point of its group (quadratic in the size of the largest
-cluster), points are bucketed into a grid over their leading coordinates:
-
-1. **Block step.**  Each seed meets the points of the 3^g cells around its own.  It is
-   settled when its k-th nearest candidate is closer than the nearest edge of that block:
-   no unsearched point can then beat it.
-2. **Range step.**  An unsettled seed that found k candidates knows an upper bound r on its
-   k-th distance, so every true neighbour lies within r of it in each grid coordinate.
-   Searching exactly the cells that span [q - r, q + r] settles it in one more join.
-3. **Leftovers.**  The few seeds left (fewer than k candidates nearby, or a range spanning
-   too many cells) are compared with their whole group when that is provably cheap (seeds
-   times group size within a budget); otherwise they repeat the block step with cell
-   widths doubling level by level.  A group's last level has cells as wide as the group,
-   so its block holds the whole group.
-
-Every step is an equi-join on (group, dim, cell), a per-seed ``row_number() <= k`` and a
-checkpoint of the small top-k table.  In the block step the smaller side is the one copied
-into the neighbouring cells: when points are copied, each seed meets all its candidates in
-its own join partition and the ranking needs no further shuffle.  Identical vectors are
-collapsed beforehand, so a group of copies costs at most k rows however large it is.
-Groups of at most ``small_group`` points are searched whole in one step.
+Points are sorted along a curve that keeps neighbours together in up to six dimensions, and cut into
+runs of 64.  Every run (a *part*) is stored with its bounding box over all dimensions, and so are runs
+of 64 parts and of 64 x 64 parts.  A query is answered in two walks down these boxes:
+
+1. It follows the nearest box on each level to one part, whose points bound its k-th distance.
+2. It visits every box that is no farther than this bound, and ranks the points inside the bound.
+
+No unvisited point can be nearer, so the result equals a comparison with the whole group, and what a
+query costs depends on how many boxes lie around it, not on the size of its group.  All steps are
+equi-joins on boxes.  Identical vectors are reduced to ``k`` rows beforehand, so a group of copies
+costs at most ``k`` rows however large it is.
 
 Ordering is by distance, then id, then label (ids compare in code-point order).
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackscope.functions.vectors import euclidean, unrolled_euclidean
+from trackscope.functions.vectors import unrolled_euclidean
 from trackscope.session import cut_lineage
 
-# Relative slack that keeps floating-point rounding of cell boundaries on the safe side.
-_SAFETY = 1e-9
-# Longest vectors whose distance is written out term by term (longer ones use array lambdas).
-UNROLL_LIMIT = 256
-# Groups with at most this many points are searched whole at once: a seed then meets at most
-# this many candidates, about what one grid step costs.
-SMALL_GROUP = 512
-# Average points per base cell, as a share of k.
-CELL_FILL = 0.3
-# Most points a base cell may hold; denser crowds get a finer grid.
-MAX_CELL = 256
-# Most cells a range step may span for one seed; wider ranges go up the ladder instead.
-RANGE_CELLS = 343
-# Most (seed, point) pairs a group may produce when its leftover seeds are compared with
-# the whole group at once; groups over it keep climbing the ladder.
-WHOLE_GROUP_PAIRS = 20_000_000
+# Each level's boxes hold 2 ** 6 boxes of the level below, the lowest 2 ** 6 points.
+LEVEL_BITS = 6
+LEVELS = 3
+# Dimensions that the curve runs through, and bits of each coordinate in its two sort keys.
+CURVE_DIMS = 6
+CURVE_BITS = 10
+# Relative slack that keeps rounding of distances to boxes on the safe side.
+_SLACK = 1 + 1e-9
 
 RESULT_COLUMNS = ["qkey", "rank", "id", "label", "distance"]
 
 
-def _coord(vec: Column, j: int) -> Column:
-    """Grid coordinate j of a vector; coordinates beyond its length are 0."""
-    return F.when(F.size(vec) > j, F.get(vec, j)).otherwise(F.lit(0.0))
-
-
 def _reduce_points(points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     """Drop point rows that can never enter any top-k list.
 
@@ -77,280 +51,138 @@ def _reduce_points(points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     return capped.withColumn("_d", F.dense_rank().over(ids)).where(F.col("_d") <= k + 1).drop("_d")
 
 
-def _group_grid(points: DataFrame, grid_dims: int, k: int, small_group: int = SMALL_GROUP,
-                max_cell: int = MAX_CELL) -> DataFrame:
-    """Per (group, dim): base cell width ``w0``, size ``n`` and the level ``last`` whose
-    cells span the group.
-
-    ``w0`` first makes an average cell hold about ``CELL_FILL * k`` points, from the
-    group's size and the extents of its leading coordinates.  If the fullest cell at that
-    width holds more than ``max_cell`` points (a crowd much denser than its group), the
-    width shrinks until, at the same density, it would not.  At level ``last`` the cell
-    width reaches the group's largest extent, so the searched block holds the whole group.
-    Groups of at most ``small_group`` points start (and end) at that level.
-    """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for j in range(grid_dims):
-        c = _coord(F.col("vector"), j)
-        aggs += [F.min(c).alias(f"lo{j}"), F.max(c).alias(f"hi{j}")]
-    stats = points.groupBy("group", "dim").agg(*aggs)
-    ext = [F.col(f"hi{j}") - F.col(f"lo{j}") for j in range(grid_dims)]
-    extent = F.greatest(*ext) if grid_dims > 1 else ext[0]
-    g = F.least(F.col("dim"), F.lit(grid_dims)).cast("double")
-    floor_ext = F.greatest(extent * 1e-6, F.lit(1e-300))
-    log_volume = sum(
-        (F.when(F.col("dim") > j, F.log(F.greatest(e, floor_ext))).otherwise(F.lit(0.0)) for j, e in enumerate(ext)),
-        F.lit(0.0),
-    )
-    target = max(k * CELL_FILL, 1.0)
-    w_avg = F.exp((log_volume + F.log(F.lit(target)) - F.log(F.col("n").cast("double"))) / g)
-    small = (F.col("n") <= small_group) | (extent <= 0)
-    base = stats.select(
-        "group", "dim", "n", extent.alias("extent"), g.alias("g"), small.alias("small"),
-        F.when(extent <= 0, F.lit(1.0)).when(small, extent * (1 + 1e-6)).otherwise(w_avg).alias("w_avg"),
-    )
-    # Fullest cell of each group at the average-based width.
-    cells = points.join(base.select("group", "dim", "w_avg"), ["group", "dim"])
-    for j in range(grid_dims):
-        cells = cells.withColumn(f"c{j}", F.floor(_coord(F.col("vector"), j) / F.col("w_avg")))
-    fullest = (
-        cells.groupBy("group", "dim", *[f"c{j}" for j in range(grid_dims)]).agg(F.count(F.lit(1)).alias("m"))
-        .groupBy("group", "dim").agg(F.max("m").alias("fullest"))
-    )
-    shrink = F.when(
-        ~F.col("small") & (F.col("fullest") > max_cell),
-        F.pow(F.lit(float(max_cell)) / F.col("fullest"), F.lit(1.0) / F.col("g")),
-    ).otherwise(F.lit(1.0))
-    w0 = F.col("w_avg") * shrink
-    last = F.when(
-        F.col("small"), F.lit(0)
-    ).otherwise(F.greatest(F.lit(0), F.ceil(F.log2(F.col("extent") * (1 + 1e-6) / w0)).cast("int")))
-    return base.join(fullest, ["group", "dim"]).select("group", "dim", "n", w0.alias("w0"), last.alias("last"))
+def _along_curve(points: DataFrame) -> DataFrame:
+    """Add ``place``, a number that runs along a Z-shaped curve through each group's points."""
+    at = [F.get("vector", j) for j in range(CURVE_DIMS)]
+    ends = points.agg(*[f(x) for x in at for f in (F.min, F.max)]).head()
+    cells = []
+    for j, x in enumerate(at):
+        low, high = ends[2 * j], ends[2 * j + 1]
+        if low is not None and high > low:
+            cells.append(((x - low) / (high - low) * (4**CURVE_BITS - 1)).cast("bigint"))
+    keys = []
+    for first_bit in (CURVE_BITS, 0):
+        key = F.lit(0).cast("bigint")
+        for j, cell in enumerate(cells):
+            for bit in range(CURVE_BITS):
+                taken = F.shiftright(F.coalesce(cell, F.lit(0)), first_bit + bit).bitwiseAND(F.lit(1))
+                key = key.bitwiseOR(F.shiftleft(taken, bit * len(cells) + j))
+        keys.append(key)
+    order = ["group", "dim", "near", "nearer"]
+    placed = points.withColumn("near", keys[0]).withColumn("nearer", keys[1])
+    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return placed.withColumn("place", F.monotonically_increasing_id()).drop("near", "nearer")
+
+
+def _box(level: int) -> Column:
+    """Number of the box on a level that holds a point."""
+    return F.shiftright("place", LEVEL_BITS * (level + 1))
 
 
 class PreparedSearch:
-    """Searchable form of a set of points: copies reduced, per-group grid fitted, both
-    checkpointed.  Prepare once and reuse it for many query batches (for example every
-    micro-batch of a stream); build it with :func:`prepare_search`."""
+    """Searchable form of a set of points: copies reduced, points cut into parts, boxes stored.
+
+    Prepare once with :func:`prepare_search` and reuse it for many query batches (for example
+    every micro-batch of a stream).
+    """
 
-    def __init__(self, points: DataFrame, k: int, exclude_self: bool, grid_dims: int, small_group: int,
-                 grid: DataFrame | None = None):
+    def __init__(self, points: DataFrame, boxes: DataFrame, k: int, exclude_self: bool):
+        self.points = points
+        self.boxes = boxes
         self.k = k
         self.exclude_self = exclude_self
-        self.g = grid_dims
-        self.cells = [f"c{j}" for j in range(grid_dims)]
-        self.keys = ["group", "dim", *self.cells]
         self.extra = ["self_id"] if exclude_self else []
-        if grid is None:
-            pts = _reduce_points(
-                points.select("group", "id", "label", "vector").withColumn("dim", F.size("vector")), k, exclude_self
-            )
-            self.points = cut_lineage(pts)
-            self.grid = cut_lineage(_group_grid(self.points, grid_dims, k, small_group))
-        else:
-            # Already prepared and stored (see ``save`` and ``load``).
-            self.points, self.grid = points, grid
-        self.point_count = self.points.count()
-        self.longest = self.points.agg(F.max("dim")).head()[0] or 0
-        offsets = list(itertools.product((-1, 0, 1), repeat=grid_dims))
-        self.offsets = F.array(*[
-            F.struct(*[F.lit(o[j]).alias(f"o{j}") for j in range(grid_dims)]) for o in offsets
-        ])
-        self.block_size = len(offsets)
+        self.longest = boxes.agg(F.max("dim")).head()[0] or 1
 
     def save(self, path: str) -> None:
-        """Store the prepared points and grid under ``path`` (replacing what was there)."""
+        """Store the prepared points and boxes under ``path`` (replacing what was there)."""
         self.points.write.mode("overwrite").parquet(f"{path}/points")
-        self.grid.write.mode("overwrite").parquet(f"{path}/grid")
+        self.boxes.write.mode("overwrite").parquet(f"{path}/boxes")
 
     @classmethod
-    def load(cls, spark, path: str, k: int, exclude_self: bool = False, grid_dims: int = 3) -> "PreparedSearch":
-        """A search stored with ``save`` under the same k, exclusion and grid settings."""
-        points = spark.read.parquet(f"{path}/points")
-        grid = spark.read.parquet(f"{path}/grid")
-        return cls(points, k, exclude_self, grid_dims, SMALL_GROUP, grid=grid)
-
-    def distance(self, a: str, b: str) -> Column:
-        if self.longest <= UNROLL_LIMIT:
-            return unrolled_euclidean(a, b, self.longest)
-        return euclidean(a, b)
-
-    def _cells(self, df: DataFrame, width: Column) -> DataFrame:
-        for j in range(self.g):
-            df = df.withColumn(f"c{j}", F.floor(_coord(F.col("vector"), j) / width))
-        return df
-
-    def points_at(self, level: int, groups: DataFrame) -> DataFrame:
-        """Points of the given groups with their cell at ``level``."""
-        p = self.points.join(groups, ["group", "dim"], "left_semi").join(
-            self.grid.select("group", "dim", "w0"), ["group", "dim"]
-        )
-        p = self._cells(p, F.col("w0") * F.lit(float(2 ** level)))
-        return p.select(*self.keys, "id", "label", "vector")
-
-    def _rank(self, pairs: DataFrame, partition: list[str]) -> DataFrame:
+    def load(cls, spark: SparkSession, path: str, k: int, exclude_self: bool = False) -> PreparedSearch:
+        """A search stored with ``save`` under the same k and exclusion settings."""
+        return cls(spark.read.parquet(f"{path}/points"), spark.read.parquet(f"{path}/boxes"), k, exclude_self)
+
+    def _gap(self) -> Column:
+        """Distance from a query to a box; zero inside it."""
+        total = F.lit(0.0)
+        for j in range(self.longest):
+            x = F.get("qvec", j)
+            out = F.greatest(F.get("low", j) - x, x - F.get("high", j), F.lit(0.0))
+            total = total + out * out
+        return F.sqrt(total)
+
+    def _step_down(self, queries: DataFrame, level: int) -> DataFrame:
+        """Pair queries with the boxes of a level, inside the box that they have reached, if any."""
+        boxes = self.boxes.where(F.col("level") == level).select("group", "dim", "box", "low", "high")
+        keys = ["group", "dim"]
+        if "box" in queries.columns:
+            queries = queries.withColumnRenamed("box", "above")
+            boxes = boxes.withColumn("above", F.shiftright("box", LEVEL_BITS))
+            keys.append("above")
+        return queries.join(boxes, keys).withColumn("gap", self._gap()).drop("above", "low", "high")
+
+    def _meet_points(self, queries: DataFrame) -> DataFrame:
+        """Pair queries with the points of the parts that they have reached."""
+        pairs = queries.join(self.points.withColumn("box", _box(0)), ["group", "dim", "box"])
         if self.exclude_self:
             pairs = pairs.where(F.col("id") != F.col("self_id"))
-        w = Window.partitionBy(*partition).orderBy("distance", "id", "label")
-        top = pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= self.k)
-        return cut_lineage(top.select(*RESULT_COLUMNS, "bound", "final"))
+        return pairs.withColumn("distance", unrolled_euclidean("qvec", "vector", self.longest))
 
-    def block_step(self, active: DataFrame, level: int) -> DataFrame:
-        """Top-k of each active query among the 3^g cells around it at ``level``.
+    def bounded(self, queries: DataFrame) -> DataFrame:
+        """Add ``radius``, the k-th distance in the part reached by way of the nearest boxes.
 
-        The ranked rows carry ``bound`` (distance from the query to the nearest edge of
-        its block) and ``final`` (the block holds the whole group).
+        It is infinite where that part has fewer than k usable points.
         """
-        width = F.col("w0") * F.lit(float(2 ** level))
-        q = self._cells(active.withColumn("w", width), F.col("w"))
-        margins = [
-            F.when(
-                F.col("dim") > j,
-                F.least(
-                    _coord(F.col("vector"), j) - (F.col(f"c{j}") - 1) * F.col("w"),
-                    (F.col(f"c{j}") + 2) * F.col("w") - _coord(F.col("vector"), j),
-                ),
-            )
-            for j in range(self.g)
-        ]
-        q = q.withColumn("bound", F.least(*margins) if self.g > 1 else margins[0])
-        q = q.withColumn("final", F.col("last") <= level)
-        q = q.select("qkey", *self.keys, F.col("vector").alias("qvec"), "bound", "final", *self.extra)
-        p = self.points_at(level, active.select("group", "dim").distinct())
-        if active.count() * self.block_size <= self.point_count:
-            # Few queries: copy each query into its neighbouring cells.
-            q = q.select(
-                "qkey", "group", "dim", "qvec", "bound", "final", *self.extra,
-                F.explode(self.offsets).alias("o"), *self.cells,
-            ).select(
-                "qkey", "group", "dim", "qvec", "bound", "final", *self.extra,
-                *[(F.col(f"c{j}") + F.col(f"o.o{j}")).alias(f"c{j}") for j in range(self.g)],
-            )
-            partition = ["qkey"]
-        else:
-            # Many queries: copy each point instead; a query then meets every candidate in
-            # its own join partition, so ranking by (cell, query) needs no new shuffle.
-            p = p.select(
-                "group", "dim", "id", "label", "vector", F.explode(self.offsets).alias("o"), *self.cells,
-            ).select(
-                "group", "dim", "id", "label", "vector",
-                *[(F.col(f"c{j}") - F.col(f"o.o{j}")).alias(f"c{j}") for j in range(self.g)],
-            )
-            partition = [*self.keys, "qkey"]
-        pairs = q.join(p, self.keys).select(
-            *self.keys, "qkey", "bound", "final", "id", "label", *self.extra,
-            self.distance("qvec", "vector").alias("distance"),
-        )
-        return self._rank(pairs, partition)
-
-    def whole_group_step(self, pending: DataFrame) -> DataFrame:
-        """Exact top-k of each query against every point of its group (for few queries)."""
-        q = pending.select("qkey", "group", "dim", F.col("vector").alias("qvec"), *self.extra)
-        p = self.points.join(pending.select("group", "dim").distinct(), ["group", "dim"], "left_semi")
-        pairs = q.join(p, ["group", "dim"]).select(
-            "qkey", F.lit(float("inf")).alias("bound"), F.lit(True).alias("final"), "id", "label", *self.extra,
-            self.distance("qvec", "vector").alias("distance"),
-        )
-        return self._rank(pairs, ["qkey"])
-
-    def range_step(self, pending: DataFrame) -> DataFrame:
-        """Exact top-k for queries with a known bound ``radius`` on their k-th distance.
-
-        Every point within ``radius`` of a query lies in the base-level cells spanning
-        [q - radius, q + radius] in each grid coordinate; those cells are searched.
-        """
-        q = pending
-        for j in range(self.g):
-            x = _coord(F.col("vector"), j)
-            lo = F.floor((x - F.col("radius")) / F.col("w0"))
-            hi = F.floor((x + F.col("radius")) / F.col("w0"))
-            q = q.withColumn(f"c{j}", F.explode(F.sequence(lo, hi)))
-        q = q.select(
-            "qkey", *self.keys, F.col("vector").alias("qvec"), "radius", *self.extra,
-            F.lit(float("inf")).alias("bound"), F.lit(True).alias("final"),
-        )
-        p = self.points_at(0, pending.select("group", "dim").distinct())
-        pairs = q.join(p, self.keys).select(
-            "qkey", "radius", "bound", "final", "id", "label", *self.extra,
-            self.distance("qvec", "vector").alias("distance"),
-        ).where(F.col("distance") <= F.col("radius"))
-        return self._rank(pairs, ["qkey"])
-
-
-def prepare_search(points: DataFrame, k: int = 10, exclude_self: bool = False, grid_dims: int = 3,
-                   small_group: int = SMALL_GROUP) -> PreparedSearch:
+        known = ["qkey", "group", "dim", "qvec", *self.extra]
+        reached = queries
+        for level in reversed(range(LEVELS)):
+            nearest = self._step_down(reached, level).groupBy("qkey").agg(F.min(F.struct("gap", "box", *known[1:])).alias("n"))
+            reached = nearest.select("qkey", "n.box", *[f"n.{c}" for c in known[1:]])
+        found = self._meet_points(reached).groupBy("qkey").agg(F.sort_array(F.collect_list("distance")).alias("d"))
+        radius = F.coalesce(F.get("d", self.k - 1), F.lit(float("inf")))
+        return reached.join(found, "qkey", "left").select(*known, radius.alias("radius"))
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """The k nearest points of each query (``qkey, group, vector`` and, if excluded, ``self_id``)."""
+        asked = queries.select("qkey", "group", F.size("vector").alias("dim"), F.col("vector").alias("qvec"), *self.extra)
+        reached = cut_lineage(self.bounded(asked))
+        for level in reversed(range(LEVELS)):
+            reached = self._step_down(reached, level).where(F.col("gap") <= F.col("radius") * _SLACK).drop("gap")
+        inside = self._meet_points(reached).where(F.col("distance") <= F.col("radius"))
+        order = Window.partitionBy("qkey").orderBy("distance", "id", "label")
+        ranked = inside.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= self.k)
+        return ranked.select(*RESULT_COLUMNS)
+
+
+def prepare_search(points: DataFrame, k: int = 10, exclude_self: bool = False) -> PreparedSearch:
     """Prepare ``points`` (group, id, label, vector) for k-nearest searches."""
-    return PreparedSearch(points, k, exclude_self, grid_dims, small_group)
+    rows = points.select("group", "id", "label", "vector").withColumn("dim", F.size("vector"))
+    placed = cut_lineage(_along_curve(cut_lineage(_reduce_points(rows, k, exclude_self))))
+    longest = placed.agg(F.max("dim")).head()[0] or 1
+    ends = [("low", F.min), ("high", F.max)]
+
+    def boxes_of(rows: DataFrame, box: Column, level: int, source: dict[str, str]) -> DataFrame:
+        found = [f(F.get(source[n], j)).alias(f"{n}{j}") for j in range(longest) for n, f in ends]
+        arrays = [F.array(*[f"{n}{j}" for j in range(longest)]).alias(n) for n, _ in ends]
+        return rows.groupBy("group", "dim", box.alias("box")).agg(*found).select("group", "dim", "box", *arrays, F.lit(level).alias("level"))
+
+    parts = cut_lineage(boxes_of(placed, _box(0), 0, {"low": "vector", "high": "vector"}))
+    levels = parts
+    for level in range(1, LEVELS):
+        levels = levels.union(boxes_of(parts, F.shiftright("box", LEVEL_BITS * level), level, {"low": "low", "high": "high"}))
+    return PreparedSearch(placed, cut_lineage(levels), k, exclude_self)
 
 
-def nearest_in_groups(points: DataFrame | None, queries: DataFrame, k: int = 10,
-                      exclude_self: bool = False, grid_dims: int = 3,
-                      small_group: int = SMALL_GROUP, range_cells: int = RANGE_CELLS,
-                      whole_group_pairs: int = WHOLE_GROUP_PAIRS,
-                      prepared: PreparedSearch | None = None) -> DataFrame:
+def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10, exclude_self: bool = False) -> DataFrame:
     """Exact k nearest points of each query inside its group.
 
-    ``points``:  (group, id, label, vector array<double>) - the searchable rows (or pass
-    ``prepared``, the same points prepared once with :func:`prepare_search`).
+    ``points``:  (group, id, label, vector array<double>) - the searchable rows.
     ``queries``: (qkey bigint, group, vector[, self_id]) - one row per query point.
     Returns (qkey, rank, id, label, distance): ranks 1..n, n = min(k, usable candidates),
     ordered by distance, then id, then label.  With ``exclude_self`` a candidate whose id
     equals the query's ``self_id`` is skipped.  Candidates whose vector length differs
     from the query's are never compared.
     """
-    search = prepared or PreparedSearch(points, k, exclude_self, grid_dims, small_group)
-    k, exclude_self, grid_dims = search.k, search.exclude_self, search.g
-    qcols = ["qkey", "group", "vector", *search.extra]
-    active = cut_lineage(
-        queries.select(*qcols).withColumn("dim", F.size("vector")).join(search.grid, ["group", "dim"])
-    )
-    results = []
-
-    def settle(top: DataFrame, active: DataFrame, level: int) -> DataFrame:
-        """Keep the settled lists; return the unsettled queries with their k-th distance."""
-        stats = top.groupBy("qkey").agg(
-            F.count(F.lit(1)).alias("found"), F.max("distance").alias("kth"),
-            F.first("bound").alias("bound"), F.first("final").alias("final"),
-        )
-        done = stats.where(
-            F.col("final") | ((F.col("found") >= k) & (F.col("kth") < F.col("bound") * (1 - _SAFETY)))
-        ).select("qkey")
-        results.append(top.join(done, "qkey", "left_semi").select(*RESULT_COLUMNS))
-        rest = active.join(done, "qkey", "left_anti").where(F.col("last") > level)
-        found_k = stats.where(F.col("found") >= k).select("qkey", F.col("kth").alias("radius"))
-        return cut_lineage(rest.join(found_k, "qkey", "left"))
-
-    if not active.isEmpty():
-        rest = settle(search.block_step(active, 0), active, 0)
-        span = F.lit(1.0)
-        for _ in range(grid_dims):
-            span = span * (F.floor(F.col("radius") * 2 / F.col("w0")) + 2)
-        ranged = rest.where(F.col("radius").isNotNull() & (span <= range_cells))
-        if not ranged.isEmpty():
-            results.append(search.range_step(ranged).select(*RESULT_COLUMNS))
-        active = cut_lineage(rest.join(ranged.select("qkey"), "qkey", "left_anti").drop("radius"))
-
-    level = 1
-    while not active.isEmpty():
-        # Groups whose leftover seeds are few enough are finished against the whole group.
-        per_group = active.groupBy("group", "dim").agg(F.count(F.lit(1)).alias("queries"))
-        cheap = per_group.join(search.grid.select("group", "dim", "n"), ["group", "dim"]).where(
-            F.col("queries") * F.col("n") <= whole_group_pairs
-        ).select("group", "dim")
-        whole = active.join(cheap, ["group", "dim"], "left_semi")
-        if not whole.isEmpty():
-            results.append(search.whole_group_step(whole).select(*RESULT_COLUMNS))
-            active = cut_lineage(active.join(cheap, ["group", "dim"], "left_anti"))
-            if active.isEmpty():
-                break
-        active = settle(search.block_step(active, level), active, level).drop("radius")
-        level += 1
-
-    if not results:
-        return queries.sparkSession.createDataFrame(
-            [], "qkey bigint, rank int, id string, label string, distance double"
-        )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    return prepare_search(points, k, exclude_self).nearest(queries)

@@ -11,14 +11,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators import catalog as cat
-from trackscope.operators.profile import distinct_count
 from trackscope.plans.common import cleaned, output_path, raw_tracks, table
+from trackscope.session import cut_lineage
 
 
 # Report jobs submitted to Spark at the same time by the catalogue report job.
 REPORT_JOBS_AT_ONCE = 4
 
 
+def year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks and sums of their measures per year, the base of all year and decade reports."""
+    return cat.year_totals(cleaned(spark, tables_dir))
+
+
 def top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten artists with the most tracks in the artist summary."""
     return cat.top_artists(table(spark, tables_dir, "artist_summary"))
@@ -100,27 +105,27 @@ def artists_missing_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decade_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track count, mean audio features and popularity per decade."""
-    return cat.decade_feature_means(cleaned(spark, tables_dir))
+    return cat.decade_feature_means(year_totals(spark, tables_dir))
 
 
 def distinct_year_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct release years (a null year counts as one)."""
-    return distinct_count(cleaned(spark, tables_dir), "year").withColumnRenamed("distinct_values", "distinct_years")
+    return cat.distinct_year_count(year_totals(spark, tables_dir))
 
 
 def year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks per release year, ranked from the busiest year down."""
-    return cat.year_counts(cleaned(spark, tables_dir))
+    return cat.year_counts(year_totals(spark, tables_dir))
 
 
 def tracks_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks per release year, in year order."""
-    return cat.tracks_per_year(cleaned(spark, tables_dir))
+    return cat.tracks_per_year(year_totals(spark, tables_dir))
 
 
 def tracks_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks per decade, labelled like 1980s."""
-    return cat.tracks_per_decade(cleaned(spark, tables_dir))
+    return cat.tracks_per_decade(year_totals(spark, tables_dir))
 
 
 def duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,12 +140,12 @@ def feature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_means_from_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly feature means recomputed from the track rows."""
-    return cat.year_means_from_tracks(cleaned(spark, tables_dir))
+    return cat.year_means_from_tracks(year_totals(spark, tables_dir))
 
 
 def year_summary_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered yearly means against means recomputed from tracks."""
-    return cat.year_summary_diff(table(spark, tables_dir, "year_summary"), cleaned(spark, tables_dir))
+    return cat.year_summary_diff(table(spark, tables_dir, "year_summary"), year_totals(spark, tables_dir))
 
 
 def catalog_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,21 +156,26 @@ def catalog_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     is missing), so the reports and the recommender see the same rows.
     """
     tracks = cleaned(spark, tables_dir)
+    totals = cut_lineage(cat.year_totals(tracks))
+    raw = raw_tracks(spark, tables_dir)
     years = table(spark, tables_dir, "year_summary")
     genres = table(spark, tables_dir, "genre_summary")
     artists = table(spark, tables_dir, "artist_summary")
     artist_genres = table(spark, tables_dir, "artist_genres")
     reports = {
-        "distinct_year_count": distinct_count(tracks, "year").withColumnRenamed("distinct_values", "distinct_years"),
-        "year_counts": cat.year_counts(tracks),
-        "tracks_per_year": cat.tracks_per_year(tracks),
-        "tracks_per_decade": cat.tracks_per_decade(tracks),
-        "decade_feature_means": cat.decade_feature_means(tracks),
-        "year_means_from_tracks": cat.year_means_from_tracks(tracks),
-        "year_summary_diff": cat.year_summary_diff(years, tracks),
+        "distinct_year_count": cat.distinct_year_count(totals),
+        "year_counts": cat.year_counts(totals),
+        "tracks_per_year": cat.tracks_per_year(totals),
+        "tracks_per_decade": cat.tracks_per_decade(totals),
+        "decade_feature_means": cat.decade_feature_means(totals),
+        "year_means_from_tracks": cat.year_means_from_tracks(totals),
+        "year_summary_diff": cat.year_summary_diff(years, totals),
         "duration_trend": cat.duration_trend(years),
         "feature_trends": cat.feature_trends(years),
         "artist_track_counts": cat.artist_track_counts(tracks),
+        "single_artist_track_counts": cat.single_artist_track_counts(raw),
+        "artist_count_check": cat.artist_count_check(artists, raw),
+        "approx_distinct_artists": cat.approx_distinct_artists(raw),
         "top_artists": cat.top_artists(artists),
         "top_artists_by_popularity": cat.top_artists_by_popularity(artists),
         "top_artist_genres": cat.top_artist_genres(artists, artist_genres),

@@ -2,44 +2,42 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators.clean import clean_tracks, complete_tracks
-from trackscope.session import path_exists, spread, stored_path
-from trackscope.sources.tables import read_raw_tracks, read_table, write_parquet
+from trackscope.session import code_version, hadoop_path, path_exists, stored_path
+from trackscope.sources.tables import read_raw_tracks, read_table
 
 
 def raw_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw export, every column text."""
-    return spread(read_raw_tracks(spark, tables_dir))
+    return read_raw_tracks(spark, tables_dir)
 
 
-def cleaned_path(spark: SparkSession, tables_dir: str) -> str:
-    """Where the cleaning job stores the cleaned table of the current raw export."""
-    sig = input_signature(spark, f"{tables_dir.rstrip('/')}/raw_tracks.parquet")
-    return output_path(spark, tables_dir, "tracks", sig, "cleaned")
+def cleaned_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """Where the newest cleaned table of the current raw export is, if there is one."""
+    return current_table(spark, tables_dir, "tracks", "raw_tracks")
 
 
 def store_cleaned(spark: SparkSession, tables_dir: str) -> str:
-    """Clean the raw export and store the typed table; returns its path.
+    """Clean the raw export into a new typed table and make it the current one; returns its path.
 
-    The table is stored per export (keyed by its size and modification time), so a new
-    export gets a new table and running again for the same export keeps the stored one:
-    readers of it are never disturbed by a rewrite of identical content.
+    Every call writes a folder of its own, so jobs still reading the previous table go on
+    undisturbed; those that start later read the new one.
     """
-    path = cleaned_path(spark, tables_dir)
-    if not is_stored(spark, path):
-        write_parquet(clean_tracks(raw_tracks(spark, tables_dir)), path)
-    return path
+    return store_as_current(spark, clean_tracks(raw_tracks(spark, tables_dir)), tables_dir, "tracks", "raw_tracks")
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned track table that later jobs read: typed Parquet, cleaned once per raw export.
+    """The current cleaned track table that later jobs read, cleaned first if there is none.
 
     Reading the stored table instead of re-cleaning means the text parsing runs once, and
     filters and column pruning reach typed Parquet columns.
     """
-    return spark.read.parquet(store_cleaned(spark, tables_dir))
+    return spark.read.parquet(cleaned_path(spark, tables_dir) or store_cleaned(spark, tables_dir))
 
 
 def complete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,14 +49,54 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def input_signature(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file or folder, to tell a changed input from a stored output's."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    summary = fs.getContentSummary(hpath)
-    return f"{summary.getLength()}-{status.getModificationTime()}"
+def input_signature(spark: SparkSession, *paths: str) -> str:
+    """Changes with the size, file count or modification time of the inputs and with the code."""
+    parts = [code_version()]
+    for path in paths:
+        hpath, fs = hadoop_path(spark, path)
+        summary = fs.getContentSummary(hpath)
+        parts.append(f"{summary.getLength()}-{summary.getFileCount()}-{fs.getFileStatus(hpath).getModificationTime()}")
+    return "_".join(parts)
+
+
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def _notes(spark: SparkSession, tables_dir: str, name: str, inputs: tuple[str, ...]) -> str:
+    signature = input_signature(spark, *[table_path(tables_dir, i) for i in inputs])
+    return output_path(spark, tables_dir, "current", name, signature)
+
+
+def make_current(spark: SparkSession, tables_dir: str, name: str, path: str, *inputs: str) -> None:
+    """Let readers of table ``name`` find it at ``path`` from now on.
+
+    A small note is added for each table; the newest note for the inputs' present state counts.
+    """
+    note, fs = hadoop_path(spark, f"{_notes(spark, tables_dir, name, inputs)}/{time.time_ns():020d}")
+    out = fs.create(note)
+    out.writeUTF(path)
+    out.close()
+
+
+def current_table(spark: SparkSession, tables_dir: str, name: str, *inputs: str) -> str | None:
+    """Path of the newest table ``name`` made from the inputs as they are now, or None."""
+    folder, fs = hadoop_path(spark, _notes(spark, tables_dir, name, inputs))
+    if not fs.exists(folder):
+        return None
+    newest = max((s.getPath() for s in fs.listStatus(folder)), key=lambda p: p.getName())
+    stored = fs.open(newest)
+    path = stored.readUTF()
+    stored.close()
+    return path
+
+
+def store_as_current(spark: SparkSession, df: DataFrame, tables_dir: str, name: str, *inputs: str) -> str:
+    """Write ``df`` to a new folder and make it the current table ``name``; returns its path."""
+    path = output_path(spark, tables_dir, name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    make_current(spark, tables_dir, name, path, *inputs)
+    return path
 
 
 def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:

@@ -7,21 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from trackscope.operators import clean as cl
 from trackscope.operators.profile import column_profile as profile_columns
 from trackscope.operators.profile import describe
-from trackscope.plans.common import cleaned, cleaned_path, complete, is_stored, raw_tracks, store_cleaned
-from trackscope.sources.tables import write_parquet
+from trackscope.plans.common import cleaned, complete, raw_tracks, store_as_current, store_cleaned
 
 
 def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the raw export into the typed track table and store it, one table per export."""
+    """Clean the raw export into the typed track table and store it as the current one."""
     return spark.read.parquet(store_cleaned(spark, tables_dir))
 
 
 def invalid_track_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw numeric texts that cleaning could not read; stored beside the cleaned table."""
-    path = cleaned_path(spark, tables_dir).rsplit("/", 1)[0] + "/invalid_values"
-    if not is_stored(spark, path):
-        write_parquet(cl.invalid_values(raw_tracks(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    invalid = cl.invalid_values(raw_tracks(spark, tables_dir))
+    return spark.read.parquet(store_as_current(spark, invalid, tables_dir, "invalid_values", "raw_tracks"))
 
 
 def track_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

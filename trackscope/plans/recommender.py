@@ -20,24 +20,27 @@ from trackscope.functions.vectors import component
 from trackscope.operators import features as feat
 from trackscope.operators.clean import FLOAT_FIELDS
 from trackscope.operators.clustering import centres, kmeans
-from trackscope.operators.documents import attach_doc_fields, current_docs, doc_fields
+from trackscope.operators.documents import attach_doc_fields
 from trackscope.operators.profile import group_means
 from trackscope.operators.ranking import rank_all
 from trackscope.operators.neighbours import PreparedSearch
 from trackscope.operators.recommend import answers_for_requests, prepare_index, recommend, seed_rows
 from trackscope.operators.seeds import request_outcomes, resolve_seeds
-from trackscope.plans.common import complete, input_signature, is_stored, output_path, table
-from trackscope.session import cut_lineage
+from trackscope.plans.common import complete, current_table, input_signature, is_stored, output_path, store_as_current, table, table_path
+from trackscope.plans.metadata import doc_fields
+from trackscope.session import cut_lineage, splittable
 from trackscope.sources.tables import write_parquet
 
 COMPONENTS = 6
 CLUSTERS = 50
 SEED = 1224
 RESULTS = 10
+ANSWER_COLUMNS = ["request_id", "seed_id", "rank", "id", "label", "distance"]
+ANSWER_INPUTS = ("raw_tracks", "seed_requests")
 
 
 def _paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    sig = input_signature(spark, f"{tables_dir.rstrip('/')}/raw_tracks.parquet")
+    sig = input_signature(spark, table_path(tables_dir, "raw_tracks"))
     base = output_path(spark, tables_dir, "recommender", sig)
     return {"index": f"{base}/index", "model": f"{base}/model", "full_pca": f"{base}/pca_full",
             "search": f"{base}/search"}
@@ -84,7 +87,7 @@ def _ensure_index(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     if not (is_stored(spark, paths["index"]) and is_stored(spark, paths["model"])):
         fit_index(complete(spark, tables_dir), paths["model"], paths["index"])
         _store_search(spark, paths)
-    if not (is_stored(spark, f"{paths['search']}/points") and is_stored(spark, f"{paths['search']}/grid")):
+    if not (is_stored(spark, f"{paths['search']}/points") and is_stored(spark, f"{paths['search']}/boxes")):
         _store_search(spark, paths)
     return paths
 
@@ -235,38 +238,32 @@ def recommend_for_requests(requests: DataFrame, candidates: DataFrame, index: Da
     """
     resolved = cut_lineage(resolve_seeds(requests, candidates).select("request_id", "seed_id"))
     recs = recommend(index, resolved.select("seed_id"), k, prepared=prepared)
-    return answers_for_requests(resolved, recs).select(
-        "request_id", "seed_id", "rank", "id", "label", "distance"
-    )
+    return answers_for_requests(resolved, recs).select(*ANSWER_COLUMNS)
 
 
-def _requests_output(spark: SparkSession, tables_dir: str) -> str:
-    """Where the answers for the current raw export, request log and index are stored."""
-    parts = [
-        input_signature(spark, f"{tables_dir.rstrip('/')}/raw_tracks.parquet"),
-        input_signature(spark, f"{tables_dir.rstrip('/')}/seed_requests.parquet"),
-        index_signature(spark, tables_dir),
-    ]
-    return output_path(spark, tables_dir, "recommendations", "by_request", "-".join(parts))
+def recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship: for every request, the ten nearest tracks within the seed's cluster; stored.
 
+    The lists per seed and the seed of each request are stored too, so that display can add
+    titles once per seed.
+    """
+    index = stored_index(spark, tables_dir)
+    resolved = resolve_request_seeds(spark, tables_dir).select("request_id", "seed_id")
+    resolved = _keep(spark, resolved, tables_dir, "request_seeds")
+    lists = recommend(index, resolved.select("seed_id"), RESULTS, prepared=stored_search(spark, tables_dir))
+    lists = _keep(spark, lists, tables_dir, "seed_lists")
+    answers = answers_for_requests(resolved, lists).select(*ANSWER_COLUMNS)
+    return _keep(spark, answers, tables_dir, "recommendations")
 
-def recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship: for every request, the ten nearest tracks within the seed's cluster; stored."""
-    recs = recommend_for_requests(
-        _requests(spark, tables_dir), complete(spark, tables_dir), stored_index(spark, tables_dir),
-        prepared=stored_search(spark, tables_dir),
-    )
-    path = _requests_output(spark, tables_dir)
-    write_parquet(recs, path)
-    return spark.read.parquet(path)
+
+def _keep(spark: SparkSession, df: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(store_as_current(spark, df, tables_dir, name, *ANSWER_INPUTS))
 
 
 def stored_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship's stored answers when they match the current inputs, else freshly computed."""
-    path = _requests_output(spark, tables_dir)
-    if is_stored(spark, path):
-        return spark.read.parquet(path)
-    return recommend_requests(spark, tables_dir)
+    """The current recommendation table, of the batch job or the stream, answered first if missing."""
+    path = current_table(spark, tables_dir, "recommendations", *ANSWER_INPUTS)
+    return spark.read.parquet(path).select(*ANSWER_COLUMNS) if path else recommend_requests(spark, tables_dir)
 
 
 def recommend_all_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,28 +276,27 @@ def recommend_all_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _doc_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return doc_fields(current_docs(table(spark, tables_dir, "track_docs")))
-
-
 def recommend_enriched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations per request with each track's title and cover address.
 
-    Reads the flagship's stored answers for the current inputs (running it if needed), so
-    display never repeats the search.
+    Titles join the lists of the distinct seeds, which are then copied to their requests; the
+    stored lists are used where they match the present inputs, so display never repeats a search.
     """
-    recs = stored_recommendations(spark, tables_dir)
-    return attach_doc_fields(recs, _doc_fields(spark, tables_dir)).select(
-        "request_id", "seed_id", "rank", "id", "label", "distance", "title", "cover_url"
+    if not current_table(spark, tables_dir, "seed_lists", *ANSWER_INPUTS):
+        recommend_requests(spark, tables_dir)
+    resolved, lists = (
+        spark.read.parquet(current_table(spark, tables_dir, name, *ANSWER_INPUTS)) for name in ("request_seeds", "seed_lists")
+    )
+    return answers_for_requests(resolved, attach_doc_fields(lists, doc_fields(spark, tables_dir))).select(
+        *ANSWER_COLUMNS, "title", "cover_url"
     )
 
 
 def track_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Title and cover address of each request's seed track."""
-    resolved = resolve_request_seeds(spark, tables_dir).select("request_id", "seed_id")
-    return attach_doc_fields(resolved, _doc_fields(spark, tables_dir), on="seed_id").select(
-        "request_id", "seed_id", "title", "cover_url"
-    )
+    """Title and cover address of each request's seed track, looked up once per seed."""
+    resolved = cut_lineage(resolve_request_seeds(spark, tables_dir).select("request_id", "seed_id"))
+    cards = attach_doc_fields(resolved.select("seed_id").distinct(), doc_fields(spark, tables_dir), on="seed_id")
+    return resolved.join(splittable(cards), "seed_id").select("request_id", "seed_id", "title", "cover_url")
 
 
 # ---------------------------------------------------------------- demand
@@ -331,7 +327,8 @@ def cluster_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = stored_index(spark, tables_dir)
     resolved = resolve_request_seeds(spark, tables_dir).select("request_id", "seed_id")
     seeds = seed_rows(index, resolved.select("seed_id")).select("seed_id", "cluster")
-    asked = resolved.join(seeds, "seed_id").groupBy("cluster").agg(F.count(F.lit(1)).alias("requests"))
+    per_seed = resolved.groupBy("seed_id").agg(F.count(F.lit(1)).alias("n"))
+    asked = per_seed.join(seeds, "seed_id").groupBy("cluster").agg(F.sum("n").alias("requests"))
     sizes = index.groupBy("cluster").agg(F.count(F.lit(1)).alias("tracks"))
     joined = sizes.join(asked, "cluster", "left").select(
         "cluster", "tracks", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import posixpath
 import tempfile
+from functools import lru_cache
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,24 +24,34 @@ def storage_root(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` must name a shared, fault-tolerant folder
     (HDFS, object storage).  A local-mode session without the setting gets a fresh
-    private folder, which is only ever appropriate on a single machine.
+    private folder, which is only ever appropriate on a single machine.  Every call in a
+    session returns the same folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    current = sc.getCheckpointDir()
     if root:
-        if not current:
+        if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach"
-        )
-    root = tempfile.mkdtemp(prefix="trackscope-")
-    sc.setCheckpointDir(root)
-    return root
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="trackscope-"))
+    # Spark keeps its checkpoints in a folder of its own inside the one that was set.
+    return posixpath.dirname(sc.getCheckpointDir().rstrip("/"))
+
+
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """Digest of the library's source, so that tables stored by other code are never reused."""
+    digest = hashlib.sha1()
+    for folder in ("functions", "operators", "plans", "sources"):
+        for file in sorted(files("trackscope").joinpath(folder).iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(file.read_bytes())
+    return digest.hexdigest()[:10]
 
 
 def dataset_tag(tables_dir: str) -> str:
@@ -64,22 +77,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the file system Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def splittable(df: DataFrame) -> DataFrame:
+    """Deal a grouped table out anew before it is joined to rows with very frequent keys.
 
+    Without this its grouping is reused for the join, and adaptive execution can't split the
+    partition in which the rows of a frequent key meet.
+    """
+    return df.hint("rebalance")
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
 
-    A small input stored as one or two files is read by one or two tasks; spreading it
-    lets every core work.  Large inputs already have many more partitions than cores and
-    are returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that Spark uses for it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system Spark uses for it."""
+    found, fs = hadoop_path(spark, path)
+    return bool(fs.exists(found))

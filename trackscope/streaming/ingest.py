@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators.clean import clean_tracks
-from trackscope.plans.common import output_path
+from trackscope.plans.common import make_current, output_path, table_path
+from trackscope.session import code_version
 from trackscope.sources.tables import RAW_TRACK_SCHEMA
 from trackscope.streaming.sources import parquet_stream
 
@@ -30,8 +31,9 @@ def run_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def ingest_tracks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the raw export into the cleaned table and return the table's content."""
-    target = output_path(spark, tables_dir, "stream", "tracks_cleaned")
-    checkpoint = output_path(spark, tables_dir, "stream", "checkpoints", "ingest")
-    run_ingest(spark, f"{tables_dir.rstrip('/')}/raw_tracks.parquet", target, checkpoint)
+    """Stream the raw export into the cleaned table, which all later jobs then read."""
+    target = output_path(spark, tables_dir, "stream", code_version(), "tracks_cleaned")
+    checkpoint = output_path(spark, tables_dir, "stream", code_version(), "ingest_progress")
+    run_ingest(spark, table_path(tables_dir, "raw_tracks"), target, checkpoint)
+    make_current(spark, tables_dir, "tracks", target, "raw_tracks")
     return spark.read.parquet(target)

@@ -2,68 +2,61 @@
 
 Requests are deduplicated by ``request_id`` in Spark's state store (so a repeated delivery,
 even days later, adds nothing) and each micro-batch is answered against the fixed stored
-index.  A batch's answers are written to their own ``batch`` partition with dynamic
-overwrite, so a batch replayed after a crash replaces its own partial output instead of
+index.  A batch's answers are written to their own ``batch`` folder, so a batch replayed after a crash replaces its own partial output instead of
 adding to it.  Late requests are answered like any other: nothing is dropped by event time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackscope.operators.neighbours import PreparedSearch
 from trackscope.operators.recommend import prepare_index
-from trackscope.plans.common import complete, is_stored, output_path
+from trackscope.plans.common import complete, is_stored, make_current, output_path, table_path
 from trackscope.plans.recommender import (
+    ANSWER_COLUMNS,
+    ANSWER_INPUTS,
     RESULTS,
     index_signature,
     recommend_for_requests,
     stored_index,
     stored_search,
 )
+from trackscope.session import path_exists
 from trackscope.sources.tables import SEED_REQUEST_SCHEMA, write_parquet
 from trackscope.streaming.sources import parquet_stream
 
-ANSWER_COLUMNS = ["request_id", "seed_id", "rank", "id", "label", "distance"]
+_ANSWERS = "request_id bigint, seed_id string, rank int, id string, label string, distance double, batch bigint"
+
+
+def read_answers(spark: SparkSession, target: str) -> DataFrame:
+    """The answers given so far; none if no request has named a known track."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], _ANSWERS).select(*ANSWER_COLUMNS)
+    return spark.read.schema(_ANSWERS).parquet(target).select(*ANSWER_COLUMNS)
 
 
 def run_request_stream(spark: SparkSession, source: str, index: DataFrame, candidates: DataFrame,
                        target: str, checkpoint: str, k: int = RESULTS,
                        max_files_per_trigger: int | None = None,
-                       repeats_within: str | None = None,
                        prepared: PreparedSearch | None = None) -> None:
     """Answer every request available now at ``source`` into ``target``, then stop.
 
     ``candidates`` (id, label) are the tracks a seed text may name; ``index`` is the
     searchable index.  Both are fixed for the life of the query.
 
-    By default every request id ever answered is remembered, so a repeat is ignored however
-    late it comes.  Where repeats and late requests are known to arrive within a bounded
-    delay of ``requested_at``, pass it as ``repeats_within`` (for example ``"3 days"``):
-    the remembered ids are then bounded by that window, and requests later than it are
-    dropped by the watermark.
+    Every request id ever answered is remembered, so a repeat is ignored and a late request is
+    answered however late it comes.
     """
     requests = parquet_stream(spark, source, SEED_REQUEST_SCHEMA, max_files_per_trigger)
-    if repeats_within:
-        fresh = requests.withWatermark("requested_at", repeats_within).dropDuplicatesWithinWatermark(
-            ["request_id"]
-        )
-    else:
-        fresh = requests.dropDuplicates(["request_id"])
+    fresh = requests.dropDuplicates(["request_id"])
     # The index is fixed for the life of the query: prepare its search once (or reuse the
     # stored one).
     prepared = prepared or prepare_index(index, k)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         recs = recommend_for_requests(batch, candidates, index, k, prepared=prepared)
-        (
-            recs.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(target)
-        )
+        recs.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     query = (
         fresh.writeStream.foreachBatch(answer)
@@ -89,11 +82,14 @@ def recommend_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     target = f"{base}/answers"
     run_request_stream(
         spark,
-        f"{tables_dir.rstrip('/')}/seed_requests.parquet",
+        table_path(tables_dir, "seed_requests"),
         index,
         spark.read.parquet(candidates_path),
         target,
         f"{base}/checkpoint",
         prepared=stored_search(spark, tables_dir),
     )
-    return spark.read.parquet(target).select(*ANSWER_COLUMNS)
+    answers = read_answers(spark, target)
+    if not answers.isEmpty():
+        make_current(spark, tables_dir, "recommendations", target, *ANSWER_INPUTS)
+    return answers

@@ -1,26 +1,27 @@
 """Keep the current-document table up to date from the fetch log, read as a stream.
 
-Each micro-batch is merged into the bucketed current-document table
-(:mod:`trackscope.sources.current_docs`): only the buckets a batch touches are read and
-rewritten, and since a merge keeps the newer document per track, late, repeated or replayed
-rows change nothing and a restart that replays a batch gives the same table.
+Each micro-batch becomes one batch of the table (:mod:`trackscope.sources.current_docs`), named by
+its number.  A restart that replays a micro-batch replaces its own batch, whole or half written, so
+a stop at any point gives the same table in the end.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackscope.plans.common import output_path
-from trackscope.sources.current_docs import DEFAULT_BUCKETS, merge_into_current_docs, read_current_docs
+from trackscope.plans.common import make_current, output_path, table_path
+from trackscope.session import code_version
+from trackscope.sources.current_docs import add_batch, read_current_docs
 from trackscope.sources.tables import TRACK_DOC_SCHEMA
 from trackscope.streaming.sources import parquet_stream
 
+
 def run_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
-               buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None) -> None:
+               max_files_per_trigger: int | None = None) -> None:
     """Merge every fetch available now at ``source`` into ``target``, then stop."""
     log = parquet_stream(spark, source, TRACK_DOC_SCHEMA, max_files_per_trigger)
     query = (
-        log.writeStream.foreachBatch(lambda batch, _id: merge_into_current_docs(spark, batch, target, buckets))
+        log.writeStream.foreachBatch(lambda batch, number: add_batch(batch, target, number))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -29,9 +30,8 @@ def run_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def track_docs_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the fetch log into the current-document table and return the table."""
-    # The table's folder names its bucket count; its stream progress is kept beside it.
-    base = output_path(spark, tables_dir, "stream", f"current_docs_{DEFAULT_BUCKETS}_buckets")
-    target, checkpoint = f"{base}/table", f"{base}/checkpoint"
-    run_upsert(spark, f"{tables_dir.rstrip('/')}/track_docs.parquet", target, checkpoint)
-    return read_current_docs(spark, target)
+    """Stream the fetch log into the current-document table, which all document jobs then read."""
+    base = output_path(spark, tables_dir, "stream", code_version(), "documents")
+    run_upsert(spark, table_path(tables_dir, "track_docs"), f"{base}/table", f"{base}/checkpoint")
+    make_current(spark, tables_dir, "documents", f"{base}/table", "track_docs")
+    return read_current_docs(spark, f"{base}/table")
