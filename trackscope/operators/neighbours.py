@@ -145,7 +145,10 @@ class PreparedSearch:
         return reached.join(found, "qkey", "left").select(*known, radius.alias("radius"))
 
     def nearest(self, queries: DataFrame) -> DataFrame:
-        """The k nearest points of each query (``qkey, group, vector`` and, if excluded, ``self_id``)."""
+        """The k nearest points of each query (``qkey, group, vector`` and, if excluded, ``self_id``).
+
+        Returns qkey, rank, id, label, distance and the points' vector.
+        """
         asked = queries.select("qkey", "group", F.size("vector").alias("dim"), F.col("vector").alias("qvec"), *self.extra)
         reached = cut_lineage(self.bounded(asked))
         for level in reversed(range(LEVELS)):
@@ -153,7 +156,7 @@ class PreparedSearch:
         inside = self._meet_points(reached).where(F.col("distance") <= F.col("radius"))
         order = Window.partitionBy("qkey").orderBy("distance", "id", "label")
         ranked = inside.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= self.k)
-        return ranked.select(*RESULT_COLUMNS)
+        return ranked.select(*RESULT_COLUMNS, "vector")
 
 
 def prepare_search(points: DataFrame, k: int = 10, exclude_self: bool = False) -> PreparedSearch:
@@ -185,4 +188,4 @@ def nearest_in_groups(points: DataFrame, queries: DataFrame, k: int = 10, exclud
     equals the query's ``self_id`` is skipped.  Candidates whose vector length differs
     from the query's are never compared.
     """
-    return prepare_search(points, k, exclude_self).nearest(queries)
+    return prepare_search(points, k, exclude_self).nearest(queries).select(*RESULT_COLUMNS)

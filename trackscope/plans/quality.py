@@ -8,6 +8,7 @@ from trackscope.operators import clean as cl
 from trackscope.operators.profile import column_profile as profile_columns
 from trackscope.operators.profile import describe
 from trackscope.plans.common import cleaned, complete, raw_tracks, store_as_current, store_cleaned
+from trackscope.sources.tables import read_table
 
 
 def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,6 +16,13 @@ def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(store_cleaned(spark, tables_dir))
 
 
+def import_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Load the catalogue's five exports: clean and store the tracks, and store the typed summaries."""
+    for name in ("year_summary", "genre_summary", "artist_summary", "artist_genres"):
+        store_as_current(spark, read_table(spark, exports_dir, name), exports_dir, name, name)
+    return clean_tracks(spark, exports_dir)
+
+
 def invalid_track_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw numeric texts that cleaning could not read; stored beside the cleaned table."""
     invalid = cl.invalid_values(raw_tracks(spark, tables_dir))

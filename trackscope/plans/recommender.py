@@ -12,11 +12,11 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackscope.functions.vectors import component
+from trackscope.functions.vectors import component, squared_distance
 from trackscope.operators import features as feat
 from trackscope.operators.clean import FLOAT_FIELDS
 from trackscope.operators.clustering import centres, kmeans
@@ -46,6 +46,13 @@ def _paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
             "search": f"{base}/search"}
 
 
+def place_in_index(frame: DataFrame, model: PipelineModel) -> DataFrame:
+    """Index rows (id, label, vector, cluster) of a feature frame under a fitted model."""
+    return model.transform(frame).select(
+        "id", "label", vector_to_array("projected").alias("vector"), F.col("cluster").cast("int")
+    )
+
+
 # Rows per partition of the layout the fit runs on.
 FIT_ROWS_PER_PARTITION = 500_000
 
@@ -69,9 +76,7 @@ def fit_index(complete_rows: DataFrame, model_path: str, index_path: str,
         clustering = kmeans(clusters, seed).fit(projection.transform(frame))
         model = PipelineModel(stages=[*projection.stages, clustering])
         model.write().overwrite().save(model_path)
-        index = model.transform(frame).select(
-            "id", "label", vector_to_array("projected").alias("vector"), F.col("cluster").cast("int")
-        )
+        index = place_in_index(frame, model)
         write_parquet(index.sortWithinPartitions("cluster"), index_path)
     finally:
         frame.unpersist()
@@ -355,3 +360,43 @@ def recommend_for_texts(spark: SparkSession, tables_dir: str, texts: list[str],
     prepared = stored_search(spark, tables_dir) if k == RESULTS else None
     return recommend_for_requests(asked, complete(spark, tables_dir), stored_index(spark, tables_dir), k,
                                   prepared=prepared)
+
+
+def recommend_track(spark: SparkSession, tables_dir: str,
+                    seed_text: str = "Orquesta Halcyon Velora - Vals de las Lámparas") -> DataFrame:
+    """The ten tracks that sound most like one track, with titles and covers to show.
+
+    ``seed_text`` is the track's label or id; the default is the catalogue's most requested track.
+    """
+    found = recommend_for_texts(spark, tables_dir, [seed_text])
+    shown = attach_doc_fields(found, doc_fields(spark, tables_dir))
+    return shown.select("rank", "id", "label", "distance", "title", "cover_url")
+
+
+def recommend_fitted_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored index and the answers found in it, in one table, so that answers can be audited."""
+    index = stored_index(spark, tables_dir)
+    resolved = cut_lineage(resolve_request_seeds(spark, tables_dir).select("request_id", "seed_id"))
+    lists = recommend(index, resolved.select("seed_id"), RESULTS, prepared=stored_search(spark, tables_dir), details=True)
+    answers = answers_for_requests(resolved, lists).withColumn("kind", F.lit("answer"))
+    rows = index.withColumn("kind", F.lit("index"))
+    return rows.unionByName(answers, allowMissingColumns=True).select("kind", *ANSWER_COLUMNS, "vector", "cluster")
+
+
+def compare_cluster_counts(spark: SparkSession, tables_dir: str,
+                           counts: tuple[int, ...] = (10, 25, 50, 100, 200)) -> DataFrame:
+    """How tight and how crowded clusters get for several cluster counts: k, centers, cost, largest."""
+    vectors = pca_projection(spark, tables_dir).select("vector", array_to_vector("vector").alias("projected"))
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = []
+        for k in counts:
+            model = kmeans(k, SEED).fit(vectors)
+            found = [[float(x) for x in c] for c in model.clusterCenters()]
+            near = model.transform(vectors).join(F.broadcast(centres(spark, model)), "cluster")
+            per_cluster = near.groupBy("cluster").agg(F.sum(squared_distance("vector", "center")).alias("cost"), F.count(F.lit(1)).alias("n"))
+            total = per_cluster.agg(F.sum("cost"), F.max("n")).head()
+            rows.append((k, found, total[0] or 0.0, total[1] or 0))
+    finally:
+        vectors.unpersist()
+    return spark.createDataFrame(rows, "k int, centers array<array<double>>, cost double, largest bigint")

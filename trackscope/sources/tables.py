@@ -18,6 +18,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from trackscope.session import path_exists
+
 # Column order of the raw track export (every field is text).
 RAW_TRACK_COLUMNS = [
     "id", "name", "artists", "release_date", "year",
@@ -43,9 +45,43 @@ SEED_REQUEST_SCHEMA = StructType([
 ])
 
 
+_MEANS = ", ".join(f"{c} double" for c in [*RAW_TRACK_COLUMNS[5:14], "duration_ms", "popularity"])
+
+# Columns of the exports when they arrive as CSV; the track export stays text.
+EXPORT_SCHEMAS = {
+    "raw_tracks": ", ".join(f"{c} string" for c in RAW_TRACK_COLUMNS),
+    "year_summary": f"year int, {_MEANS}, key bigint, mode bigint",
+    "genre_summary": f"genres string, {_MEANS}, key bigint, mode bigint",
+    "artist_summary": f"artists string, count bigint, {_MEANS}, key bigint, mode bigint",
+    "artist_genres": f"artists string, genres string, {_MEANS}, key bigint, mode bigint, count bigint",
+}
+# Stands for quoted empty text while a CSV file is read, which Spark would take for null.
+_EMPTY = "\u0001empty\u0001"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from a folder of ``<name>.parquet`` tables."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` from a folder of ``<name>.parquet`` tables or ``<name>.csv`` exports."""
+    base = f"{tables_dir.rstrip('/')}/{name}"
+    if name in EXPORT_SCHEMAS and not path_exists(spark, f"{base}.parquet") and path_exists(spark, f"{base}.csv"):
+        return read_export(spark, f"{base}.csv", EXPORT_SCHEMAS[name])
+    return spark.read.parquet(f"{base}.parquet")
+
+
+def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a headed CSV export exactly as written.
+
+    Columns are found by their headings.  Quotes, commas, line breaks, backslashes and outer white
+    space in fields survive; an empty field is null and ``""`` is empty text.
+    """
+    types = dict(c.split() for c in schema.split(", "))
+    text = spark.read.options(
+        header="true", escape='"', multiLine="true", emptyValue=_EMPTY,
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+    ).csv(path)
+    return text.select(*[
+        F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) if kind == "string" else F.col(c).cast(kind).alias(c)
+        for c, kind in types.items()
+    ])
 
 
 def read_raw_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
