@@ -12,6 +12,7 @@ import string
 import time
 from collections import Counter
 from collections.abc import Callable, Sequence
+from operator import eq
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -98,6 +99,7 @@ RULES = (
     Rule("more than three tenths of the lines repeat", _repeats_lines),
     Rule("more than three tenths of the lines trail off", _trails_off),
     Rule("more than nine tenths of the lines are list items", _lists_only),
+    Rule("a fifth of the words repeat the word before", lambda t, w: 5 * sum(map(eq, w, w[1:])) >= len(w)),
     Rule("one word makes up three tenths", lambda t, w: 10 * max(Counter(w).values()) > 3 * len(w)),
 )
 
