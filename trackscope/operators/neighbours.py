@@ -1,34 +1,39 @@
 """Exact k-nearest-neighbour search inside groups (clusters), without all-pairs joins.
 
 Points are sorted along a curve that keeps neighbours together in up to six dimensions, and cut into
-runs of 64.  Every run (a *part*) is stored with its bounding box over all dimensions, and so are runs
-of 64 parts and of 64 x 64 parts.  A query is answered in two walks down these boxes:
+blocks of at most 1,024.  Every block is stored with its bounding box over all dimensions, and so are
+runs of 64 blocks and of 64 x 64 blocks.  A query is answered in two steps:
 
-1. It follows the nearest box on each level to one part, whose points bound its k-th distance.
-2. It visits every box that is no farther than this bound, and ranks the points inside the bound.
+1. It follows the nearest box on each level to one block, whose points bound its k-th distance.
+2. It visits every block whose box is no farther than this bound.
 
 No unvisited point can be nearer, so the result equals a comparison with the whole group, and what a
-query costs depends on how many boxes lie around it, not on the size of its group.  All steps are
-equi-joins on boxes.  Identical vectors are reduced to ``k`` rows beforehand, so a group of copies
-costs at most ``k`` rows however large it is.
+query costs depends on how many boxes lie around it, not on the size of its group.  Queries reach
+boxes by equi-joins; inside a task, a block's points meet its queries in array operations.  Identical
+vectors are reduced to ``k`` rows beforehand, so a group of copies costs at most ``k`` rows however
+large it is.
 
 Ordering is by distance, then id, then label (ids compare in code-point order).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackscope.functions.vectors import unrolled_euclidean
 from trackscope.session import cut_lineage
 
-# Each level's boxes hold 2 ** 6 boxes of the level below, the lowest 2 ** 6 points.
+# A block holds at most 2 ** 10 points; boxes on the levels above hold 2 ** 6 of those below.
+BLOCK_BITS = 10
 LEVEL_BITS = 6
 LEVELS = 3
 # Dimensions that the curve runs through, and bits of each coordinate in its two sort keys.
 CURVE_DIMS = 6
 CURVE_BITS = 10
+# Queries that meet a block at once, to bound memory.
+QUERIES_AT_ONCE = 256
 # Relative slack that keeps rounding of distances to boxes on the safe side.
 _SLACK = 1 + 1e-9
 
@@ -55,11 +60,9 @@ def _along_curve(points: DataFrame) -> DataFrame:
     """Add ``place``, a number that runs along a Z-shaped curve through each group's points."""
     at = [F.get("vector", j) for j in range(CURVE_DIMS)]
     ends = points.agg(*[f(x) for x in at for f in (F.min, F.max)]).head()
-    cells = []
-    for j, x in enumerate(at):
-        low, high = ends[2 * j], ends[2 * j + 1]
-        if low is not None and high > low:
-            cells.append(((x - low) / (high - low) * (4**CURVE_BITS - 1)).cast("bigint"))
+    # One scale for all dimensions, so that boxes are about as long as wide.
+    extent = max((high - low for low, high in zip(ends[::2], ends[1::2]) if low is not None), default=0) or 1.0
+    cells = [((x - low) / extent * (4**CURVE_BITS - 1)).cast("bigint") for x, low in zip(at, ends[::2]) if low is not None]
     keys = []
     for first_bit in (CURVE_BITS, 0):
         key = F.lit(0).cast("bigint")
@@ -76,11 +79,44 @@ def _along_curve(points: DataFrame) -> DataFrame:
 
 def _box(level: int) -> Column:
     """Number of the box on a level that holds a point."""
-    return F.shiftright("place", LEVEL_BITS * (level + 1))
+    return F.shiftright("place", BLOCK_BITS + LEVEL_BITS * level)
+
+
+def _meet(k: int, exclude_self: bool):
+    """Finds the nearest points of one block for each query that reached it."""
+
+    def nearest(queries: pa.Table, points: pa.Table) -> pa.Table:
+        points = points.sort_by([("id", "ascending"), ("label", "ascending")])
+        ids = np.array(points["id"].to_pylist(), object)
+        at = np.array(points["vector"].to_pylist(), float).reshape(points.num_rows, -1).T
+        asked = np.array(queries["qvec"].to_pylist(), float).reshape(queries.num_rows, -1)
+        radius = queries["radius"].to_numpy()
+        found = []
+        for start in range(0, len(asked) if len(ids) else 0, QUERIES_AT_ONCE):
+            part = asked[start : start + QUERIES_AT_ONCE]
+            total = np.zeros((len(part), len(ids)))
+            for x, y in zip(part.T, at):
+                total += (x[:, None] - y) ** 2
+            distance = np.sqrt(total)
+            if exclude_self:
+                own = np.array(queries["self_id"].slice(start, QUERIES_AT_ONCE).to_pylist(), object)
+                distance[own[:, None] == ids] = np.inf
+            bound = radius[start : start + QUERIES_AT_ONCE]
+            if len(ids) > k:
+                bound = np.minimum(bound, np.partition(distance, k - 1, axis=1)[:, k - 1])
+            rows, cols = np.nonzero((distance <= bound[:, None]) & np.isfinite(distance))
+            found.append((rows + start, cols, distance[rows, cols]))
+        rows, cols, distances = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 3
+        return pa.table({
+            "qkey": queries["qkey"].take(rows), "id": points["id"].take(cols), "label": points["label"].take(cols),
+            "distance": pa.array(distances, pa.float64()), "vector": points["vector"].take(cols),
+        })
+
+    return nearest
 
 
 class PreparedSearch:
-    """Searchable form of a set of points: copies reduced, points cut into parts, boxes stored.
+    """Searchable form of a set of points: copies reduced, points cut into blocks, boxes stored.
 
     Prepare once with :func:`prepare_search` and reuse it for many query batches (for example
     every micro-batch of a stream).
@@ -124,25 +160,28 @@ class PreparedSearch:
         return queries.join(boxes, keys).withColumn("gap", self._gap()).drop("above", "low", "high")
 
     def _meet_points(self, queries: DataFrame) -> DataFrame:
-        """Pair queries with the points of the parts that they have reached."""
-        pairs = queries.join(self.points.withColumn("box", _box(0)), ["group", "dim", "box"])
-        if self.exclude_self:
-            pairs = pairs.where(F.col("id") != F.col("self_id"))
-        return pairs.withColumn("distance", unrolled_euclidean("qvec", "vector", self.longest))
+        """The k nearest points, within the radius, of each block that a query has reached."""
+        keys = ["group", "dim", "box"]
+        points = self.points.select("group", "dim", _box(0).alias("box"), "id", "label", "vector")
+        met = queries.groupBy(*keys).cogroup(points.join(queries.select(*keys).distinct(), keys, "left_semi").groupBy(*keys))
+        schema = "qkey bigint, id string, label string, distance double, vector array<double>"
+        return met.applyInArrow(_meet(self.k, self.exclude_self), schema)
 
     def bounded(self, queries: DataFrame) -> DataFrame:
-        """Add ``radius``, the k-th distance in the part reached by way of the nearest boxes.
+        """Add ``radius``, the k-th distance in the block reached by way of the nearest boxes.
 
-        It is infinite where that part has fewer than k usable points.
+        It is infinite where that block has fewer than k usable points.
         """
         known = ["qkey", "group", "dim", "qvec", *self.extra]
         reached = queries
         for level in reversed(range(LEVELS)):
             nearest = self._step_down(reached, level).groupBy("qkey").agg(F.min(F.struct("gap", "box", *known[1:])).alias("n"))
             reached = nearest.select("qkey", "n.box", *[f"n.{c}" for c in known[1:]])
+        reached = cut_lineage(reached.withColumn("radius", F.lit(float("inf"))))
+        # A block may give more than k points where distances tie; the k-th smallest is the bound.
         found = self._meet_points(reached).groupBy("qkey").agg(F.sort_array(F.collect_list("distance")).alias("d"))
         radius = F.coalesce(F.get("d", self.k - 1), F.lit(float("inf")))
-        return reached.join(found, "qkey", "left").select(*known, radius.alias("radius"))
+        return reached.drop("radius").join(found, "qkey", "left").select(*known, radius.alias("radius"))
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The k nearest points of each query (``qkey, group, vector`` and, if excluded, ``self_id``).
@@ -153,10 +192,9 @@ class PreparedSearch:
         reached = cut_lineage(self.bounded(asked))
         for level in reversed(range(LEVELS)):
             reached = self._step_down(reached, level).where(F.col("gap") <= F.col("radius") * _SLACK).drop("gap")
-        inside = self._meet_points(reached).where(F.col("distance") <= F.col("radius"))
         order = Window.partitionBy("qkey").orderBy("distance", "id", "label")
-        ranked = inside.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= self.k)
-        return ranked.select(*RESULT_COLUMNS, "vector")
+        ranked = self._meet_points(cut_lineage(reached)).withColumn("rank", F.row_number().over(order).cast("int"))
+        return ranked.where(F.col("rank") <= self.k).select(*RESULT_COLUMNS, "vector")
 
 
 def prepare_search(points: DataFrame, k: int = 10, exclude_self: bool = False) -> PreparedSearch:
@@ -171,10 +209,10 @@ def prepare_search(points: DataFrame, k: int = 10, exclude_self: bool = False) -
         arrays = [F.array(*[f"{n}{j}" for j in range(longest)]).alias(n) for n, _ in ends]
         return rows.groupBy("group", "dim", box.alias("box")).agg(*found).select("group", "dim", "box", *arrays, F.lit(level).alias("level"))
 
-    parts = cut_lineage(boxes_of(placed, _box(0), 0, {"low": "vector", "high": "vector"}))
-    levels = parts
+    blocks = cut_lineage(boxes_of(placed, _box(0), 0, {"low": "vector", "high": "vector"}))
+    levels = blocks
     for level in range(1, LEVELS):
-        levels = levels.union(boxes_of(parts, F.shiftright("box", LEVEL_BITS * level), level, {"low": "low", "high": "high"}))
+        levels = levels.union(boxes_of(blocks, F.shiftright("box", LEVEL_BITS * level), level, {"low": "low", "high": "high"}))
     return PreparedSearch(placed, cut_lineage(levels), k, exclude_self)
 
 
