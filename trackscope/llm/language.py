@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackscope.llm.frames import map_rows, text_bytes
@@ -128,26 +128,26 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, texts_per_language: int = 500, windows_per_text: int = 4, seed: int = 11) -> ByteNetwork:
-    """Train on ``lang, text`` rows.
+    """Train on ``doc_id, lang, text`` rows.
 
-    The sample holds at most ``texts_per_language`` texts of a language, picked by a hash of the
-    text, and ``windows_per_text`` windows spread over each whole text.  Only those windows reach
-    the Spark driver.  Rows without a language or a letter are left out.
+    The sample holds about ``texts_per_language`` texts of every language, drawn by a hash of the
+    id, and ``windows_per_text`` windows spread over each whole text.  Only those windows and one
+    count per language reach the Spark driver.  Rows without a language or a letter are left out.
     """
-    usable = labelled.where("lang is not null").select("lang", text_bytes())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    picked = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
+    usable = labelled.where("lang is not null")
+    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) / 2**30
 
-    def cut(langs, texts):
+    def cut(langs, draws, texts):
         out = []
-        for lang, text in zip(langs, texts):
-            if has_letter(text):
+        for lang, drawn, text in zip(langs, draws, texts):
+            if drawn * counts[lang] < texts_per_language and has_letter(text):
                 rows, _, _ = windows([fold(text)])
                 step = max(1, len(rows) // windows_per_text)
                 out += [(lang, r.tobytes()) for r in rows[::step][:windows_per_text]]
         return list(zip(*out))
 
-    sample = map_rows(picked.select("lang", "text"), "lang string, window binary", cut).collect()
+    sample = map_rows(usable.select("lang", draw, text_bytes()), "lang string, window binary", cut).collect()
     sample.sort()
     languages = sorted({r["lang"] for r in sample})
     rng = np.random.default_rng(seed)
