@@ -77,8 +77,8 @@ def _along_curve(points: DataFrame) -> DataFrame:
     return placed.withColumn("place", F.monotonically_increasing_id()).drop("near", "nearer")
 
 
-def _box(level: int) -> Column:
-    """Number of the box on a level that holds a point."""
+def box_of_points(level: int = 0) -> Column:
+    """Number of the box on a level that holds a point; level 0 has the blocks."""
     return F.shiftright("place", BLOCK_BITS + LEVEL_BITS * level)
 
 
@@ -122,7 +122,7 @@ class PreparedSearch:
     every micro-batch of a stream).
     """
 
-    def __init__(self, points: DataFrame, boxes: DataFrame, k: int, exclude_self: bool):
+    def __init__(self, points: DataFrame, boxes: DataFrame, k: int | None, exclude_self: bool):
         self.points = points
         self.boxes = boxes
         self.k = k
@@ -136,7 +136,7 @@ class PreparedSearch:
         self.boxes.write.mode("overwrite").parquet(f"{path}/boxes")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, k: int, exclude_self: bool = False) -> PreparedSearch:
+    def load(cls, spark: SparkSession, path: str, k: int | None, exclude_self: bool = False) -> PreparedSearch:
         """A search stored with ``save`` under the same k and exclusion settings."""
         return cls(spark.read.parquet(f"{path}/points"), spark.read.parquet(f"{path}/boxes"), k, exclude_self)
 
@@ -162,7 +162,7 @@ class PreparedSearch:
     def _meet_points(self, queries: DataFrame) -> DataFrame:
         """The k nearest points, within the radius, of each block that a query has reached."""
         keys = ["group", "dim", "box"]
-        points = self.points.select("group", "dim", _box(0).alias("box"), "id", "label", "vector")
+        points = self.points.select("group", "dim", box_of_points(0).alias("box"), "id", "label", "vector")
         met = queries.groupBy(*keys).cogroup(points.join(queries.select(*keys).distinct(), keys, "left_semi").groupBy(*keys))
         schema = "qkey bigint, id string, label string, distance double, vector array<double>"
         return met.applyInArrow(_meet(self.k, self.exclude_self), schema)
@@ -183,24 +183,32 @@ class PreparedSearch:
         radius = F.coalesce(F.get("d", self.k - 1), F.lit(float("inf")))
         return reached.drop("radius").join(found, "qkey", "left").select(*known, radius.alias("radius"))
 
+    def within_radius(self, queries: DataFrame) -> DataFrame:
+        """Pair queries (``group, dim, qvec, radius``) with each block, as ``box``, no farther than their radius."""
+        for level in reversed(range(LEVELS)):
+            queries = self._step_down(queries, level).where(F.col("gap") <= F.col("radius") * _SLACK).drop("gap")
+        return queries
+
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The k nearest points of each query (``qkey, group, vector`` and, if excluded, ``self_id``).
 
         Returns qkey, rank, id, label, distance and the points' vector.
         """
         asked = queries.select("qkey", "group", F.size("vector").alias("dim"), F.col("vector").alias("qvec"), *self.extra)
-        reached = cut_lineage(self.bounded(asked))
-        for level in reversed(range(LEVELS)):
-            reached = self._step_down(reached, level).where(F.col("gap") <= F.col("radius") * _SLACK).drop("gap")
+        reached = self.within_radius(cut_lineage(self.bounded(asked)))
         order = Window.partitionBy("qkey").orderBy("distance", "id", "label")
         ranked = self._meet_points(cut_lineage(reached)).withColumn("rank", F.row_number().over(order).cast("int"))
         return ranked.where(F.col("rank") <= self.k).select(*RESULT_COLUMNS, "vector")
 
 
-def prepare_search(points: DataFrame, k: int = 10, exclude_self: bool = False) -> PreparedSearch:
-    """Prepare ``points`` (group, id, label, vector) for k-nearest searches."""
+def prepare_search(points: DataFrame, k: int | None = 10, exclude_self: bool = False) -> PreparedSearch:
+    """Prepare ``points`` (group, id, label, vector) for k-nearest searches.
+
+    Without ``k`` only equal rows are reduced, for searches that exclude points of their own choice.
+    """
     rows = points.select("group", "id", "label", "vector").withColumn("dim", F.size("vector"))
-    placed = cut_lineage(_along_curve(cut_lineage(_reduce_points(rows, k, exclude_self))))
+    reduced = rows.distinct() if k is None else _reduce_points(rows, k, exclude_self)
+    placed = cut_lineage(_along_curve(cut_lineage(reduced)))
     longest = placed.agg(F.max("dim")).head()[0] or 1
     ends = [("low", F.min), ("high", F.max)]
 
@@ -209,7 +217,7 @@ def prepare_search(points: DataFrame, k: int = 10, exclude_self: bool = False) -
         arrays = [F.array(*[f"{n}{j}" for j in range(longest)]).alias(n) for n, _ in ends]
         return rows.groupBy("group", "dim", box.alias("box")).agg(*found).select("group", "dim", "box", *arrays, F.lit(level).alias("level"))
 
-    blocks = cut_lineage(boxes_of(placed, _box(0), 0, {"low": "vector", "high": "vector"}))
+    blocks = cut_lineage(boxes_of(placed, box_of_points(0), 0, {"low": "vector", "high": "vector"}))
     levels = blocks
     for level in range(1, LEVELS):
         levels = levels.union(boxes_of(blocks, F.shiftright("box", LEVEL_BITS * level), level, {"low": "low", "high": "high"}))

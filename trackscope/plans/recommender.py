@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackscope.functions.vectors import component, squared_distance
+from trackscope.functions.vectors import component, euclidean, squared_distance
 from trackscope.operators import features as feat
 from trackscope.operators.clean import FLOAT_FIELDS
 from trackscope.operators.clustering import centres, kmeans
@@ -367,10 +367,20 @@ def recommend_track(spark: SparkSession, tables_dir: str,
     """The ten tracks that sound most like one track, with titles and covers to show.
 
     ``seed_text`` is the track's label or id; the default is the catalogue's most requested track.
+    A single answer takes less time from one pass over the seed's cluster than from the search that
+    serves many, and only the documents of its ten tracks are read.
     """
-    found = recommend_for_texts(spark, tables_dir, [seed_text])
-    shown = attach_doc_fields(found, doc_fields(spark, tables_dir))
-    return shown.select("rank", "id", "label", "distance", "title", "cover_url")
+    index = stored_index(spark, tables_dir)
+    seed_id = index.where((F.col("label") == seed_text) | (F.col("id") == seed_text)).agg(F.min("id")).head()[0]
+    seed = index.where(F.col("id") == F.lit(seed_id)).agg(F.min(F.struct("vector", "cluster"))).head()[0]
+    vector, cluster = seed or ([], None)
+    to_seed = euclidean("vector", F.array(*map(F.lit, vector)).cast("array<double>"))
+    near = index.where(F.col("cluster") == F.lit(cluster)).select("id", "label", to_seed.alias("distance"))
+    rows = near.orderBy("distance", "id", "label").limit(RESULTS).collect()
+    ranked = [(rank, *row) for rank, row in enumerate(rows, 1)]
+    found = spark.createDataFrame(ranked, "rank int, id string, label string, distance double")
+    fields = doc_fields(spark, tables_dir).where(F.col("track_id").isin([r.id for r in rows]))
+    return attach_doc_fields(found, fields).select("rank", "id", "label", "distance", "title", "cover_url")
 
 
 def recommend_fitted_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
