@@ -118,3 +118,22 @@ def test_license_notices(spark):
     found = sorted((r["doc_id"], r["line"], r["license"]) for r in licenses.scan(docs).collect())
     names = ["MIT", "MIT", "GPL-3.0", "GPL-2.0", "CC-BY-NC-4.0", "CC-BY-4.0", "Apache-2.0"]
     assert found == list(zip([1] * 7, [0, 0, 1, 2, 3, 4, 5], names))
+
+
+def test_wrapped_and_tagged_license_notices():
+    """Headers as source files have them; the texts between are made up for the test."""
+    text = """/* Copyright 2020 The Song Writers.
+ *
+ * Permission is hereby granted, free of charge, to any person
+ * obtaining a copy of this software and associated
+ * documentation files, under some conditions.
+
+ This Source Code Form is subject to the terms of the Mozilla Public
+ License, v. 2.0.
+ Licensed under CC BY 4.0.
+ The copyright of old songs is a topic of its own.
+
+ // SPDX-License-Identifier: GPL-2.0
+ (c) 2021. All rights reserved."""
+    found = [(line, name) for line, name, _, _ in licenses.notices_in(text.encode())]
+    assert found == [(0, "MIT"), (7, "MPL-2.0"), (8, "CC-BY-4.0"), (11, "GPL-2.0"), (12, "LicenseRef-All-Rights-Reserved")]

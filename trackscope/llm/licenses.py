@@ -2,14 +2,15 @@
 
 A block of text that quotes a licence compresses far better once the compressor has seen that
 licence.  Every candidate block is compressed plainly and with each notice as a raw zstandard
-dictionary, the notices are ranked by the bytes they save, and the best ones are confirmed by the
-words in which block and notice differ.
+dictionary, the notices are ranked by the bytes they save, and the winner is confirmed by the words in
+which block and notice differ.  A block is a line or, for a notice wrapped over several, those around it.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from collections.abc import Container
 from functools import lru_cache
 
 import zstandard
@@ -38,10 +39,18 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
-CUE = re.compile(rb"licen[cs]e|permission is hereby|free software|redistribution and use|all rights reserved|copyright|\bcc[ -]by", re.I)
+CUE = re.compile(rb"licen[cs]e|permission is hereby|permission to use|public domain|free software|redistribution and use|all rights reserved|copyright|\bcc[ -]by", re.I)
 WORD = re.compile(r"[\w.+-]*\w")
-CONFIRMED_AT = 3
+LONGEST = max(len(text) for texts in NOTICES.values() for text in texts)
+
+
+def _wordings() -> list[tuple[str, str]]:
+    """``name, text`` of every notice, and of the tag that names a licence in source files."""
+    return [(name, text) for name, texts in NOTICES.items() for text in [*texts, f"SPDX-License-Identifier: {name}"]]
 
 
 @lru_cache(maxsize=1)
@@ -50,7 +59,7 @@ def _compressors() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str],
         known = zstandard.ZstdCompressionDict(dictionary.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
         return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
 
-    return compressor(), [(name, WORD.findall(text.lower()), compressor(text)) for name, texts in NOTICES.items() for text in texts]
+    return compressor(), [(name, WORD.findall(text.lower()), compressor(text)) for name, text in _wordings()]
 
 
 def differing_words(block: list[str], notice: list[str]) -> list[str]:
@@ -77,29 +86,59 @@ def match(block: bytes) -> tuple[str, float, list[str]] | None:
     ranked = sorted(((size - len(c.compress(raw)), -i) for i, (_, _, c) in enumerate(notices)), reverse=True)
     words = WORD.findall(lowered)
     best = None
-    for saved, i in ranked[:CONFIRMED_AT]:
+    for saved, i in ranked:
+        if saved <= 0 or best is not None and not best[2]:
+            break
         name, notice, _ = notices[-i]
         differing = differing_words(words, notice)
-        if saved > 0 and 10 * len(differing) <= len(notice) and (best is None or len(differing) < len(best[2])):
+        if 10 * len(differing) <= len(notice) and (best is None or len(differing) < len(best[2])):
             best = (name, saved / size, differing)
     return best
 
 
+def around(lines: list[bytes], number: int, taken: Container[int]) -> tuple[int, int]:
+    """First and last line of a notice that may be wrapped around a line.
+
+    It ends at empty lines, at lines ``taken`` by notices of their own, and after the longest notice.
+    """
+    ends = []
+    for step in (-1, 1):
+        at, length = number, 0
+        while 0 <= at + step < len(lines) and lines[at + step].strip() and at + step not in taken and length < LONGEST:
+            at += step
+            length += len(lines[at])
+        ends.append(at)
+    return ends[0], ends[1]
+
+
+def notices_in(text: bytes) -> list[tuple[int, str, float, list[str]]]:
+    """``line, license, saved, differing words`` of every notice in a text."""
+    if not CUE.search(text):
+        return []
+    lines = text.split(b"\n")
+    cues = [i for i, line in enumerate(lines) if CUE.search(line)]
+    found = {i: own for i in cues if (own := match(lines[i]))}
+    alone, covered = set(found), -1
+    for i in cues:
+        if i in alone or i <= covered:
+            continue
+        first, last = around(lines, i, alone)
+        if first < last and (wrapped := match(b" ".join(lines[first : last + 1]))):
+            found[i], covered = wrapped, last
+    return [(i, *found[i]) for i in sorted(found)]
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """One row per licence notice in the documents (``doc_id, text``; other columns are ignored).
 
     Returns ``doc_id, line`` (from 0), ``license`` (SPDX name), ``saved`` (share of the compressed
     bytes that knowing the notice saves) and ``differences``, the words that differ.  Candidates are
-    all lines with a word that licence notices use.  Null and empty texts have none.
+    all lines with a word that licence notices use; the first such line of a wrapped notice stands for it.
+    Null and empty texts have none, and repeated rows give their notices once each.
     """
 
     def work(ids, texts):
-        rows = []
-        for doc_id, text in zip(ids, texts):
-            if CUE.search(text):
-                for number, line in enumerate(text.split(b"\n")):
-                    if CUE.search(line) and (found := match(line)):
-                        rows.append((doc_id, number, found[0], found[1], " ".join(found[2])))
-        return list(zip(*rows))
+        rows = [(doc_id, *found) for doc_id, text in zip(ids, texts) for found in notices_in(text)]
+        return [[*column] for column in zip(*((*row[:4], " ".join(row[4])) for row in rows))]
 
     return map_rows(docs.select("doc_id", text_bytes()), "doc_id long, line int, license string, saved double, differences string", work)
