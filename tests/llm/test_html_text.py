@@ -33,6 +33,22 @@ PAGES = {
     "plain text": ("Just text", ["Just text"]),
     "empty": ("", []),
     "no text": ("<html><body></body></html>", []),
+    "frame named after its sidebar": (
+        f"<div class='site has-sidebar'>{MENU}<div class='content with-sidebar'><h2>Head</h2><p>{LONG}</p></div><div class=sidebar><p>{LONG[:60]}</p></div></div>",
+        ["Head", LONG],
+    ),
+    "article in a named frame": (
+        f"<p>Read on.</p><div class='content with-sidebar'><article><p>{LONG}</p></article><div id=comments><p>{LONG * 4}</p></div></div>",
+        [LONG],
+    ),
+    "building blocks": (
+        f"<main><div class='elementor-widget elementor-widget-nav-menu'>Menu</div><div class='elementor-widget elementor-widget-heading'><h1>Head</h1></div>"
+        f"<div class='elementor-widget elementor-widget-text-editor'><p>{LONG}</p></div><div class='elementor-widget elementor-widget-text-editor'><p>Short.</p></div></main>",
+        ["Head", LONG, "Short."],
+    ),
+    "form around the page": (f"<form id=aspnetForm>{MENU}<div><h1>Head</h1><p>{LONG}</p></div><select><option>{LONG * 2}</select></form>", ["Head", LONG]),
+    "articles named after topics": (f"<main><article class='post tag-social'><p>{LONG}</p></article><article class=post><p>{LONG}</p></article></main>", [LONG, LONG]),
+    "long comments": (f"<main><p>{LONG}</p><section id=comments><p>{LONG * 4}</p></section></main>", [LONG]),
     "broken off": (f"<article><p>{LONG}</p><p>rest</p></art", [LONG, "rest"]),
 }
 

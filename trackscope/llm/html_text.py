@@ -20,13 +20,16 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>
 RAW = frozenset("script style noscript template textarea title iframe svg".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
-PAGE_PARTS = frozenset("head nav header footer aside form menu dialog button select".split())
+CONTROLS = frozenset("button select".split())
+PAGE_PARTS = frozenset("head nav header footer aside form menu dialog".split())
 #: Names, in class, id or role, of what surrounds an article.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disclaimer|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|"
-    r"pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?<![^\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disclaimer|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|"
+    r"pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![^\s_-])",
     re.I,
 )
+#: Parts that may hold more text than the article they stand beside.
+OUTGROWING = re.compile(r"(?:ads?|advert\w*|aside|comments?|consent|cookies?|disclaimer|disqus|footer|modal|dialog|related|repl(?:y|ies))\Z", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that end an open paragraph when they start.
 ENDS_PARAGRAPH = frozenset(
@@ -39,10 +42,21 @@ ENDS_ALIKE = frozenset("li dt dd tr td th option".split())
 class Element:
     """An element with its text pieces and children in page order, and counts of all it holds."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "named", "weight", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None):
+    def __init__(self, tag: str, parent: Element | None, names: frozenset[str] = frozenset()):
         self.tag, self.parent = tag, parent
+        #: The names, as of what surrounds an article, of this element and those around it, outermost first.
+        self.named: tuple[frozenset[str], ...] = parent.named if parent else ()
+        #: What a character counts when the article is looked for: more in an article element, nothing in a link.
+        self.weight = parent.weight if parent else 1.0
+        if names:
+            self.named += (names,)
+            self.weight /= 10 if any(map(OUTGROWING.match, names)) else 1
+        if tag == "a":
+            self.weight = 0.0
+        elif tag in ARTICLE and not _within(parent, ARTICLE):
+            self.weight *= 10
         self.parts: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -75,19 +89,44 @@ def parse(page: str) -> Element:
             at.tags += 1
         else:
             at = _close_open(at, name)
-            child = Element(name, at)
-            if not _surrounds(name, tag[3], at):
+            child = Element(name, at, _surrounding_names(name, tag[3], at))
+            if name not in CONTROLS:
                 at.parts.append(child)
             at = child
     at.parts.append(page[end:].partition("<")[0])
+    _drop_surroundings(root)
     return root
 
 
-def _surrounds(name: str, attributes: str, at: Element) -> bool:
-    """Whether an element stands around an article; the header of an article belongs to it."""
+def _surrounding_names(name: str, attributes: str, at: Element) -> frozenset[str]:
+    """Names of an element that what surrounds an article has, each up to the telling word.
+
+    The header of an article belongs to it, and an article may be named after its topic (``tag-social``).
+    """
     if name in PAGE_PARTS:
-        return name != "header" or not _within(at, ARTICLE)
-    return any(AROUND.search("".join(x)) for x in NAMES.findall(attributes))
+        return frozenset() if name == "header" and _within(at, ARTICLE) else frozenset((name,))
+    words = [word for x in NAMES.findall(attributes) for word in "".join(x).split()]
+    found = [(word, m) for word in words for m in AROUND.finditer(word)]
+    return frozenset(word[: m.end()].lower() for word, m in found if name not in ARTICLE or not m.start())
+
+
+def _drop_surroundings(root: Element) -> None:
+    """Remove the elements named as surroundings, except those that hold the article.
+
+    Page frames (``with-sidebar``), forms around whole pages and building blocks (``elementor-widget``) have
+    such names too.  Text is added up by the names around it, and what has the most is the article.
+    """
+    nodes = in_order(root)
+    if not any(n.named for n in nodes):
+        return
+    sizes: dict[tuple[frozenset[str], ...], float] = {(): 0.0}
+    for node in nodes:
+        if node.weight:
+            chars = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+            sizes[node.named] = sizes.get(node.named, 0.0) + node.weight * chars
+    article = max(sizes, key=sizes.__getitem__)
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or p.named == article[: len(p.named)]]
 
 
 def _close(at: Element, name: str) -> Element:
