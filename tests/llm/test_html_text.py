@@ -50,6 +50,7 @@ PAGES = {
     "articles named after topics": (f"<main><article class='post tag-social'><p>{LONG}</p></article><article class=post><p>{LONG}</p></article></main>", [LONG, LONG]),
     "long comments": (f"<main><p>{LONG}</p><section id=comments><p>{LONG * 4}</p></section></main>", [LONG]),
     "broken off": (f"<article><p>{LONG}</p><p>rest</p></art", [LONG, "rest"]),
+    "less-than sign after the last tag": (f"<article><p>{LONG}<p>For n < 5 and m <= 3 the claim holds.</art", [LONG, "For n < 5 and m <= 3 the claim holds."]),
 }
 
 

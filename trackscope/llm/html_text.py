@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from trackscope.llm.frames import map_rows, text_bytes
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S)
+TAG_START = re.compile(r"<(?=[a-zA-Z/!?])")
 RAW = frozenset("script style noscript template textarea title iframe svg".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -93,7 +94,7 @@ def parse(page: str) -> Element:
             if name not in CONTROLS:
                 at.parts.append(child)
             at = child
-    at.parts.append(page[end:].partition("<")[0])
+    at.parts.append(TAG_START.split(page[end:], maxsplit=1)[0])
     _drop_surroundings(root)
     return root
 
