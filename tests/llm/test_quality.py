@@ -51,6 +51,23 @@ def test_measures_and_verdicts(spark, tables, odd_docs, no_docs):
     assert quality_rules.judge(no_docs).count() == 0
 
 
+def test_rules_know_all_scripts():
+    """Made-up prose in several scripts, each with an acronym and no small Latin letter."""
+    clean = [
+        "Компания IBM открыла новый завод у реки, и жители города пришли посмотреть на него утром.",
+        "Η εταιρεία IBM άνοιξε ένα νέο εργοστάσιο κοντά στο ποτάμι και όλοι ήρθαν να το δουν.",
+        "افتتحت شركة IBM مصنعا جديدا قرب النهر وجاء سكان المدينة كلهم في الصباح لرؤيته",
+        "कंपनी IBM ने नदी के पास नया कारखाना खोला और शहर के लोग सुबह उसे देखने आए",
+        "தொழிற்சாலைகளுக்கான பல்கலைக்கழகங்களிலிருந்து வந்தவர்களுக்கெல்லாம் IBM நிறுவனத்தினருடைய வாழ்த்துக்களைத் தெரிவித்துக்கொள்கிறோம்",
+        "今天早上城里的人都来看河边的新工厂。\nIBM 公司说，工厂明年春天开始生产， 需要很多工人。\n大家听了都很高兴。",
+        "我 们 今 天 早 上 去 看 河 边 的 新 工 厂",
+    ]
+    for text in map(str.encode, clean):
+        assert [r.name for r in quality_rules.RULES if r.rejects(text, text.split())] == [], text.decode()
+    for text in ("КУПИТЕ СЕЙЧАС НОВЫЙ ЗАВОД у реки", "BUY THE NEW PLANT BY THE RIVER now"):
+        assert quality_rules._mostly_capitals(text.encode(), [])
+
+
 def test_order_of_rules_does_not_change_verdicts(spark, tables):
     docs = jobs.documents(spark, tables)
     assert sorted(quality_rules.order_rules(docs)) == list(range(len(quality_rules.RULES)))

@@ -8,6 +8,7 @@ changes the time that the cascade takes, never its verdict.
 
 from __future__ import annotations
 
+import re
 import string
 import time
 from collections import Counter
@@ -24,6 +25,9 @@ SYMBOLS = b"[#*$%&|<>]"
 WHITE_SPACE = b" \t\n\v\f\r"
 UPPER = string.ascii_uppercase.encode()
 LOWER = string.ascii_lowercase.encode()
+ASCII = bytes(range(128))
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters: their scripts put no spaces between words.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 WINDOW = 5
 
 
@@ -77,6 +81,26 @@ def share(text: bytes, characters: bytes) -> float:
     return 1 - len(text.translate(None, characters)) / max(1, len(text))
 
 
+def _mostly_capitals(text: bytes, words: list[bytes]) -> bool:
+    """Whether capitals are more than half of all letters; many scripts have letters without case."""
+    capitals, letters = (len(text) - len(text.translate(None, x)) for x in (UPPER, UPPER + LOWER))
+    for character, times in Counter(text.translate(None, ASCII).decode()).items():
+        if character.isalpha():
+            letters += times
+            capitals += times * character.isupper()
+    return 2 * capitals > letters
+
+
+def _odd_word_length(text: bytes, words: list[bytes]) -> bool:
+    """Whether words have under 2 or over 30 characters on average; an unspaced script is never too short or long."""
+    solid = text.translate(None, WHITE_SPACE)
+    if solid.isascii():
+        return not 2 * len(words) <= len(solid) <= 30 * len(words)
+    characters = solid.decode()
+    unspaced = len(UNSPACED.findall(characters))
+    return len(characters) + unspaced < 2 * len(words) or len(characters) - unspaced > 30 * len(words)
+
+
 def _repeats_lines(text: bytes, words: list[bytes]) -> bool:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return 10 * (len(lines) - len(set(lines))) > 3 * len(lines)
@@ -94,8 +118,8 @@ def _lists_only(text: bytes, words: list[bytes]) -> bool:
 
 RULES = (
     Rule("more than one symbol for ten words", lambda t, w: 10 * share(t, SYMBOLS) * len(t) > len(w)),
-    Rule("mostly capitals", lambda t, w: share(t, UPPER) > share(t, LOWER)),
-    Rule("mean word length outside 2 to 30 bytes", lambda t, w: not 2 * len(w) <= len(t.translate(None, WHITE_SPACE)) <= 30 * len(w)),
+    Rule("mostly capitals", _mostly_capitals),
+    Rule("mean word length outside 2 to 30 characters", _odd_word_length),
     Rule("more than three tenths of the lines repeat", _repeats_lines),
     Rule("more than three tenths of the lines trail off", _trails_off),
     Rule("more than nine tenths of the lines are list items", _lists_only),
