@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from trackscope.llm import jobs, language, licenses, quality_classifier, quality_rules
 from trackscope.sources.tables import read_table
@@ -154,3 +155,34 @@ def test_wrapped_and_tagged_license_notices():
  (c) 2021. All rights reserved."""
     found = [(line, name) for line, name, _, _ in licenses.notices_in(text.encode())]
     assert found == [(0, "MIT"), (7, "MPL-2.0"), (8, "CC-BY-4.0"), (11, "GPL-2.0"), (12, "LicenseRef-All-Rights-Reserved")]
+
+
+def names_in(text: str) -> list[str]:
+    return [name for _, name, _, _ in licenses.notices_in(text.encode())]
+
+
+GNU = "This {} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version."
+BSD = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the notice.\n2. Redistributions in binary form must reproduce it.\n"
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Licensed under the MIT License", ["MIT"]),
+        ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+        ("SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+        ("Released under the GPLv3.", ["GPL-3.0"]),
+        ("Distributed under the terms of the 2-Clause BSD License", ["BSD-2-Clause"]),
+        ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        (GNU.format("program", "General Public License", "2"), ["GPL-2.0"]),
+        (GNU.format("program", "General Public License", "3"), ["GPL-3.0"]),
+        (GNU.format("program", "General Public License", "9"), []),
+        (GNU.format("library", "Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+        (GNU.format("program", "Affero General Public License", "3"), ["AGPL-3.0"]),
+        (BSD + "\nTHIS SOFTWARE IS PROVIDED AS IS", ["BSD-2-Clause"]),
+        (BSD + "3. Neither the name of the holder may be used to endorse or promote products.\n\nTHIS SOFTWARE IS PROVIDED AS IS", ["BSD-3-Clause"]),
+        ("We talked about the general public and the license of the library, version 3.", []),
+    ],
+)
+def test_usual_license_wordings(text, names):
+    assert names_in(text) == names

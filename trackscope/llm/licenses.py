@@ -1,69 +1,149 @@
 """Licence notices in documents, found by conditional compression.
 
 A block of text that quotes a licence compresses far better once the compressor has seen that
-licence.  Every candidate block is compressed plainly and with each notice as a raw zstandard
-dictionary, the notices are ranked by the bytes they save, and the winner is confirmed by the words in
-which block and notice differ.  A block is a line or, for a notice wrapped over several, those around it.
+licence.  Every candidate block is compressed plainly and, with each notice whose words it has, as
+a raw zstandard dictionary.  The notices are ranked by the bytes they save, and the winner is confirmed
+by the words in which block and notice differ.  What it leaves of the block is searched again.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
-from collections.abc import Container
+from collections import Counter, defaultdict
 from functools import lru_cache
+from typing import NamedTuple
 
 import zstandard
 from pyspark.sql import DataFrame
 
 from trackscope.llm.frames import map_rows, text_bytes
 
-#: Usual wordings of licence notices, by SPDX name.
+#: Headers of the GNU licences, by the name and version that they give.
+GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Usual wordings of licence notices, by SPDX name without ``-only`` and ``-or-later``.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "GPL-3.0": [GNU_HEADER.format("General Public License", "3")],
+    "GPL-2.0": [GNU_HEADER.format("General Public License", "2")],
+    "LGPL-3.0": [GNU_HEADER.format("Lesser General Public License", "3")],
+    "LGPL-2.1": [GNU_HEADER.format("Lesser General Public License", "2.1")],
+    "LGPL-2.0": [GNU_HEADER.format("Library General Public License", "2"), GNU_HEADER.format("Lesser General Public License", "2")],
+    "AGPL-3.0": [GNU_HEADER.format("Affero General Public License", "3")],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
-CUE = re.compile(rb"licen[cs]e|permission is hereby|permission to use|public domain|free software|redistribution and use|all rights reserved|copyright|\bcc[ -]by", re.I)
-WORD = re.compile(r"[\w.+-]*\w")
-LONGEST = max(len(text) for texts in NOTICES.values() for text in texts)
+#: What licences are called in short notices such as "Released under the MIT License".
+CALLED = {
+    "Apache-2.0": ["Apache License Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache License v2", "Apache 2.0", "Apache 2", "Apache Software License 2.0"],
+    "MIT": ["MIT", "Expat License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0", "Mozilla Public License v. 2.0", "MPL 2.0", "MPL v2.0"],
+    "ISC": ["ISC"],
+    "Unlicense": [],
+}
+for _short, _long, _versions in (
+    ("GPL", "General Public License", ("2", "3")),
+    ("LGPL", "Lesser General Public License", ("2.1", "3")),
+    ("LGPL", "Library General Public License", ("2",)),
+    ("AGPL", "Affero General Public License", ("3",)),
+):
+    for _v in _versions:
+        _names = [f"{_gnu}{_name}" for _gnu in ("GNU ", "") for _name in (_long, _short)]
+        CALLED.setdefault(f"{_short}-{_v if '.' in _v else _v + '.0'}", []).extend(
+            [f"{_short}v{_v}", f"GNU {_short}v{_v}", f"{_short}-{_v}"]
+            + [f"{n} {x}" for n in _names for x in dict.fromkeys((f"version {_v}", f"v{_v}", _v, f"version {float(_v)}", f"v{float(_v)}", f"{float(_v)}"))]
+            + [f"version {_v} of the {n}" for n in _names]
+        )
+for _code, _long in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _v in ("3.0", "4.0"):
+        CALLED[f"CC-{_code}-{_v}"] = [f"CC {_code} {_v}", f"CC-{_code} {_v}", f"Creative Commons {_long} {_v}", f"Creative Commons {_code} {_v}"]
+#: What stands before the name of a licence in a short notice.
+BEFORE = ("under", "under the", "under a", "under an", "under either", "under either of", "under either the", "terms of", "terms of the", "license")
+CUE = re.compile(
+    rb"license|permission is hereby|permission to use|public domain|free software|redistribution and use|all rights reserved|copyright|\bcc[ -]by|"
+    rb"\bunder (?:\w+ ){0,3}(?:[al]?gpl|mpl|mit|apache|bsd)"
+)
+WORD = re.compile(rb"[\w.+-]*\w")
+#: Words that tell one licence or version from another.
+TELLING = re.compile(rb"v?\d[\d.]*|affero|lesser|library|apache|mit|bsd|isc|mozilla")
+SPACE = re.compile(rb"\s")
+EMPTY_LINE = re.compile(rb"\n[^\S\n]*\n")
+#: Licence expressions such as ``MIT OR Apache-2.0``, and what joins a second licence to a short notice.
+JOINED = re.compile(rb"(?:\W*licenses?\b)?[\s,()]*(?:and/or|and|or)\b[\s(]*(?:the\b)?")
 
 
 def _wordings() -> list[tuple[str, str]]:
-    """``name, text`` of every notice, and of the tag that names a licence in source files."""
-    return [(name, text) for name, texts in NOTICES.items() for text in [*texts, f"SPDX-License-Identifier: {name}"]]
+    """``name, text`` of every notice, and of the tags that name a licence in source files."""
+    found = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    for name in dict.fromkeys([*NOTICES, *CALLED]):
+        tags = [name, f"{name}-only", f"{name}-or-later"] if "GPL" in name else [name]
+        found += [(name, f"SPDX-License-Identifier: {tag}") for tag in tags]
+        found += [(name, f"{before} {called}") for called in dict.fromkeys([*CALLED.get(name, []), *tags]) for before in BEFORE]
+    return found
 
 
-@lru_cache(maxsize=1)
-def _compressors() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], zstandard.ZstdCompressor]]]:
-    def compressor(dictionary: str = "") -> zstandard.ZstdCompressor:
-        known = zstandard.ZstdCompressionDict(dictionary.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
-        return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
+LONGEST = 2 * max(len(text) for _, text in _wordings())
+
+
+class Wording(NamedTuple):
+    license: str
+    text: bytes
+    words: list[bytes]
+
+
+class Notice(NamedTuple):
+    """A notice found at ``start`` to ``end`` of a block, with its differing words."""
+
+    start: int
+    end: int
+    wording: Wording
+    differing: list[str]
+
+
+@lru_cache(maxsize=100)
+def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
+    known = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
+    return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
+
+
+def _saved(block: bytes, wording: Wording) -> float:
+    """Share of a block's compressed bytes that knowing the notice saves."""
+    return 1 - len(_compressor(wording.text).compress(block)) / len(_compressor().compress(block))
 
-    return compressor(), [(name, WORD.findall(text.lower()), compressor(text)) for name, text in _wordings()]
+
+@lru_cache(maxsize=1)
+def _known() -> tuple[list[Wording], dict[bytes, list[Wording]]]:
+    """Long notices, and short ones by their rarest word; these must be quoted in full."""
+    texts = [(name, text.lower().encode()) for name, text in _wordings()]
+    wordings = [Wording(name, text, WORD.findall(text)) for name, text in texts]
+    times = Counter(word for w in wordings for word in w.words)
+    short = defaultdict(list)
+    for w in wordings:
+        if len(w.words) < 10:
+            short[min(w.words, key=times.__getitem__)].append(w)
+    return [w for w in wordings if len(w.words) >= 10], dict(short)
 
 
-def differing_words(block: list[str], notice: list[str]) -> list[str]:
-    """Words of the notice that the block lacks (``-``) and words put among them (``+``).
+def differing_words(block: list[bytes], notice: list[bytes]) -> tuple[list[bytes], int, int]:
+    """Words of the notice that the block lacks (``-``) and words put among them (``+``), and where it lies.
 
     What stands before and after the notice in the block doesn't count.
     """
@@ -71,69 +151,109 @@ def differing_words(block: list[str], notice: list[str]) -> list[str]:
     found = []
     for kind, a0, a1, b0, b1 in steps:
         if kind != "equal":
-            found += [f"-{w}" for w in notice[a0:a1]]
+            found += [b"-" + w for w in notice[a0:a1]]
             if 0 < a0 and a1 < len(notice):
-                found += [f"+{w}" for w in block[b0:b1]]
-    return found
+                found += [b"+" + w for w in block[b0:b1]]
+    equal = [(b0, b1) for kind, _, _, b0, b1 in steps if kind == "equal"]
+    return found, *((equal[0][0], equal[-1][1]) if equal else (0, 0))
+
 
+def match(block: bytes) -> Notice | None:
+    """The notice that a lower-case block quotes best.
 
-def match(block: bytes) -> tuple[str, float, list[str]] | None:
-    """The licence that a block quotes, the share of bytes its notice saves, and differing words."""
-    plain, notices = _compressors()
-    lowered = block.decode().lower()
-    raw = lowered.encode()
-    size = len(plain.compress(raw))
-    ranked = sorted(((size - len(c.compress(raw)), -i) for i, (_, _, c) in enumerate(notices)), reverse=True)
-    words = WORD.findall(lowered)
+    A notice with a tenth of differing words still counts, unless they name another licence or version.
+    """
+    long, short = _known()
+    places = list(WORD.finditer(block))
+    words = [m[0] for m in places]
+    present = set(words)
+    likely = [w for w in [*long, *(w for word in present for w in short.get(word, ()))] if 10 * len(set(w.words) - present) <= len(w.words)]
+    ranked = sorted(likely, key=lambda w: (-_saved(block, w), w.text))
     best = None
-    for saved, i in ranked:
-        if saved <= 0 or best is not None and not best[2]:
+    for wording in ranked:
+        if best is not None and not best.differing:
             break
-        name, notice, _ = notices[-i]
-        differing = differing_words(words, notice)
-        if 10 * len(differing) <= len(notice) and (best is None or len(differing) < len(best[2])):
-            best = (name, saved / size, differing)
+        differing, first, last = differing_words(words, wording.words)
+        if 10 * len(differing) > len(wording.words) or any(TELLING.fullmatch(w[1:]) for w in differing):
+            continue
+        if best is None or len(differing) < len(best.differing):
+            best = Notice(places[first].start(), places[last - 1].end(), wording, [w.decode() for w in differing])
     return best
 
 
-def around(lines: list[bytes], number: int, taken: Container[int]) -> tuple[int, int]:
-    """First and last line of a notice that may be wrapped around a line.
+def matches(block: bytes) -> list[Notice]:
+    """All notices of a lower-case block in order; what a notice leaves over is searched again."""
+    found, open_ = [], [(0, len(block), b"")]
+    while open_:
+        start, end, lead = open_.pop()
+        if one := match(lead + block[start:end]):
+            shift = start - len(lead)
+            at, to = max(start, one.start + shift), one.end + shift
+            found.append(one._replace(start=at, end=to))
+            joined = JOINED.match(block, to, end) if len(one.wording.words) < 10 else None
+            if joined:
+                tag = one.wording.words[0] == b"spdx-license-identifier"
+                open_.append((joined.end(), end, b"spdx-license-identifier: " if tag else b"under "))
+            else:
+                open_.append((to, end, b""))
+            open_.append((start, at, b""))
+    return sorted(found, key=lambda n: n.start)
 
-    It ends at empty lines, at lines ``taken`` by notices of their own, and after the longest notice.
-    """
-    ends = []
-    for step in (-1, 1):
-        at, length = number, 0
-        while 0 <= at + step < len(lines) and lines[at + step].strip() and at + step not in taken and length < LONGEST:
-            at += step
-            length += len(lines[at])
-        ends.append(at)
-    return ends[0], ends[1]
+
+def _bsd_clauses(after: bytes) -> str:
+    """Which BSD licence goes on like this after its first sentence, which they share."""
+    clauses = b" ".join(WORD.findall(after.lower())).partition(b"software is provided")[0]
+    if b"advertising materials" in clauses:
+        return "BSD-4-Clause"
+    return "BSD-2-Clause" if b"in binary form" in clauses and b"endorse or promote" not in clauses else "BSD-3-Clause"
 
 
 def notices_in(text: bytes) -> list[tuple[int, str, float, list[str]]]:
-    """``line, license, saved, differing words`` of every notice in a text."""
-    if not CUE.search(text):
-        return []
-    lines = text.split(b"\n")
-    cues = [i for i, line in enumerate(lines) if CUE.search(line)]
-    found = {i: own for i in cues if (own := match(lines[i]))}
-    alone, covered = set(found), -1
-    for i in cues:
-        if i in alone or i <= covered:
-            continue
-        first, last = around(lines, i, alone)
-        if first < last and (wrapped := match(b" ".join(lines[first : last + 1]))):
-            found[i], covered = wrapped, last
-    return [(i, *found[i]) for i in sorted(found)]
+    """``line, license, saved, differing words`` of every notice in a text.
+
+    Each word that notices use is searched with the text around it, up to empty lines and the longest notice.
+    """
+    lowered = text.lower().replace(b"licence", b"license")
+    found, done, at, line, counted = [], 0, 0, 0, 0
+    while cue := CUE.search(lowered, at):
+        at = cue.end()
+        first, last = _around(lowered, cue, done)
+        for number, notice in enumerate(matches(lowered[first:last])):
+            start, end = first + notice.start, first + notice.end
+            stands = start
+            if b"\n" in lowered[start:end]:
+                own = cue if number == 0 else CUE.search(lowered, start, end)
+                stands = own.start() if own else start
+            line += lowered.count(b"\n", counted, stands) - lowered.count(b"\n", stands, counted)
+            counted = stands
+            line_start, line_end = lowered.rfind(b"\n", first, start) + 1, lowered.find(b"\n", end, last)
+            block = lowered[line_start or first : last if line_end < 0 else line_end]
+            name = _bsd_clauses(lowered[end : end + 2000]) if notice.wording.words[0] == b"redistribution" else notice.wording.license
+            found.append((line, name, _saved(block, notice.wording), notice.differing))
+            done = at = max(at, end)
+    return found
+
+
+def _around(text: bytes, cue: re.Match[bytes], done: int) -> tuple[int, int]:
+    """Start and end of what may belong to a notice with this word, in whole words and after ``done``."""
+    first, last = max(done, cue.start() - LONGEST), min(len(text), cue.end() + LONGEST)
+    if first > done:
+        space = SPACE.search(text, first, cue.start())
+        first = space.start() if space else cue.start()
+    for gap in EMPTY_LINE.finditer(text, first, cue.start()):
+        first = gap.end()
+    if gap := EMPTY_LINE.search(text, cue.end(), last):
+        return first, gap.start()
+    space = SPACE.search(text, last)
+    return first, space.start() if space else len(text)
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """One row per licence notice in the documents (``doc_id, text``; other columns are ignored).
 
     Returns ``doc_id, line`` (from 0), ``license`` (SPDX name), ``saved`` (share of the compressed
-    bytes that knowing the notice saves) and ``differences``, the words that differ.  Candidates are
-    all lines with a word that licence notices use; the first such line of a wrapped notice stands for it.
+    bytes that knowing the notice saves) and ``differences``, the words that differ.  Candidates
+    are all places with a word that licence notices use; the first such line of a wrapped notice stands for it.
     Null and empty texts have none, and repeated rows give their notices once each.
     """
 
