@@ -186,3 +186,17 @@ BSD = "Redistribution and use in source and binary forms, with or without\nmodif
 )
 def test_usual_license_wordings(text, names):
     assert names_in(text) == names
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Released under the MIT License. Licensed under CC BY 4.0.", ["MIT", "CC-BY-4.0"]),
+        ("Licensed under the MIT License or the Apache License, Version 2.0, at your option.", ["MIT", "Apache-2.0"]),
+        ("SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)", ["MIT", "GPL-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.\n" + GNU.format("program", "General Public License", "2"), ["MPL-2.0", "GPL-2.0"]),
+        ("Released under the MIT License. " * 300, ["MIT"] * 300),
+    ],
+)
+def test_several_licenses_in_one_block(text, names):
+    assert names_in(text) == names
