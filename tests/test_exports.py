@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from compare import same_rows
-from trackscope.plans import catalog, quality
+from trackscope.plans import catalog, quality, recommender
 from trackscope.sources.tables import EXPORT_SCHEMAS, read_table
 
 
@@ -39,6 +39,13 @@ def test_exports_equal_tables(spark, odd, scratch):
     assert same_rows(catalog.top_artists(spark, scratch).collect(), catalog.top_artists(spark, odd).collect())
 
 
+def test_index_of_exports(spark, data_dir, scratch):
+    given = os.path.join(data_dir, "sf0.001", "raw_tracks.parquet")
+    write_csv(f"{scratch}/raw_tracks.csv", pq.read_table(given))
+    found = recommender.build_index(spark, scratch)
+    assert found.count() == quality.complete_tracks(spark, os.path.dirname(given)).count() > 0
+
+
 def test_awkward_fields_survive(spark, scratch):
     import pyarrow as pa
 

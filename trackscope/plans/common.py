@@ -63,14 +63,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _input_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+def input_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Where a table is: in Parquet or, failing that, in its CSV export."""
     path = table_path(tables_dir, name)
     return path if path_exists(spark, path) else path.removesuffix("parquet") + "csv"
 
 
 def _notes(spark: SparkSession, tables_dir: str, name: str, inputs: tuple[str, ...]) -> str:
-    signature = input_signature(spark, *[_input_path(spark, tables_dir, i) for i in inputs])
+    signature = input_signature(spark, *[input_path(spark, tables_dir, i) for i in inputs])
     return output_path(spark, tables_dir, "current", name, signature)
 
 

@@ -26,7 +26,7 @@ from trackscope.operators.ranking import rank_all
 from trackscope.operators.neighbours import PreparedSearch
 from trackscope.operators.recommend import answers_for_requests, prepare_index, recommend, seed_rows
 from trackscope.operators.seeds import request_outcomes, resolve_seeds
-from trackscope.plans.common import complete, current_table, input_signature, is_stored, output_path, store_as_current, table, table_path
+from trackscope.plans.common import complete, current_table, input_path, input_signature, is_stored, output_path, store_as_current, table
 from trackscope.plans.metadata import doc_fields
 from trackscope.session import cut_lineage, splittable
 from trackscope.sources.tables import write_parquet
@@ -40,7 +40,7 @@ ANSWER_INPUTS = ("raw_tracks", "seed_requests")
 
 
 def _paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    sig = input_signature(spark, table_path(tables_dir, "raw_tracks"))
+    sig = input_signature(spark, input_path(spark, tables_dir, "raw_tracks"))
     base = output_path(spark, tables_dir, "recommender", sig)
     return {"index": f"{base}/index", "model": f"{base}/model", "full_pca": f"{base}/pca_full",
             "search": f"{base}/search"}
