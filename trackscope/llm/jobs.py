@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trackscope.llm import (
     bpe_codec,
+    decontamination,
     exact_dedup,
     html_text,
     language,
@@ -20,6 +21,7 @@ from trackscope.llm import (
     quality_rules,
     simhash,
     token_counts,
+    whitening,
 )
 from trackscope.sources.tables import read_table
 
@@ -94,3 +96,13 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of equal texts that every document belongs to, and the document that stays."""
     return exact_dedup.deduplicate(documents(spark, tables_dir))
+
+
+def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands word for word in the benchmark texts."""
+    return decontamination.contamination(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding projected onto the 16 largest principal components, with unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
