@@ -1,9 +1,9 @@
 """Benchmark passages in training documents, found through a distributed positional index.
 
-The index lists, for a term, every document and position where it stands.  Each phrase of a benchmark
-text looks up its rarest terms first: their lists, moved back by the terms' places in the phrase, meet
-where the phrase may start.  Only the documents found that way are indexed for the remaining, more
-frequent terms, whose lists confirm or reject each start.  All of it is Spark SQL.
+The index lists, for a term, every document and position where it stands.  The phrases of a benchmark
+text look up their rarest terms: the lists, moved back by the terms' places in the text, meet where a
+phrase may start.  The words of the few documents found that way then confirm or reject each start.  All
+of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from trackscope.session import cut_lineage
 
 # Between words: all of ASCII but digits and letters.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-RARE_LISTS = 2
 
 
 def words(text: str = "text") -> Column:
@@ -38,80 +37,110 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return tokens.join(small_or_split(terms.select("term").distinct()), "term")
 
 
-def phrases(items: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases of ``length`` words of the items, and which items hold them.
+def anchors(items: DataFrame, docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What to look up for the phrases of ``length`` words in the items, and around which words.
 
-    Returns ``phrase_id, terms`` with distinct phrases and ``phrase_id, item_id``.  An item with fewer
-    words is one phrase; one without words has none.
+    An anchor is a word that is the rarest one of some phrases.  Returns ``anchor, piece, size`` (the
+    words that these phrases cover and the length of each), ``anchor, term, place, rarest`` (the terms whose
+    lists are to meet: the rarest and, for each phrase, the second rarest) and ``anchor, item_id``.  Phrases
+    with a word that no document has are left out.  An item with fewer words is one phrase.
     """
-    terms = F.col("words")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - length + 1, F.lit(1)))
-    cut = items.select("item_id", words().alias("words")).where(F.size("words") > 0)
-    cut = cut.select("item_id", F.explode(F.transform(starts, lambda s: F.slice(terms, s, length))).alias("terms")).distinct()
-    known = cut_lineage(cut.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
-    return known, cut_lineage(cut.join(known, "terms").select("phrase_id", "item_id"))
+    texts = cut_lineage(items.select("item_id", words().alias("words")).distinct().withColumn("item", F.monotonically_increasing_id()))
+    places = texts.select("item", F.posexplode("words").alias("place", "term"))
+    tokens = docs.select(F.explode(words()).alias("term"))
+    counts = tokens.join(small_or_split(places.select("term").distinct()), "term").groupBy("term").count()
+    told = F.struct("place", F.coalesce("count", F.lit(0)).alias("count"), "term")
+    texts_told = places.join(counts, "term", "left").groupBy("item").agg(F.array_sort(F.collect_list(told)).alias("told"))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("told") - length + 1, F.lit(1)))
+    phrases = texts_told.select("item", F.explode(F.transform(starts, lambda s: F.slice("told", s, length))).alias("told"))
+    by_count = F.array_sort(F.transform("told", lambda t: F.struct(t["count"], t["place"], t["term"])))
+    phrases = phrases.where(~F.exists("told", lambda t: t["count"] == 0)).select(
+        "item", F.col("told.term").alias("terms"), F.get("told", 0)["place"].alias("start"), by_count.alias("ranked")
+    )
+    grouped = phrases.groupBy("item", F.get("ranked", 0).alias("rarest")).agg(
+        F.min("start").alias("start"),
+        F.min_by("terms", "start").alias("piece"),
+        F.max_by("terms", "start").alias("last"),
+        (F.max("start") - F.min("start")).alias("more"),
+        F.collect_set(F.get("ranked", 1)).alias("second"),
+    )
+    looked_up = F.concat(F.array("rarest"), F.array_sort("second"))
+    pieces = cut_lineage(
+        grouped.select(
+            "item",
+            F.concat("piece", F.slice("last", F.size("last") - F.col("more") + 1, F.col("more"))).alias("piece"),
+            F.size("last").alias("size"),
+            F.transform(looked_up, lambda t: F.struct((t["place"] - F.col("start")).alias("place"), t["term"].alias("term"))).alias("lists"),
+        )
+    )
+    known = cut_lineage(pieces.select("piece", "size", "lists").distinct().withColumn("anchor", F.monotonically_increasing_id()))
+    lists = known.select("anchor", F.posexplode("lists").alias("rank", "list"))
+    holders = pieces.join(known, ["piece", "size", "lists"]).join(texts, "item").select("anchor", "item_id").distinct()
+    return (
+        known.select("anchor", "piece", "size"),
+        cut_lineage(lists.select("anchor", "list.term", "list.place", (F.col("rank") == 0).alias("rarest"))),
+        cut_lineage(holders),
+    )
 
 
-def ranked_terms(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """``phrase_id, term, place, rank, size`` for phrases whose terms all occur; the rarest has rank 1."""
-    parts = known.select("phrase_id", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "term"))
-    tokens = docs.select(F.explode(words()).alias("term"))
-    counts = tokens.join(small_or_split(parts.select("term").distinct()), "term").groupBy("term").count()
-    phrase = Window.partitionBy("phrase_id")
-    return cut_lineage(
-        parts.join(counts, "term")
-        .withColumn("rank", F.row_number().over(phrase.orderBy("count", "place")))
-        .withColumn("found", F.count("*").over(phrase))
-        .where("found = size")
-        .select("phrase_id", "term", "place", "rank", "size")
+def meetings(index: DataFrame, lists: DataFrame, slack: int) -> DataFrame:
+    """``anchor, doc, start``: where the list of an anchor's rarest term meets one of its other lists.
+
+    Both are moved back by the terms' places, so ``start`` is where the anchor's piece would begin.
+    They meet if they are at most ``slack`` words apart.  A piece of one word has one list.
+    """
+    alone = lists.groupBy("anchor").agg((F.count("*") == 1).alias("alone"))
+    moved = index.join(small_or_split(lists.join(alone, "anchor")), "term").select(
+        "anchor", "doc", (F.col("position") - F.col("place")).alias("start"), "rarest", "alone"
     )
+    around = Window.partitionBy("anchor", "doc").orderBy("start").rangeBetween(-slack, slack)
+    met = moved.withColumn("met", F.col("alone") | ~F.min("rarest").over(around))
+    return met.where("rarest and met").select("anchor", "doc", "start")
 
 
-def shifts(slack: int) -> Column:
-    """How far a term may stand from its place, nearest first."""
-    return F.explode(F.array(*[F.lit(s) for s in sorted(range(-slack, slack + 1), key=abs)])).alias("shift")
+def offsets(place: Column, slack: int) -> Column:
+    """For each word of a piece put at ``place``: 0 if the document has it there, 1 if near, else 2."""
+    text = F.col("words")
 
+    def off(term: Column, at: Column) -> Column:
+        here = place["start"] + at
+        low = F.greatest(here - slack, F.lit(0))
+        near = F.slice(text, low + 1, F.greatest(here + slack + 1 - low, F.lit(0)))
+        return F.when(F.get(text, here) == term, 0).when(F.array_contains(near, term), 1).otherwise(2)
 
-def find_phrases(docs: DataFrame, known: DataFrame, slack: int = 0) -> DataFrame:
-    """Where the phrases occur: ``phrase_id, doc, start, size, exact``.
+    return F.transform(place["piece"], off)
 
-    A match is exact if the document has the phrase word for word.  With ``slack``, proximity matches
-    are returned too: seen from the phrase's rarest term, every other one stands at most so many words
-    from its place.
-    """
-    terms = ranked_terms(docs, known)
-    rare = terms.where(F.col("rank") <= RARE_LISTS)
-    lists = cut_lineage(postings(docs, rare))
 
-    # where the rarest terms' lists meet, once they are moved back by the terms' places
-    starts = lists.join(small_or_split(rare), "term").select(
-        "phrase_id", "doc", "size", "rank", (F.col("position") - F.col("place")).alias("start")
+def matches() -> Column:
+    """``start, off`` for the phrases of a piece whose words all are in place or near."""
+    offs, start, size = F.col("place.offs"), F.col("place.start"), F.col("place.size")
+    phrases = F.transform(
+        F.sequence(F.lit(0), F.size(offs) - size),
+        lambda s: F.struct((start + s).alias("start"), F.array_max(F.slice(offs, s + 1, size)).alias("off")),
     )
-    moved = starts.where("rank > 1").select("*", shifts(slack)).withColumn("start", F.col("start") + F.col("shift"))
-    met = starts.where("rank = 1").withColumn("shift", F.lit(0)).unionByName(moved)
-    nearest = met.groupBy("phrase_id", "doc", "start", "size", "rank").agg(F.min(F.abs("shift")).alias("off"))
-    maybe = nearest.groupBy("phrase_id", "doc", "start", "size").agg(
-        F.count("*").alias("met"), F.min("rank").alias("first"), F.max("off").alias("off")
-    )
-    maybe = cut_lineage(maybe.where((F.col("first") == 1) & (F.col("met") == F.least("size", F.lit(RARE_LISTS)))))
+    return F.filter(phrases, lambda p: p["off"] < 2)
 
-    # the other terms, indexed for the documents that are left
-    others = terms.where(F.col("rank") > RARE_LISTS)
-    left = possibly(docs, "doc_id", sieve(maybe.select("doc.doc_id"), "doc_id"))
-    wanted = maybe.join(small_or_split(others.select("phrase_id", "term", "place")), "phrase_id").select(
-        "phrase_id", "doc", "start", "term", "place", shifts(slack)
-    )
-    wanted = wanted.withColumn("position", F.col("start") + F.col("place") + F.col("shift"))
-    confirmed = (
-        postings(left, others)
-        .join(wanted, ["doc", "term", "position"])
-        .groupBy("phrase_id", "doc", "start", "place").agg(F.min(F.abs("shift")).alias("off"))
-        .groupBy("phrase_id", "doc", "start").agg(F.count("*").alias("more"), F.max("off").alias("more_off"))
+
+def find_phrases(docs: DataFrame, pieces: DataFrame, lists: DataFrame, slack: int = 0) -> DataFrame:
+    """Where phrases of the anchors' pieces occur: ``anchor, doc, start, size, exact``.
+
+    A match is exact if the document has the phrase word for word.  With ``slack``, proximity matches
+    are returned too: seen from the phrase's rarest word, every other one stands at most so many words
+    from its place.
+    """
+    index = cut_lineage(postings(docs, lists))
+    met = cut_lineage(meetings(index, lists, slack))
+    places = met.join(small_or_split(pieces), "anchor").groupBy("doc").agg(
+        F.collect_list(F.struct("anchor", "start", "piece", "size")).alias("places")
     )
+    left = possibly(docs, "doc_id", sieve(met.select("doc.doc_id"), "doc_id"))
     return (
-        maybe.join(confirmed, ["phrase_id", "doc", "start"], "left")
-        .where(F.col("met") + F.coalesce("more", F.lit(0)) == F.col("size"))
-        .select("phrase_id", "doc", "start", "size", (F.greatest("off", "more_off") == 0).alias("exact"))
+        left.select(document_key(), words().alias("words"))
+        .join(places, "doc")
+        .select("doc", F.explode(F.transform("places", lambda p: p.withField("offs", offsets(p, slack)))).alias("place"))
+        .select("doc", "place", F.explode(matches()).alias("phrase"))
+        .select("place.anchor", "doc", "phrase.start", "place.size", (F.col("phrase.off") == 0).alias("exact"))
     )
 
 
@@ -134,12 +163,12 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, slack: in
     aren't counted.  Without documents the result is empty; without items nothing is hit.
     """
     docs, items = docs.select("doc_id", "text"), items.select("item_id", "text")
-    known, holders = phrases(items, length)
-    found = cut_lineage(find_phrases(docs, known, slack))
+    pieces, lists, holders = anchors(items, docs, length)
+    found = cut_lineage(find_phrases(docs, pieces, lists, slack))
     hits = covered(found.where("exact").select("doc", "start", "size").distinct())
     per_item = (
-        found.groupBy("doc", "phrase_id").agg(F.max("exact").alias("exact"))
-        .join(small_or_split(holders), "phrase_id")
+        found.groupBy("doc", "anchor").agg(F.max("exact").alias("exact"))
+        .join(small_or_split(holders), "anchor")
         .groupBy("doc", F.col("item_id").cast("string").alias("item_id")).agg(F.max("exact").alias("exact"))
         .groupBy("doc").agg(
             F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item_id")))).alias("items"),
