@@ -19,6 +19,7 @@ from trackscope.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    ranked_search,
     simhash,
     token_counts,
     whitening,
@@ -106,3 +107,8 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding projected onto the 16 largest principal components, with unit variance."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best."""
+    return ranked_search.rank(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
