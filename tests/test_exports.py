@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from compare import same_rows
@@ -55,3 +56,22 @@ def test_awkward_fields_survive(spark, scratch):
     write_csv(f"{scratch}/raw_tracks.csv", pa.table({c: pa.array(v, pa.string()) for c, v in columns.items()}))
     found = {r["id"]: r["name"] for r in read_table(spark, scratch, "raw_tracks").collect()}
     assert found == {str(i): t for i, t in enumerate(texts)}
+
+
+def test_column_types_follow_the_values(spark, scratch):
+    columns = {
+        "int": ["1", " -2 ", "+2147483647", None],
+        "bigint": ["1", "2147483648", "-9223372036854775808", "7"],
+        "double": ["9223372036854775808", "1e-5", "nan", "-Infinity"],
+        "one stray": ["1", "2", "3", "1,5"],
+        "empty text": ["1", "", "3", "4"],
+        "nothing": [None] * 4,
+        "dots.and `ticks`": ["2020-01-01", "true", "x", "y"],
+        "decimals": [".5", "5.", "+1.0E+3", "\u00a07\u2003"],
+    }
+    for name in EXPORT_SCHEMAS:
+        write_csv(f"{scratch}/{name}.csv", pa.table({k.replace("`", ""): pa.array(v, pa.string()) for k, v in columns.items()}))
+    found = quality.csv_column_types(spark, scratch).collect()
+    types = ["int", "bigint", "double", "string", "string", "string", "string", "double"]
+    assert {(r["export"], r["position"]): r["type"] for r in found} == {(e, i): t for e in EXPORT_SCHEMAS for i, t in enumerate(types, 1)}
+    assert [r["column"] for r in sorted(found, key=lambda r: (r["export"], r["position"]))[:2]] == ["int", "bigint"]

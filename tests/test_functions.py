@@ -7,7 +7,7 @@ import math
 from trackscope.functions import documents as docs
 from trackscope.functions.numbers import parse_decimal, parse_integer
 from trackscope.functions.text import clean_credit, decade_label, genre_set, list_elements, track_label
-from trackscope.functions.documents import is_json_object
+from trackscope.functions.documents import cover_url, image_count, is_json_object, title
 from trackscope.functions.vectors import euclidean
 
 
@@ -102,3 +102,19 @@ def test_only_whole_json_objects_are_documents(spark):
     }
     rows = spark.createDataFrame([(t,) for t in texts], "payload string").select("payload", is_json_object("payload").alias("ok"))
     assert {r.payload: r.ok for r in rows.collect()} == texts
+
+
+def test_document_fields_survive_repeated_keys_and_odd_types(spark):
+    # made-up documents: title, cover, images, and whether the text is one object
+    cases = {
+        '{"name":"x","a":1,"a":2,"album":{"id":1,"id":2,"images":[{"url":"u0"},{"url":"u1"}]}}': ("x", "u1", 2, True),
+        '{"name":"x"}] junk': ("x", None, None, False),
+        '{"name":"x"},{"name":"y"}': ("x", None, None, False),
+        '{"name":5,"album":"z"}': (None, None, None, True),
+        '{"name":"x","album":{"images":[1,2]}}': ("x", None, 2, True),
+        '{"name":"x","album":{"images":[{"url":"u"},{"url":3}]}}': ("x", None, 2, True),
+        '{"name":"x","album":{"images":{"url":"q"}}}': ("x", None, None, True),
+    }
+    df = spark.createDataFrame([(p,) for p in cases], "payload string")
+    found = df.select("payload", title("payload"), cover_url("payload"), image_count("payload"), is_json_object("payload")).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == cases

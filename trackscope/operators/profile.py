@@ -8,7 +8,7 @@ with per-partition offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -149,3 +149,34 @@ def group_means(df: DataFrame, key, measures: list[str], count_name: str = "trac
         v = nan_to_null(F.col(m)) if _is_floating(df, m) else F.col(m)
         aggs.append(F.avg(v.cast("double")).alias(m))
     return df.groupBy(key).agg(*aggs)
+
+
+#: Column types from the narrowest to the widest, with the form that a value of each must have.
+TEXT_TYPES = {
+    "int": r"[+-]?[0-9]+",
+    "bigint": r"[+-]?[0-9]+",
+    "double": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]|[+-]?Infinity",
+}
+
+
+def text_column_types(df: DataFrame) -> DataFrame:
+    """(position, column, type): the narrowest type that all values of each text column fit.
+
+    Types are int, bigint, double and string.  White space around a value is ignored, nulls are skipped,
+    and a column without values is a string.  Every row counts, so one stray value changes the type.
+    """
+    kinds = [*TEXT_TYPES, "string"]
+
+    def width(column: str) -> Column:
+        value = F.regexp_replace(F.col(f"`{column}`"), r"(?U)^\s+|\s+$", "")
+        fits = F.when(F.col(f"`{column}`").isNull(), None)
+        for number, (kind, form) in enumerate(TEXT_TYPES.items()):
+            whole = value.rlike(f"^({form})$")
+            fits = fits.when(whole if kind == "double" else whole & value.try_cast(kind).isNotNull(), number)
+        return F.coalesce(F.max(fits.otherwise(len(TEXT_TYPES))), F.lit(len(TEXT_TYPES)))
+
+    found = df.agg(F.array(*[width(c) for c in df.columns]).alias("widths"))
+    names, types = (F.array(*map(F.lit, values)) for values in (df.columns, kinds))
+    return found.select(F.posexplode("widths").alias("place", "width")).select(
+        (F.col("place") + 1).alias("position"), F.get(names, F.col("place")).alias("column"), F.get(types, F.col("width")).alias("type")
+    )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackscope.operators import clean as cl
 from trackscope.operators.profile import column_profile as profile_columns
-from trackscope.operators.profile import describe
+from trackscope.operators.profile import describe, text_column_types
 from trackscope.plans.common import cleaned, complete, raw_tracks, store_as_current, store_cleaned
-from trackscope.sources.tables import read_table
+from trackscope.sources.tables import EXPORT_SCHEMAS, read_export_text, read_table
 
 
 def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +75,12 @@ def describe_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def describe_tracks_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics of each numeric column, with exact discrete quartiles."""
     return describe(cleaned(spark, tables_dir), cl.NUMERIC_FIELDS, exact=True)
+
+
+def csv_column_types(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The type that the values of each column really have, for every CSV export in a folder."""
+    types = [
+        text_column_types(read_export_text(spark, f"{exports_dir.rstrip('/')}/{name}.csv")).select(F.lit(name).alias("export"), "position", "column", "type")
+        for name in EXPORT_SCHEMAS
+    ]
+    return reduce(DataFrame.union, types)

@@ -74,14 +74,17 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     space in fields survive; an empty field is null and ``""`` is empty text.
     """
     types = dict(c.split() for c in schema.split(", "))
+    text = read_export_text(spark, path)
+    return text.select(*[F.col(c).cast(kind).alias(c) for c, kind in types.items()])
+
+
+def read_export_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV export with the columns of its heading, all text; see ``read_export``."""
     text = spark.read.options(
         header="true", escape='"', multiLine="true", emptyValue=_EMPTY,
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
     ).csv(path)
-    return text.select(*[
-        F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) if kind == "string" else F.col(c).cast(kind).alias(c)
-        for c, kind in types.items()
-    ])
+    return text.select(*[F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in text.columns])
 
 
 def read_raw_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
