@@ -200,3 +200,10 @@ def test_usual_license_wordings(text, names):
 )
 def test_several_licenses_in_one_block(text, names):
     assert names_in(text) == names
+
+
+def test_windows_are_spread_over_the_whole_text():
+    from trackscope.llm.language import spread
+
+    assert spread(7, 4) == [0, 2, 4, 6] and spread(3, 4) == [0, 1, 2] and spread(1, 4) == [0]
+    assert spread(1000, 4)[-1] == 999

@@ -144,3 +144,16 @@ def test_lower_bound_never_exceeds_a_packing():
         assert np.array_equal(np.bincount(bins, lengths, len(free)), 32 - free)
     assert packing.lower_bound(np.full(10, 17), 32) == 10
     assert packing.lower_bound(np.full(9, 11), 32) == 5
+
+
+def test_packing_goes_on_while_it_saves_sequences(spark):
+    """Made-up pieces that pack badly in small groups; the result is at most one in fifty above the bound."""
+    rng = np.random.default_rng(2)
+    lengths = rng.integers(150, 700, 6000).tolist()
+    rows = [(i, 0, 0, n, 0) for i, n in enumerate(lengths)]
+    cut_docs = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    packed = packing.pack(cut_docs, 1024, pieces_at_once=100)
+    assert packed.count() == len(rows)
+    used = packed.select("sequence_id").distinct().count()
+    best = packing.best_fit_decreasing(np.array(lengths), 1024)[2]
+    assert used <= 1.02 * len(best)

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackscope.llm import fuse_filter
 from trackscope.llm.frames import map_rows, text_bytes
+from trackscope.llm.joins import keep_one, possibly, sieve
 from trackscope.session import cut_lineage
 
 KEYS_PER_FILTER = 500_000
@@ -87,14 +88,18 @@ def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
     )
 
 
+def lowered() -> Column:
+    """The text with A-Z in lower case; null counts as empty."""
+    return F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def same_bytes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Digests of those pairs (``digest, keep_id, known_id``) whose two documents hold equal texts."""
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     wanted = pairs.select("digest", F.explode(F.array("keep_id", "known_id")).alias("doc_id"))
     texts = (
-        docs.select("doc_id", "text")
+        possibly(docs.select("doc_id", "text"), "doc_id", sieve(wanted, "doc_id"))
         .join(wanted.hint("shuffle_hash"), "doc_id")
-        .select("digest", lowered.alias("text"))
+        .select("digest", lowered().alias("text"))
         .where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
     )
     return texts.groupBy("digest").agg((F.min("text") == F.max("text")).alias("same")).where("same").select("digest")
@@ -152,6 +157,10 @@ def deduplicate(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without exact copies, all columns kept."""
-    dropped = deduplicate(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` without exact copies, all columns kept.
+
+    One row stays of each text, that of the largest doc_id, even where ids repeat or are null.
+    """
+    copied = deduplicate(docs).where("group_size > 1")
+    members = cut_lineage(copied.select("doc_id", F.col("text_sha256").alias("version"), F.col("text_sha256").alias("member_of")))
+    return keep_one(docs, members, F.sha2(lowered(), 256), -F.coalesce("_row.doc_id", F.lit(-(2**62))))

@@ -43,3 +43,19 @@ def possibly(df: DataFrame, column: str, bits: DataFrame, is_in: bool = True) ->
     hit = (F.col("_word") == word) & (F.call_function("getbit", F.col("_ones"), bit) == 1)
     table = F.broadcast(bits.select(F.col("word").alias("_word"), F.col("ones").alias("_ones")))
     return df.join(table, hit, "left_semi" if is_in else "left_anti")
+
+
+def keep_one(docs: DataFrame, members: DataFrame, version: Column, order: Column) -> DataFrame:
+    """``docs`` with one row left of every group, the first by ``order``; all columns stay.
+
+    ``members`` (``doc_id, version, member_of``) lists the rows of groups with several rows; ``version`` tells
+    apart rows of ``docs`` that share an id.  Only rows that may be in a group are shuffled.
+    """
+    bits = sieve(members, "doc_id")
+    maybe = possibly(docs, "doc_id", bits).select(F.struct(*docs.columns).alias("_row"), version.alias("_version"))
+    groups = members.select(F.col("doc_id").alias("_id"), F.col("version").alias("_known"), F.col("member_of").cast("string").alias("_group"))
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_known"))
+    alone = F.concat(F.lit("row "), F.monotonically_increasing_id().cast("string"))
+    found = maybe.join(splittable(groups.distinct()), same, "left").select("_row", F.coalesce("_group", alone).alias("_group"))
+    left = found.groupBy("_group").agg(F.min_by("_row", order).alias("_row")).select("_row.*")
+    return possibly(docs, "doc_id", bits, is_in=False).union(left)

@@ -127,6 +127,11 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def spread(count: int, wanted: int) -> list[int]:
+    """Up to ``wanted`` places, evenly spaced from the first of ``count`` to the last."""
+    return sorted(set(np.linspace(0, count - 1, min(count, wanted)).round().astype(int).tolist()))
+
+
 def fit(labelled: DataFrame, texts_per_language: int = 500, windows_per_text: int = 4, seed: int = 11) -> ByteNetwork:
     """Train on ``doc_id, lang, text`` rows.
 
@@ -143,8 +148,7 @@ def fit(labelled: DataFrame, texts_per_language: int = 500, windows_per_text: in
         for lang, drawn, text in zip(langs, draws, texts):
             if drawn * counts[lang] < texts_per_language and has_letter(text):
                 rows, _, _ = windows([fold(text)])
-                step = max(1, len(rows) // windows_per_text)
-                out += [(lang, r.tobytes()) for r in rows[::step][:windows_per_text]]
+                out += [(lang, rows[at].tobytes()) for at in spread(len(rows), windows_per_text)]
         return list(zip(*out))
 
     sample = map_rows(usable.select("lang", draw, text_bytes()), "lang string, window binary", cut).collect()

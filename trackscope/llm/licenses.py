@@ -77,6 +77,7 @@ for _code, _long in {
         CALLED[f"CC-{_code}-{_v}"] = [f"CC {_code} {_v}", f"CC-{_code} {_v}", f"Creative Commons {_long} {_v}", f"Creative Commons {_code} {_v}"]
 #: What stands before the name of a licence in a short notice.
 BEFORE = ("under", "under the", "under a", "under an", "under either", "under either of", "under either the", "terms of", "terms of the", "license")
+BSD_WARRANTY = re.compile(rb"software\W+is\W+provided")
 CUE = re.compile(
     rb"license|permission is hereby|permission to use|public domain|free software|redistribution and use|all rights reserved|copyright|\bcc[ -]by|"
     rb"\bunder (?:\w+ ){0,3}(?:[al]?gpl|mpl|mit|apache|bsd)"
@@ -208,6 +209,12 @@ def _bsd_clauses(after: bytes) -> str:
     return "BSD-2-Clause" if b"in binary form" in clauses and b"endorse or promote" not in clauses else "BSD-3-Clause"
 
 
+def _bsd_end(text: bytes, start: int) -> int:
+    """Where the clauses of a BSD licence end: at its warranty notice or, without one, with the text."""
+    warranty = BSD_WARRANTY.search(text, start)
+    return warranty.end() if warranty else len(text)
+
+
 def notices_in(text: bytes) -> list[tuple[int, str, float, list[str]]]:
     """``line, license, saved, differing words`` of every notice in a text.
 
@@ -228,7 +235,7 @@ def notices_in(text: bytes) -> list[tuple[int, str, float, list[str]]]:
             counted = stands
             line_start, line_end = lowered.rfind(b"\n", first, start) + 1, lowered.find(b"\n", end, last)
             block = lowered[line_start or first : last if line_end < 0 else line_end]
-            name = _bsd_clauses(lowered[end : end + 2000]) if notice.wording.words[0] == b"redistribution" else notice.wording.license
+            name = _bsd_clauses(lowered[end : _bsd_end(lowered, end)]) if notice.wording.words[0] == b"redistribution" else notice.wording.license
             found.append((line, name, _saved(block, notice.wording), notice.differing))
             done = at = max(at, end)
     return found

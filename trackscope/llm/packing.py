@@ -118,13 +118,13 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def _pack_group(capacity: int, level: int, last: bool):
+def _pack_group(capacity: int, level: int):
     """Packs the pieces of one partition; ``settled`` tells which stay where they are."""
 
     def pack_part(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         lengths = table["length"].to_numpy()
         bins, offsets, free = best_fit_decreasing(lengths, capacity)
-        certified = last or len(free) == lower_bound(lengths, capacity)
+        certified = len(free) == lower_bound(lengths, capacity)
         table = table.drop_columns(["part"])
         table = table.append_column("sequence_id", pa.array((level << 56) + (key[0].as_py() << 28) + bins))
         table = table.append_column("offset", pa.array(offsets))
@@ -133,23 +133,28 @@ def _pack_group(capacity: int, level: int, last: bool):
     return pack_part
 
 
-def pack(cut_docs: DataFrame, capacity: int = 1024, pieces_at_once: int = PIECES_AT_ONCE, rounds: int = 4) -> DataFrame:
+def pack(cut_docs: DataFrame, capacity: int = 1024, pieces_at_once: int = PIECES_AT_ONCE) -> DataFrame:
     """Place the rows of :func:`pieces` in sequences: adds ``sequence_id`` and ``offset``.
 
-    What partitions without a certificate have outside full sequences is exchanged between them
-    ``rounds - 1`` times at most; no task ever holds more than its share of the pieces.
+    What partitions without a certificate have outside full sequences is exchanged between them and packed
+    anew for as long as that saves a sequence; no task ever holds more than its share of the pieces.
     """
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, settled boolean"
     left, rest, settled = cut_docs.select(columns), cut_docs.count(), []
-    for level in range(rounds):
+    used, level = math.inf, 0
+    while True:
         parts = max(1, math.ceil(rest / pieces_at_once))
-        last = parts == 1 or level == rounds - 1
         part = F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(parts)).alias("part")
-        packed = cut_lineage(left.select("*", part).groupBy("part").applyInArrow(_pack_group(capacity, level, last), schema))
+        packed = cut_lineage(left.select("*", part).groupBy("part").applyInArrow(_pack_group(capacity, level), schema))
+        before, used = used, packed.select("sequence_id").distinct().count()
+        if parts == 1 or used >= before:
+            settled.append(packed.drop("settled"))
+            break
         settled.append(packed.where("settled").drop("settled"))
         left = packed.where("not settled").select(columns)
-        rest = 0 if last else left.count()
+        rest, used = left.count(), packed.where("not settled").select("sequence_id").distinct().count()
+        level += 1
         if not rest:
             break
     return reduce(DataFrame.union, settled)

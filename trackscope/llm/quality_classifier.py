@@ -8,6 +8,8 @@ gives the weights.  Isotonic regression then turns raw scores into calibrated pr
 from __future__ import annotations
 
 import math
+import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 from operator import eq
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackscope.llm.frames import keep_rows, map_rows, text_bytes
-from trackscope.llm.quality_rules import LOWER, SYMBOLS, UPPER, WHITE_SPACE, share
+from trackscope.llm.quality_rules import ASCII, LOWER, SYMBOLS, UNSPACED, UPPER, WHITE_SPACE, capitals_and_letters, share
 from trackscope.session import cut_lineage
 
 FEATURES = 12
@@ -24,20 +26,25 @@ FOURIER = 160
 SCALE = 3.0
 RIDGE = 1e-3
 STEPS = 500
+#: Labelled texts that a script needs before texts in it are rejected by their score.
+LEAST_PER_SCRIPT = 20
 
 
 def statistics(text: bytes) -> list[float]:
-    """Twelve statistics of a text, each roughly between 0 and 1."""
+    """Twelve statistics of a text, each roughly between 0 and 1, that mean the same in every script."""
     words = text.split()
-    n = max(1, len(words))
-    solid = max(1, len(text) - text.count(b" ") - text.count(b"\n"))
+    characters = text if text.isascii() else text.decode()
+    solid = max(1, len(characters) - text.count(b" ") - text.count(b"\n"))
+    # scripts without spaces have about two characters a word
+    n = max(1, len(words) + (len(UNSPACED.findall(characters)) // 2 if isinstance(characters, str) else 0))
+    capitals, letters = capitals_and_letters(text)
     lines = text.split(b"\n")
     return [
-        math.log1p(len(words)) / 10,
+        math.log1p(n) / 10,
         min(1.0, solid / n / 20),
-        min(1.0, len(set(words)) / n**0.8),
-        share(text, UPPER),
-        share(text, LOWER),
+        min(1.0, len(set(words)) / max(1, len(words)) ** 0.8),
+        capitals / max(1, letters),
+        letters / solid,
         min(1.0, 3 * share(text, SYMBOLS)),
         min(1.0, 5 * share(text, b"!?")),
         min(1.0, 5 * share(text, b"0123456789")),
@@ -48,15 +55,31 @@ def statistics(text: bytes) -> list[float]:
     ]
 
 
+def script(text: bytes) -> str:
+    """The script of most letters of a text, such as LATIN, CYRILLIC or CJK; LATIN if it has none."""
+    others = text.translate(None, ASCII).decode()
+    if len(others) <= len(text) - len(text.translate(None, UPPER + LOWER)):
+        return "LATIN"
+    scripts: Counter[str] = Counter()
+    for character, times in Counter(others).items():
+        if character.isalpha():
+            scripts[unicodedata.name(character, "LATIN").split()[0]] += times
+    return max(scripts, key=lambda s: (scripts[s], s), default="LATIN")
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights on random Fourier features and the calibration curve of their raw scores."""
+    """Weights on random Fourier features and the calibration curve of their raw scores.
+
+    ``scripts`` names those with enough labelled texts to reject others by.
+    """
 
     directions: np.ndarray
     phases: np.ndarray
     weights: np.ndarray
     raw: np.ndarray
     calibrated: np.ndarray
+    scripts: frozenset[str] = frozenset()
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Calibrated scores between 0 and 1 for rows of statistics."""
@@ -65,6 +88,10 @@ class QualityModel:
     def score_texts(self, texts: list[bytes]) -> np.ndarray:
         return self.score(np.array([statistics(t) for t in texts]).reshape(-1, FEATURES))
 
+    def accepts(self, texts: list[bytes], accept: float) -> list[bool]:
+        """Whether each text scores well enough or is in a script that the labels don't cover."""
+        return [good or script(t) not in self.scripts for t, good in zip(texts, self.score_texts(texts) >= accept)]
+
 
 def fourier(rows: np.ndarray, directions: np.ndarray, phases: np.ndarray) -> np.ndarray:
     """Random Fourier features of rows of statistics, with a constant one in front."""
@@ -96,11 +123,14 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> QualityModel:
     phases = rng.uniform(0, 2 * math.pi, FOURIER)
 
     def describe(ids, texts):
-        return [ids, [np.array(statistics(t)).tobytes() for t in texts]]
+        return [ids, [script(t) for t in texts], [np.array(statistics(t)).tobytes() for t in texts]]
 
     marks = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    told = map_rows(docs.select("doc_id", text_bytes()), "doc_id long, facts binary", describe)
-    told = cut_lineage(told.join(marks, "doc_id").select("facts", "quality"))
+    told = map_rows(docs.select("doc_id", text_bytes()), "doc_id long, script string, facts binary", describe)
+    judged = cut_lineage(told.join(marks, "doc_id").select("script", "facts", "quality"))
+    known = judged.groupBy("script").count().where(F.col("count") >= LEAST_PER_SCRIPT)
+    scripts = frozenset(r["script"] for r in known.collect())
+    told = judged.select("facts", "quality")
 
     size = FOURIER + 1
     upper = np.triu_indices(size)
@@ -128,7 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> QualityModel:
 
     curve = map_rows(told, "step int, quality int", steps).groupBy("step").agg(F.avg("quality").alias("good"), F.count("*").alias("n"))
     found = np.array([(r["step"], r["good"], r["n"]) for r in curve.orderBy("step").collect()], float)
-    return QualityModel(directions, phases, weights, found[:, 0] / STEPS, isotonic(found[:, 1], found[:, 2]))
+    return QualityModel(directions, phases, weights, found[:, 0] / STEPS, isotonic(found[:, 1], found[:, 2]), scripts)
 
 
 def score(docs: DataFrame, model: QualityModel, accept: float = 0.7) -> DataFrame:
@@ -142,5 +172,8 @@ def score(docs: DataFrame, model: QualityModel, accept: float = 0.7) -> DataFram
 
 
 def keep_good(docs: DataFrame, model: QualityModel, accept: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score below ``accept``, all columns kept."""
-    return keep_rows(docs, "text", lambda texts: model.score_texts(texts) >= accept)
+    """``docs`` without the documents that score below ``accept``, all columns kept.
+
+    Texts in a script with too few labelled ones stay, as nothing tells what is good there.
+    """
+    return keep_rows(docs, "text", lambda texts: model.accepts(texts, accept))

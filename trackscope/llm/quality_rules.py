@@ -81,13 +81,19 @@ def share(text: bytes, characters: bytes) -> float:
     return 1 - len(text.translate(None, characters)) / max(1, len(text))
 
 
-def _mostly_capitals(text: bytes, words: list[bytes]) -> bool:
-    """Whether capitals are more than half of all letters; many scripts have letters without case."""
+def capitals_and_letters(text: bytes) -> tuple[int, int]:
+    """How many capitals and how many letters of any script a text has."""
     capitals, letters = (len(text) - len(text.translate(None, x)) for x in (UPPER, UPPER + LOWER))
     for character, times in Counter(text.translate(None, ASCII).decode()).items():
         if character.isalpha():
             letters += times
             capitals += times * character.isupper()
+    return capitals, letters
+
+
+def _mostly_capitals(text: bytes, words: list[bytes]) -> bool:
+    """Whether capitals are more than half of all letters; many scripts have letters without case."""
+    capitals, letters = capitals_and_letters(text)
     return 2 * capitals > letters
 
 
@@ -129,12 +135,15 @@ RULES = (
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> list[int]:
-    """Positions of ``rules``, best first, by rejections per second on about ``sample_rows`` texts."""
+    """Positions of ``rules``, best first, by rejections per second on about ``sample_rows`` texts.
+
+    Texts that fail the base test never reach the rules, so they don't count here either.
+    """
     rows = docs.count()
     sample = docs.sample(fraction=min(1.0, sample_rows / max(1, rows)), seed=1)
 
     def trial(texts):
-        split = [(t, w) for t in texts if (w := t.split())]
+        split = [(t, w) for t in texts if not measure(t, w := t.split()).failed]
         costs, rejected = [], []
         for rule in rules:
             start = time.perf_counter()

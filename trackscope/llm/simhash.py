@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from trackscope.llm.components import components, local_components
 from trackscope.llm.frames import map_rows, text_bytes
+from trackscope.llm.joins import keep_one
 from trackscope.session import cut_lineage
 
 BITS = 64
@@ -44,13 +45,13 @@ def fingerprint(text: bytes, shingle: int, seed: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) -> DataFrame:
-    """``doc_id, fingerprint`` (a long with the fingerprint's 64 bits) for every document."""
+    """``doc_id, version, fingerprint`` for every document: a hash of its text, and a long with 64 bits."""
 
-    def work(ids, texts):
+    def work(ids, versions, texts):
         prints = np.array([fingerprint(t, shingle, seed) for t in texts], np.uint64)
-        return [ids, prints.view(np.int64).tolist()]
+        return [ids, versions, prints.view(np.int64).tolist()]
 
-    return map_rows(docs.select("doc_id", text_bytes()), "doc_id long, fingerprint long", work)
+    return map_rows(docs.select("doc_id", F.xxhash64("text"), text_bytes()), "doc_id long, version long, fingerprint long", work)
 
 
 def trie_pairs(values: np.ndarray, roots: np.ndarray, depth: int, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -137,6 +138,22 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     return dealt.select("id", "block", "turned").mapInArrow(join, "a long, b long")
 
 
+def grouped(docs: DataFrame, shingle: int, distance: int, seed: int) -> DataFrame:
+    """``doc_id, version, fingerprint, component, component_id`` for every document.
+
+    Components are numbered by fingerprint, so that documents sharing an id don't link others.
+    """
+    rows = cut_lineage(fingerprints(docs, shingle, seed))
+    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("id", F.monotonically_increasing_id())
+    prints = cut_lineage(prints)
+    groups = components(near_links(prints, distance))
+    linked = prints.join(groups, prints["id"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("component", "id").alias("component"))
+    linked = cut_lineage(linked)
+    smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
+    labelled = cut_lineage(linked.join(smallest, "component").drop("first"))
+    return rows.join(labelled.hint("rebalance"), "fingerprint").select("doc_id", "version", "fingerprint", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -144,16 +161,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, seed:
     ``doc_id, fingerprint`` (16 lowercase hex digits) and ``component_id``, the smallest doc_id
     reachable.  Null and empty texts have fingerprint zero and are linked like any other.
     """
-    rows = cut_lineage(fingerprints(docs, shingle, seed))
-    prints = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    groups = components(near_links(prints, distance))
-    labelled = prints.join(groups, prints["id"] == groups["node"], "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return rows.join(cut_lineage(labelled).hint("rebalance"), "fingerprint").select(
+    return grouped(docs, shingle, distance, seed).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, for each group of near-duplicates."""
-    dropped = near_duplicates(docs, shingle, distance, seed).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one document, that of the smallest doc_id, for each group of near-duplicates.
+
+    This holds for each row, also where ids repeat; a row without an id stays only if its group has no other.
+    """
+    found = cut_lineage(grouped(docs, shingle, distance, seed))
+    several = found.groupBy("component").agg(F.count("*").alias("rows")).where("rows > 1")
+    members = found.join(several.hint("rebalance"), "component").select("doc_id", "version", F.col("component").alias("member_of"))
+    return keep_one(docs, cut_lineage(members), F.xxhash64("text"), F.coalesce("_row.doc_id", F.lit(2**62)))
