@@ -49,6 +49,17 @@ PAGES = {
     "form around the page": (f"<form id=aspnetForm>{MENU}<div><h1>Head</h1><p>{LONG}</p></div><select><option>{LONG * 2}</select></form>", ["Head", LONG]),
     "articles named after topics": (f"<main><article class='post tag-social'><p>{LONG}</p></article><article class=post><p>{LONG}</p></article></main>", [LONG, LONG]),
     "long comments": (f"<main><p>{LONG}</p><section id=comments><p>{LONG * 4}</p></section></main>", [LONG]),
+    "quoted attributes": (f"<article><p>{LONG} <a title=\"a > b\" href='/x>y'>more</a></p><p title=it's>rest</p></article>", [LONG + " more", "rest"]),
+    "sections named after topics": (
+        f"<article><section id=social-history><h2>Past</h2><p>{LONG}</p></section><section class='related-work'><p>{LONG}</p></section>"
+        f"<div id=notice-period><p>{LONG}</p></div><div id=banner-year><p>{LONG}</p></div></article>",
+        ["Past", LONG, LONG, LONG, LONG],
+    ),
+    "links and comments in an article": (
+        f"<article><p>{LONG}</p><p>{LONG}</p><div class=related-posts><ul><li><a href=/1>One more story</a><li><a href=/2>And another</a></ul></div>"
+        f"<div class=social-share><a href=/s>Share</a></div><div class=comments-list><p>{LONG * 3}</p></div></article>",
+        [LONG, LONG],
+    ),
     "broken off": (f"<article><p>{LONG}</p><p>rest</p></art", [LONG, "rest"]),
     "less-than sign after the last tag": (f"<article><p>{LONG}<p>For n < 5 and m <= 3 the claim holds.</art", [LONG, "For n < 5 and m <= 3 the claim holds."]),
 }

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from trackscope.llm.frames import map_rows, text_bytes
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S)
+# A tag ends at the first > outside quoted attribute values.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>|<[!?][^>]*>""", re.S)
 TAG_START = re.compile(r"<(?=[a-zA-Z/!?])")
 RAW = frozenset("script style noscript template textarea title iframe svg".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -31,6 +32,8 @@ AROUND = re.compile(
 )
 #: Parts that may hold more text than the article they stand beside.
 OUTGROWING = re.compile(r"(?:ads?|advert\w*|aside|comments?|consent|cookies?|disclaimer|disqus|footer|modal|dialog|related|repl(?:y|ies))\Z", re.I)
+#: Names that tell for sure, whatever follows them; ``related-work`` or ``social-history`` may be a section of an article.
+CERTAIN = re.compile(r"(?:.*[_-])?(?:ads?|advert\w*|comments?|consent|cookies?|disqus|repl(?:y|ies))\Z", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that end an open paragraph when they start.
 ENDS_PARAGRAPH = frozenset(
@@ -43,10 +46,12 @@ ENDS_ALIKE = frozenset("li dt dd tr td th option".split())
 class Element:
     """An element with its text pieces and children in page order, and counts of all it holds."""
 
-    __slots__ = ("tag", "parent", "named", "weight", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "named", "doubtful", "weight", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, names: frozenset[str] = frozenset()):
+    def __init__(self, tag: str, parent: Element | None, names: frozenset[str] = frozenset(), doubtful: bool = False):
         self.tag, self.parent = tag, parent
+        #: Whether its name may mean surroundings or a section; then its density decides.
+        self.doubtful = doubtful
         #: The names, as of what surrounds an article, of this element and those around it, outermost first.
         self.named: tuple[frozenset[str], ...] = parent.named if parent else ()
         #: What a character counts when the article is looked for: more in an article element, nothing in a link.
@@ -90,7 +95,9 @@ def parse(page: str) -> Element:
             at.tags += 1
         else:
             at = _close_open(at, name)
-            child = Element(name, at, _surrounding_names(name, tag[3], at))
+            names = _surrounding_names(name, tag[3], at)
+            doubtful = bool(names) and all(n[-1] == "-" and not CERTAIN.match(n[:-1]) for n in names) and _within(at, ARTICLE)
+            child = Element(name, at, frozenset(n.rstrip("-") for n in names), doubtful)
             if name not in CONTROLS:
                 at.parts.append(child)
             at = child
@@ -102,20 +109,22 @@ def parse(page: str) -> Element:
 def _surrounding_names(name: str, attributes: str, at: Element) -> frozenset[str]:
     """Names of an element that what surrounds an article has, each up to the telling word.
 
+    A hyphen at the end tells that the name goes on after it.
     The header of an article belongs to it, and an article may be named after its topic (``tag-social``).
     """
     if name in PAGE_PARTS:
         return frozenset() if name == "header" and _within(at, ARTICLE) else frozenset((name,))
     words = [word for x in NAMES.findall(attributes) for word in "".join(x).split()]
     found = [(word, m) for word in words for m in AROUND.finditer(word)]
-    return frozenset(word[: m.end()].lower() for word, m in found if name not in ARTICLE or not m.start())
+    return frozenset(word[: m.end()].lower() + "-" * (m.end() < len(word)) for word, m in found if name not in ARTICLE or not m.start())
 
 
 def _drop_surroundings(root: Element) -> None:
     """Remove the elements named as surroundings, except those that hold the article.
 
     Page frames (``with-sidebar``), forms around whole pages and building blocks (``elementor-widget``) have
-    such names too.  Text is added up by the names around it, and what has the most is the article.
+    such names too.  Text is added up by the names around it, and what has the most is the article.  Where a
+    part of an article only may have such a name, it stays if its text is about as dense as the article's.
     """
     nodes = in_order(root)
     if not any(n.named for n in nodes):
@@ -126,8 +135,20 @@ def _drop_surroundings(root: Element) -> None:
             chars = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
             sizes[node.named] = sizes.get(node.named, 0.0) + node.weight * chars
     article = max(sizes, key=sizes.__getitem__)
+    usual = plain_density([n for n in nodes if n.named == article])
+
+    def stays(part: Element) -> bool:
+        own_name = part.parent is None or part.named != part.parent.named
+        return not own_name or part.named == article[: len(part.named)] or (part.doubtful and 2 * plain_density(in_order(part)) >= usual)
+
     for node in nodes:
-        node.parts = [p for p in node.parts if isinstance(p, str) or p.named == article[: len(p.named)]]
+        node.parts = [p for p in node.parts if isinstance(p, str) or stays(p)]
+
+
+def plain_density(nodes: list[Element]) -> float:
+    """Characters for each of some elements, those in links counted against it."""
+    chars = sum((1 if n.weight else -1) * len(p.strip()) for n in nodes for p in n.parts if isinstance(p, str))
+    return chars / max(1, len(nodes))
 
 
 def _close(at: Element, name: str) -> Element:
