@@ -6,14 +6,17 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff
 from trackscope.functions.text import distinct_list_elements
 from trackscope.operators.artists import connected_artists
 from trackscope.operators.libraries import saving_sprees
+from trackscope.operators.popularity import estimate_popularity
 from trackscope.operators.suggestions import suggest_labels
 from trackscope.plans import audience
 from trackscope.plans import audience_sql as ref
+from trackscope.plans.common import complete
 from trackscope.sources.tables import read_raw_tracks
 from trackscope.streaming.trends import read_trending, run_daily_counts, trending_seeds_stream
 
@@ -114,3 +117,27 @@ def test_similar_users_share_recommendations(spark, sf001):
     assert all(sorted(r) == list(range(1, 11)) for r in ranks.values())
     assert all(len(set(found)) == 10 for found in ids.values())
     assert all(len(set(found) & saved[u]) <= trial for (u, trial), found in ids.items())
+
+
+def test_popularity_is_expected_from_other_tracks(spark, sf001, odd):
+    for folder in (sf001, odd):
+        found = audience.estimate_popularity(spark, folder)
+        rows = found.collect()
+        known = Counter((r["id"], r["popularity"]) for r in complete(spark, folder).select("id", "popularity").collect())
+        assert Counter((r["id"], r["popularity"]) for r in rows) == known
+        assert not any(r["estimate"] is None or np.isnan(r["estimate"]) for r in rows)
+    rows = audience.estimate_popularity(spark, sf001).toPandas()
+    error = np.sqrt(((rows["estimate"] - rows["popularity"]) ** 2).mean())
+    assert error <= 0.7 * rows["popularity"].std(ddof=0)
+
+
+def test_no_estimate_learns_from_the_same_id(spark, sf001):
+    """A made-up change of one track's popularity moves the estimates of others, never its own."""
+    rows = complete(spark, sf001).dropDuplicates(["id"]).orderBy("id").limit(400).coalesce(1).cache()
+    one = rows.first()["id"]
+    changed = rows.withColumn("popularity", F.when(F.col("id") == one, F.lit(100_000)).otherwise(F.col("popularity")).cast("long"))
+    before, after = ({r["id"]: r["estimate"] for r in estimate_popularity(t).collect()} for t in (rows, changed))
+    assert before[one] == after[one] and before != after
+    alone = estimate_popularity(rows.where(F.col("id") == one)).collect()
+    assert [(r["id"], r["estimate"]) for r in alone] == [(one, 0.0)]
+    assert estimate_popularity(rows.where("false")).collect() == []

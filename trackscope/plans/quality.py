@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackscope.operators import clean as cl
 from trackscope.operators.profile import column_profile as profile_columns
 from trackscope.operators.profile import describe, text_column_types
+from trackscope.operators.recordings import same_recordings as find_same_recordings
 from trackscope.plans.common import cleaned, complete, raw_tracks, store_as_current, store_cleaned
 from trackscope.sources.tables import EXPORT_SCHEMAS, read_export_text, read_table
 
@@ -47,6 +48,11 @@ def label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.label_collisions(cleaned(spark, tables_dir))
 
 
+def same_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that stand for one recording: same name and artist, nearly the same duration."""
+    return find_same_recordings(raw_tracks(spark, tables_dir))
+
+
 def release_year_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows whose year disagrees with their release date."""
     return cl.release_year_mismatch(cleaned(spark, tables_dir))

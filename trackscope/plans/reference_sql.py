@@ -375,7 +375,17 @@ SELECT track_id, count(*) AS fetches, count(*) FILTER (WHERE failed) AS failures
 FROM g GROUP BY track_id HAVING count(*) FILTER (WHERE failed) > 0
 """
 
+SAME_RECORDINGS = f"""
+WITH RECURSIVE {_CREDITS_CTE.replace("SELECT id,", "SELECT id, name, duration_ms,", 1)},
+named AS (SELECT DISTINCT id, artist, trim(regexp_replace(lower(name), '\\s+', ' ', 'g')) AS plain, {_int("duration_ms", "BIGINT")} AS duration FROM credits),
+pairs AS (SELECT DISTINCT a.id, b.id AS other FROM named a JOIN named b USING (artist, plain)
+          WHERE plain != '' AND a.id != b.id AND abs(a.duration - b.duration) <= 2000),
+reached AS (SELECT id, id AS other FROM pairs UNION SELECT r.id, p.other FROM reached r JOIN pairs p ON p.id = r.other)
+SELECT id, min(other) AS recording, count(*) AS ids FROM reached GROUP BY id
+"""
+
 REFERENCE_SQL = {
+    "same_recordings": SAME_RECORDINGS,
     "top_artists": TOP_ARTISTS,
     "top_artist_genres": TOP_ARTIST_GENRES,
     "top_genres": TOP_GENRES,
