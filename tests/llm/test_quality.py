@@ -181,6 +181,16 @@ BSD = "Redistribution and use in source and binary forms, with or without\nmodif
         (GNU.format("program", "Affero General Public License", "3"), ["AGPL-3.0"]),
         (BSD + "\nTHIS SOFTWARE IS PROVIDED AS IS", ["BSD-2-Clause"]),
         (BSD + "3. Neither the name of the holder may be used to endorse or promote products.\n\nTHIS SOFTWARE IS PROVIDED AS IS", ["BSD-3-Clause"]),
+        ("The research was done under MIT supervision", []),
+        ("This code is not licensed under the MIT License.", []),
+        ("We compared the MIT License with others.", []),
+        ("MIT License\n\nCopyright (c) 2020 A", ["MIT"]),
+        ("    GNU GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007\n\nEveryone may copy", ["GPL-3.0"]),
+        ("      Apache License\n   Version 2.0, January 2004\n http://www.apache.org/licenses/", ["Apache-2.0"]),
+        ("Released under CC0 1.0.", ["CC0-1.0"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("Licensed under the Eclipse Public License 2.0", ["EPL-2.0"]),
+        ("Licensed under MIT or Apache-2.0", ["MIT", "Apache-2.0"]),
         ("We talked about the general public and the license of the library, version 3.", []),
     ],
 )
@@ -207,3 +217,12 @@ def test_windows_are_spread_over_the_whole_text():
 
     assert spread(7, 4) == [0, 2, 4, 6] and spread(3, 4) == [0, 1, 2] and spread(1, 4) == [0]
     assert spread(1000, 4)[-1] == 999
+
+
+def test_compression_decides_between_notices(monkeypatch):
+    """With the ranking turned round, the notice that helps least wins and its wording rejects it."""
+    text = GNU.format("library", "Lesser General Public License", "2.1")
+    assert names_in(text) == ["LGPL-2.1"]
+    size = licenses._size
+    monkeypatch.setattr(licenses, "_size", lambda block, wording: -size(block, wording))
+    assert names_in(text) == []

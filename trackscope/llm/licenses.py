@@ -1,9 +1,10 @@
 """Licence notices in documents, found by conditional compression.
 
 A block of text that quotes a licence compresses far better once the compressor has seen that
-licence.  Every candidate block is compressed plainly and, with each notice whose words it has, as
-a raw zstandard dictionary.  The notices are ranked by the bytes they save, and the winner is confirmed
-by the words in which block and notice differ.  What it leaves of the block is searched again.
+licence.  Every candidate block is compressed with each notice whose words it has as a raw zstandard
+dictionary.  The notice that makes it smallest wins; the words in which block and notice differ then
+confirm or reject it, and settle it between notices that save the same.  The rest of the block is
+searched again.
 """
 
 from __future__ import annotations
@@ -38,18 +39,46 @@ NOTICES = {
     "AGPL-3.0": [GNU_HEADER.format("Affero General Public License", "3")],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "CC0-1.0": [
+        "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related or neighboring rights to this work.",
+        "CC0 1.0 Universal",
+    ],
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "Eclipse Public License - v 2.0"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
+#: How the full texts of licences open.
+for _name, _opening in {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+}.items():
+    NOTICES[_name].append(_opening)
+#: Titles that count where they have a line to themselves.
+TITLES = {"MIT": "MIT License", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
 #: What licences are called in short notices such as "Released under the MIT License".
 CALLED = {
     "Apache-2.0": ["Apache License Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache License v2", "Apache 2.0", "Apache 2", "Apache Software License 2.0"],
-    "MIT": ["MIT", "Expat License"],
+    "MIT": ["MIT License", "Expat License"],
     "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD License"],
     "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"],
     "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0", "Mozilla Public License v. 2.0", "MPL 2.0", "MPL v2.0"],
-    "ISC": ["ISC"],
+    "ISC": ["ISC License"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "Creative Commons Zero"],
+    "BSL-1.0": ["Boost Software License", "Boost License"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License Version 2.0", "EPL 2.0", "EPL v2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License v. 1.0", "Eclipse Public License Version 1.0", "EPL 1.0", "EPL v1.0"],
     "Unlicense": [],
 }
 for _short, _long, _versions in (
@@ -77,9 +106,15 @@ for _code, _long in {
         CALLED[f"CC-{_code}-{_v}"] = [f"CC {_code} {_v}", f"CC-{_code} {_v}", f"Creative Commons {_long} {_v}", f"Creative Commons {_code} {_v}"]
 #: What stands before the name of a licence in a short notice.
 BEFORE = ("under", "under the", "under a", "under an", "under either", "under either of", "under either the", "terms of", "terms of the", "license")
+#: The same where a bare name such as MIT could also be an institution.
+LICENSED = ("licensed under", "licensed under the", "released under", "distributed under", "available under", "published under", "license")
+#: Words before a notice that deny it.
+DENIED = re.compile(rb"\b(?:not|never|n't|neither|cannot)\s+(?!only\b)(?:\w+\s+){0,2}$")
+#: Bytes by which compressed sizes may differ and still count as the same.
+CLOSE = 2
 BSD_WARRANTY = re.compile(rb"software\W+is\W+provided")
 CUE = re.compile(
-    rb"license|permission is hereby|permission to use|public domain|free software|redistribution and use|all rights reserved|copyright|\bcc[ -]by|"
+    rb"license|permission is hereby|permission to use|public domain|free software|redistribution and use|all rights reserved|copyright|\bcc[ -]by|\bcc0\b|"
     rb"\bunder (?:\w+ ){0,3}(?:[al]?gpl|mpl|mit|apache|bsd)"
 )
 WORD = re.compile(rb"[\w.+-]*\w")
@@ -97,8 +132,9 @@ def _wordings() -> list[tuple[str, str]]:
     for name in dict.fromkeys([*NOTICES, *CALLED]):
         tags = [name, f"{name}-only", f"{name}-or-later"] if "GPL" in name else [name]
         found += [(name, f"SPDX-License-Identifier: {tag}") for tag in tags]
-        found += [(name, f"{before} {called}") for called in dict.fromkeys([*CALLED.get(name, []), *tags]) for before in BEFORE]
-    return found
+        found += [(name, f"{before} {called}") for called in CALLED.get(name, []) for before in BEFORE]
+        found += [(name, f"{before} {tag}") for tag in tags for before in (LICENSED if name.isalpha() else BEFORE)]
+    return list(dict.fromkeys(found + list(TITLES.items())))
 
 
 LONGEST = 2 * max(len(text) for _, text in _wordings())
@@ -107,15 +143,16 @@ LONGEST = 2 * max(len(text) for _, text in _wordings())
 class Wording(NamedTuple):
     license: str
     text: bytes
-    words: list[bytes]
+    words: tuple[bytes, ...]
+    unique: frozenset[bytes]
 
 
 class Notice(NamedTuple):
-    """A notice found at ``start`` to ``end`` of a block, with its differing words."""
+    """A notice at ``start`` to ``end`` of a block, with its differing words; no wording if it was rejected."""
 
     start: int
     end: int
-    wording: Wording
+    wording: Wording | None
     differing: list[str]
 
 
@@ -125,16 +162,21 @@ def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
 
 
+def _size(block: bytes, wording: Wording) -> int:
+    """Compressed bytes of a block for a reader who knows the notice."""
+    return len(_compressor(wording.text).compress(block))
+
+
 def _saved(block: bytes, wording: Wording) -> float:
     """Share of a block's compressed bytes that knowing the notice saves."""
-    return 1 - len(_compressor(wording.text).compress(block)) / len(_compressor().compress(block))
+    return 1 - _size(block, wording) / len(_compressor().compress(block))
 
 
 @lru_cache(maxsize=1)
 def _known() -> tuple[list[Wording], dict[bytes, list[Wording]]]:
     """Long notices, and short ones by their rarest word; these must be quoted in full."""
     texts = [(name, text.lower().encode()) for name, text in _wordings()]
-    wordings = [Wording(name, text, WORD.findall(text)) for name, text in texts]
+    wordings = [Wording(name, text, tuple(WORD.findall(text)), frozenset(WORD.findall(text))) for name, text in texts]
     times = Counter(word for w in wordings for word in w.words)
     short = defaultdict(list)
     for w in wordings:
@@ -143,7 +185,7 @@ def _known() -> tuple[list[Wording], dict[bytes, list[Wording]]]:
     return [w for w in wordings if len(w.words) >= 10], dict(short)
 
 
-def differing_words(block: list[bytes], notice: list[bytes]) -> tuple[list[bytes], int, int]:
+def differing_words(block: list[bytes], notice: tuple[bytes, ...]) -> tuple[list[bytes], int, int]:
     """Words of the notice that the block lacks (``-``) and words put among them (``+``), and where it lies.
 
     What stands before and after the notice in the block doesn't count.
@@ -159,27 +201,61 @@ def differing_words(block: list[bytes], notice: list[bytes]) -> tuple[list[bytes
     return found, *((equal[0][0], equal[-1][1]) if equal else (0, 0))
 
 
+def _quoted(block: bytes, places: list[re.Match[bytes]], line: bytes, wording: Wording) -> int | None:
+    """Number of the word where a block quotes a short notice in full, unless it denies it.
+
+    ``line`` has all words of the block with single spaces between and around them.
+    """
+    at, wanted = -1, b" " + b" ".join(wording.words) + b" "
+    while (at := line.find(wanted, at + 1)) >= 0:
+        first = line.count(b" ", 0, at)
+        start, end = places[first].start(), places[first + len(wording.words) - 1].end()
+        if (wording.license, wording.text) in _titles():
+            stop = block.find(b"\n", end)
+            around = WORD.findall(block[block.rfind(b"\n", 0, start) + 1 : start] + b" " + block[end : stop if stop >= 0 else len(block)])
+            if set(around) <= {b"the", *wording.words}:
+                return first
+        elif not DENIED.search(block, max(0, start - 60), start):
+            return first
+    return None
+
+
+@lru_cache(maxsize=1)
+def _titles() -> set[tuple[str, bytes]]:
+    return {(name, title.lower().encode()) for name, title in TITLES.items()}
+
+
 def match(block: bytes) -> Notice | None:
-    """The notice that a lower-case block quotes best.
+    """The notice that makes a lower-case block smallest, confirmed or rejected by its wording.
 
-    A notice with a tenth of differing words still counts, unless they name another licence or version.
+    Short notices must be quoted in full.  Of long ones a tenth of the words may differ, unless they name
+    another licence or version.  A rejected one is returned without wording, at the longest part that it
+    shares with the block.
     """
     long, short = _known()
     places = list(WORD.finditer(block))
     words = [m[0] for m in places]
-    present = set(words)
-    likely = [w for w in [*long, *(w for word in present for w in short.get(word, ()))] if 10 * len(set(w.words) - present) <= len(w.words)]
-    ranked = sorted(likely, key=lambda w: (-_saved(block, w), w.text))
-    best = None
-    for wording in ranked:
-        if best is not None and not best.differing:
-            break
-        differing, first, last = differing_words(words, wording.words)
-        if 10 * len(differing) > len(wording.words) or any(TELLING.fullmatch(w[1:]) for w in differing):
-            continue
-        if best is None or len(differing) < len(best.differing):
-            best = Notice(places[first].start(), places[last - 1].end(), wording, [w.decode() for w in differing])
-    return best
+    present, line = set(words), b" " + b" ".join(words) + b" "
+    quoted = {w: at for word in present for w in short.get(word, ()) if (at := _quoted(block, places, line, w)) is not None}
+    likely = [*quoted, *(w for w in long if 10 * len(w.unique - present) <= len(w.words))]
+    if not likely:
+        return None
+    sizes = [_size(block, w) for w in likely]
+    winners = [w for w, size in zip(likely, sizes) if size <= min(sizes) + CLOSE]
+    confirmed = []
+    for wording in winners:
+        if wording in quoted:
+            differing, first, last = [], quoted[wording], quoted[wording] + len(wording.words)
+        else:
+            differing, first, last = differing_words(words, wording.words)
+            if 10 * len(differing) > len(wording.words) or any(TELLING.fullmatch(w[1:]) for w in differing):
+                continue
+        found = Notice(places[first].start(), places[last - 1].end(), wording, [w.decode() for w in differing])
+        confirmed.append((len(differing), -len(wording.text), wording.text, found))
+    if confirmed:
+        return min(confirmed)[-1]
+    shared = difflib.SequenceMatcher(None, winners[0].words, words, autojunk=False).find_longest_match()
+    return Notice(places[shared.b].start(), places[shared.b + shared.size - 1].end(), None, [])
 
 
 def matches(block: bytes) -> list[Notice]:
@@ -189,12 +265,13 @@ def matches(block: bytes) -> list[Notice]:
         start, end, lead = open_.pop()
         if one := match(lead + block[start:end]):
             shift = start - len(lead)
-            at, to = max(start, one.start + shift), one.end + shift
-            found.append(one._replace(start=at, end=to))
-            joined = JOINED.match(block, to, end) if len(one.wording.words) < 10 else None
+            at, to = max(start, one.start + shift), max(start, one.end + shift)
+            if one.wording:
+                found.append(one._replace(start=at, end=to))
+            joined = JOINED.match(block, to, end) if one.wording and len(one.wording.words) < 10 else None
             if joined:
                 tag = one.wording.words[0] == b"spdx-license-identifier"
-                open_.append((joined.end(), end, b"spdx-license-identifier: " if tag else b"under "))
+                open_.append((joined.end(), end, b"spdx-license-identifier: " if tag else b"licensed under "))
             else:
                 open_.append((to, end, b""))
             open_.append((start, at, b""))
