@@ -74,6 +74,17 @@ def test_counts_match_the_library(spark, tables, odd_docs, word_tokenizer):
     assert found == [len(e.ids) for e in word_tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_long_words_are_encoded_and_counted_like_short_ones(word_tokenizer):
+    """Made-up texts without spaces: letters at random, repeated ones, other scripts, and some that end in odd places."""
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("etaoinshrdlucmfwypvbgkjqxz", k=k)) for k in (95, 96, 97, 127, 128, 129, 224, 225, 513, 5000)]
+    texts += ["a" * 3001, "ha" * 2000, "-" * 4099, "abc" * 1111, "".join(rng.choices("日本語のテキストを読む", k=2000)), "thequickbrownfox" * 300]
+    expected = [word_tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    codec = bpe_codec.codec(bpe_codec.default_vocabulary())
+    assert [np.frombuffer(codec.encode(t.encode()), "<u4").tolist() for t in texts] == expected
+    assert token_counts.counter(token_counts.default_vocabulary()).count([t.encode() for t in texts]) == list(map(len, expected))
+
+
 def test_token_jobs_keep_every_row(odd_docs, no_docs, word_tokenizer):
     texts = {r["doc_id"]: r["text"] or "" for r in odd_docs.collect()}
     counted = {r["doc_id"]: r for r in token_counts.count_tokens(odd_docs).collect()}

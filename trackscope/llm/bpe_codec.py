@@ -1,20 +1,24 @@
 """BPE encoding and decoding with a deterministic automaton compiled from the merges.
 
-The automaton reads tokens.  At first it has one state and accepts any run of byte symbols.  Each
-merge, in order of rank, adds a gadget: a new state for the merged token, which takes the arcs into
-the left token and the arcs out of the right one, while the arc that led from left to right is cut.
-The paths left in the end are exactly the encodings that merging would give, so a word has one path,
-and its arcs carry the ids and labels that encoding and decoding emit.
-
-Written out, the arcs of 49,000 states would fill gigabytes.  An arc is therefore worked out from
-the gadgets when a text first needs it and then stays in the transition table.
+At first the automaton's tokens are the byte symbols, and any may follow any other.  Each merge, in order
+of rank, adds a gadget: the merged token takes the arcs into the left token and the arcs out of the
+right one, while the arc that led from left to right is cut.  The paths left in the end are exactly
+the encodings that merging would give, so every beginning of a word has one path.
+
+That makes the automaton deterministic over symbols, too.  A state knows the symbols read last, as
+far as a token may still go on from them, and the token that each of their beginnings ends with.  The
+next symbol then settles the token that ends there, and no step is ever taken back.  Written out for all
+49,000 tokens, arcs and states would fill gigabytes, so each transition enters the table when a text
+first needs it.
 """
 
 from __future__ import annotations
 
 import hashlib
+from array import array
 from functools import lru_cache
 from struct import pack
+from sys import byteorder
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,10 +26,30 @@ from pyspark.sql import DataFrame
 from trackscope.llm.frames import Memo, map_rows, text_bytes
 from trackscope.llm.word_bpe import WORD_END, WordVocabulary, default_vocabulary, vocabulary
 
+MOST_STATES = 200_000
+IDS_AT_ONCE = 1_000_000
+
+
+class State(dict):
+    """A row of the transition table: the next state for each symbol.
+
+    It knows what was ``read`` last, the tokens that end before and after each of these symbols, the ``last``
+    of them, and which token each symbol would end a word with (``final``).
+    """
+
+    __slots__ = ("automaton", "read", "tokens", "last", "final")
+
+    def __init__(self, automaton: MergeAutomaton, read: str, tokens: tuple[int | None, ...]):
+        self.automaton, self.read, self.tokens, self.last = automaton, read, tokens, tokens[-1]
+        self.final: dict[str, int] = {}
+
+    def __missing__(self, symbol: str) -> State:
+        following = self[symbol] = self.automaton.step(self, symbol)
+        return following
 
 
 class MergeAutomaton:
-    """States are token ids; an arc from one token to the next exists where merging leaves both."""
+    """Arcs join tokens that merging leaves side by side; states and their transitions read symbols."""
 
     def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]]):
         self.left = list(range(len(ids)))
@@ -36,9 +60,9 @@ class MergeAutomaton:
             self._add_gadget(ids[a], ids[b], ids[a + b], rank)
         self.labels = {i: token for token, i in ids.items()}
         self.inner, self.final = self._spell(ids)
-        self.longest = 1 + max(map(len, self.inner))
+        self.sizes = {i: len(spelled) for found in (self.inner, self.final) for spelled, i in found.items() if i is not None}
         self.arcs = Memo(self._arc, 1_000_000)
-        self.begins = Memo(self._matches, 200_000)
+        self._clear_table()
 
     def _add_gadget(self, left: int, right: int, merged: int, rank: int) -> None:
         self.left[merged], self.right[merged], self.made[merged] = left, right, rank
@@ -75,48 +99,48 @@ class MergeAutomaton:
             else:
                 now, state = self.made[state], self.right[state]
 
-    def _matches(self, rest: str) -> tuple[tuple[int, int], ...]:
-        """``length, token`` for all tokens that the rest of a word may begin with, the longest first."""
-        found, inner = [], self.inner
-        for end in range(1, len(rest)):
-            piece = rest[:end]
-            if piece not in inner:
-                return tuple(reversed(found))
-            token = inner[piece]
-            if token is not None:
-                found.append((end, token))
-        token = self.final.get(rest)
-        if token is not None:
-            found.append((len(rest), token))
-        return tuple(reversed(found))
-
-    def encode(self, word: str) -> list[int]:
-        """Token ids of a word given as byte symbols, without its word-end mark.
-
-        The walk takes the longest token that has an arc and steps back where none has.  A place it
-        stepped back from is never entered again: every beginning of a word has only one path.
-        """
-        arcs, begins, dead = self.arcs, self.begins, set()
-        length = len(word)
-        path, places, open_, state, place = [], [], [], None, 0
-        found = iter(begins[word[: self.longest]])
-        while True:
-            for size, token in found:
-                if (state is None or arcs[state, token]) and place + size not in dead:
-                    break
-            else:
-                dead.add(place)
-                path.pop()
-                found, place = open_.pop(), places.pop()
-                state = path[-1] if path else None
-                continue
-            path.append(token)
-            if place + size == length:
-                return path
-            open_.append(found)
-            places.append(place)
-            state, place = token, place + size
-            found = iter(begins[word[place : place + self.longest]])
+    def _clear_table(self) -> None:
+        self.start = State(self, "", (None,))
+        self.states = {(self.start.read, self.start.tokens): self.start}
+
+    def _last_token(self, read: str, tokens: tuple[int | None, ...], spelled: dict[str, int | None]) -> int:
+        """The token that ends here: the one with an arc from the token that ends where it begins."""
+        for at, before in enumerate(tokens):
+            token = spelled.get(read[at:])
+            if token is not None and (before is None or self.arcs[before, token]):
+                return token
+        raise ValueError(f"the vocabulary has no token for {read[-1]!r}")
+
+    def step(self, state: State, symbol: str) -> State:
+        """Work out where a symbol leads from a state.  The table starts anew once it is very large."""
+        if len(self.states) >= MOST_STATES:
+            self._clear_table()
+            self.arcs.trim()
+        read = state.read + symbol
+        tokens = (*state.tokens, self._last_token(read, state.tokens, self.inner))
+        at = 0
+        while read[at:] not in self.inner:
+            at += 1
+        key = read[at:], tokens[at:]
+        if key not in self.states:
+            self.states[key] = State(self, *key)
+        return self.states[key]
+
+    def encode(self, word: str) -> array:
+        """Token ids of a word given as byte symbols, without its word-end mark."""
+        state, ends = self.start, array("I")
+        for symbol in word[:-1]:
+            state = state[symbol]
+            ends.append(state.last)
+        last = state.final.get(word[-1])
+        if last is None:
+            last = state.final[word[-1]] = self._last_token(state.read + word[-1], state.tokens, self.final)
+        ids, place = array("I", [last]), len(word) - self.sizes[last]
+        while place:
+            ids.append(ends[place - 1])
+            place -= self.sizes[ids[-1]]
+        ids.reverse()
+        return ids
 
 
 class Codec:
@@ -131,7 +155,9 @@ class Codec:
 
     def _encode_word(self, word: str) -> bytes:
         ids = self.automaton.encode(word.encode().decode("latin-1").translate(self.words.symbol))
-        return pack(f"<{len(ids)}I", *ids)
+        if byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         if chunk[:2] == b"<|" and (special := self.words.special.get(chunk.decode())) is not None:
@@ -140,13 +166,15 @@ class Codec:
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        for memo in (self.chunks, self.seen, self.automaton.arcs, self.automaton.begins):
-            memo.trim()
+        self.chunks.trim()
+        self.seen.trim()
         return b"".join(map(self.chunks.__getitem__, self.words.chunks(text)))
 
     def decode(self, ids: bytes) -> str:
         """Labels of the ids, with spaces between them."""
-        return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        found = np.frombuffer(ids, "<u4")
+        parts = (found[at : at + IDS_AT_ONCE].tolist() for at in range(0, len(found), IDS_AT_ONCE))
+        return " ".join(" ".join(map(self.labels.__getitem__, part)) for part in parts)
 
 
 @lru_cache(maxsize=2)

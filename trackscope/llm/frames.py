@@ -17,6 +17,7 @@ ARROW_TYPES = {
     "binary": pa.binary(),
 }
 ROWS_AT_ONCE = 256
+LONGEST_KEY = 200
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -61,7 +62,7 @@ def keep_rows(df: DataFrame, column: str, keep: Callable[[list], list]) -> DataF
 
 
 class Memo(dict):
-    """Remembers results of ``work`` by key and forgets them all once there are too many."""
+    """Remembers results of ``work`` by key, but for very long keys, and forgets them all once there are too many."""
 
     def __init__(self, work: Callable, most: int = 250_000):
         super().__init__()
@@ -69,7 +70,9 @@ class Memo(dict):
         self.most = most
 
     def __missing__(self, key):
-        value = self[key] = self.work(key)
+        value = self.work(key)
+        if len(key) <= LONGEST_KEY:
+            self[key] = value
         return value
 
     def trim(self) -> None:
