@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trackscope.operators.neighbours import nearest_in_groups
+from trackscope.operators.neighbours import nearest_in_groups, prepare_search
 from trackscope.operators.recommend import recommend, search_recall
 
 
@@ -126,3 +127,30 @@ def test_salted_answer_join_equals_plain_join(spark):
     assert salted.select(cols).exceptAll(plain.select(cols)).count() == 0
     assert plain.select(cols).exceptAll(salted.select(cols)).count() == 0
     assert salted.count() == 20000
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_search_over_many_cells_equals_brute_force(spark, exclude_self):
+    """Groups that fill many cells and leaves, with ties, copies and vectors that aren't finite."""
+    rnd = np.random.default_rng(3)
+    at = np.concatenate([rnd.normal(size=(3000, 3)), np.round(rnd.normal(size=(900, 3)), 1), np.full((300, 3), 0.25), [[math.inf, 0, 0]]])
+    points = spark.createDataFrame([(0, f"t{i:04}", "L", v) for i, v in enumerate(at.tolist())], "group int, id string, label string, vector array<double>")
+    asked = [*range(0, len(at) - 1, 23)]
+    queries = spark.createDataFrame([(i, 0, at[i].tolist(), f"t{i:04}") for i in asked], "qkey bigint, group int, vector array<double>, self_id string")
+    search = prepare_search(points, 10, exclude_self, cell_points=300)
+    assert search.points.select("cell").distinct().count() > 8
+    found = {}
+    for r in search.nearest(queries if exclude_self else queries.drop("self_id")).orderBy("qkey", "rank").collect():
+        found.setdefault(r.qkey, []).append(r.id)
+    for i in asked:
+        near = sorted((math.sqrt(_sq(v, at[i])), f"t{j:04}") for j, v in enumerate(at) if not (exclude_self and i == j))
+        assert found[i] == [track for _, track in near[:10]]
+
+
+def test_a_query_reaches_few_cells(spark):
+    """What a search costs depends on the cells around a query, not on how many its group has."""
+    at = np.random.default_rng(8).normal(size=(20000, 3))
+    points = spark.createDataFrame([(0, f"t{i}", "L", v) for i, v in enumerate(at.tolist())], "group int, id string, label string, vector array<double>")
+    search = prepare_search(points, 10, cell_points=500)
+    queries = points.limit(1000).select(F.lit(0).alias("area"), F.col("vector").alias("qvec"), F.lit(0.1).alias("radius"))
+    assert search.within_radius(queries).count() < 4000
