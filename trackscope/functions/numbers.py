@@ -29,15 +29,17 @@ def trimmed(text) -> Column:
 
 def parse_integer(text, type_name: str = "bigint") -> Column:
     """Integer value of text, or null when it is not a plain in-range integer."""
-    t = trimmed(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(type_name)).cast(type_name)
+    x, t = _col(text), trimmed(text)
+    # nearly all texts are plain already, and trimming takes longer than all the rest
+    return F.when(x.rlike(INTEGER_TEXT), x.try_cast(type_name)).when(t.rlike(INTEGER_TEXT), t.try_cast(type_name)).cast(type_name)
 
 
 def parse_decimal(text) -> Column:
     """Double value of text; ``NaN`` in any case gives NaN; anything else not a decimal gives null."""
-    t = trimmed(text)
+    x, t = _col(text), trimmed(text)
     return (
-        F.when(F.lower(t) == "nan", F.lit(float("nan")))
+        F.when(x.rlike(DECIMAL_TEXT), x.try_cast("double"))
+        .when(F.lower(t) == "nan", F.lit(float("nan")))
         .when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
         .cast("double")
     )
