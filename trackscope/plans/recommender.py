@@ -16,10 +16,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackscope.functions.vectors import component, euclidean, squared_distance
+from trackscope.functions.vectors import component, euclidean
 from trackscope.operators import features as feat
 from trackscope.operators.clean import FLOAT_FIELDS
-from trackscope.operators.clustering import centres, kmeans
+from trackscope.operators.clustering import centres, fit_counts, kmeans
 from trackscope.operators.documents import attach_doc_fields
 from trackscope.operators.profile import group_means
 from trackscope.operators.ranking import rank_all
@@ -399,14 +399,7 @@ def compare_cluster_counts(spark: SparkSession, tables_dir: str,
     vectors = pca_projection(spark, tables_dir).select("vector", array_to_vector("vector").alias("projected"))
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = []
-        for k in counts:
-            model = kmeans(k, SEED).fit(vectors)
-            found = [[float(x) for x in c] for c in model.clusterCenters()]
-            near = model.transform(vectors).join(F.broadcast(centres(spark, model)), "cluster")
-            per_cluster = near.groupBy("cluster").agg(F.sum(squared_distance("vector", "center")).alias("cost"), F.count(F.lit(1)).alias("n"))
-            total = per_cluster.agg(F.sum("cost"), F.max("n")).head()
-            rows.append((k, found, total[0] or 0.0, total[1] or 0))
+        rows = [(k, centre.tolist(), cost, largest) for k, centre, cost, largest in fit_counts(vectors, counts, SEED)]
     finally:
         vectors.unpersist()
     return spark.createDataFrame(rows, "k int, centers array<array<double>>, cost double, largest bigint")
