@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+from trackscope.operators import recordings
 from trackscope.operators.recordings import same_recordings
+from trackscope.session import cut_lineage
 
 COLUMNS = "id string, name string, artists string, duration_ms string"
 
@@ -49,3 +51,19 @@ def test_long_chains_and_exact_limits(spark):
     found = {r["id"]: (r["recording"], r["ids"]) for r in same_recordings(spark.createDataFrame(chain + apart, COLUMNS)).collect()}
     assert found == {c[0]: ("c000", 200) for c in chain} | {"y1": ("y1", 2), "y2": ("y1", 2)}
     assert same_recordings(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_names_of_a_single_id_are_left_out_at_once(spark, monkeypatch):
+    """Only rows that another id could match are sorted into cells."""
+    kept = []
+
+    def cut(df):
+        kept.append(cut_lineage(df))
+        return kept[-1]
+
+    monkeypatch.setattr(recordings, "cut_lineage", cut)
+    rows = [(f"t{i:02}", f"Song {i}", "['A', 'B']", "1000") for i in range(50)]
+    rows += [("t00", "Song 0", "['A']", "1500"), ("u", "song 7", "['B']", "2000")]
+    found = recordings.same_recordings(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {tuple(r) for r in found} == {("t07", "t07", 2), ("u", "t07", 2)}
+    assert kept[0].count() == 2

@@ -33,6 +33,12 @@ def same_recordings(raw: DataFrame, slack: int = SLACK) -> DataFrame:
     tracks = tracks.where("plain != '' and duration is not null").select("id", "plain", "duration", F.explode("artists").alias("artist"))
     tracks = tracks.withColumn("cell", F.expr(f"duration div {width} - if(duration % {width} < 0, 1, 0)"))
 
+    # Most names belong to a single id of their artist and can't match; only the others are sorted into cells.
+    # Hashes that names share by chance merely let some of them through.
+    tracks = tracks.withColumn("hash", F.xxhash64("artist", "plain"))
+    shared = tracks.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    tracks = tracks.join(splittable(shared.select("hash")), "hash", "left_semi")
+
     keys = ["artist", "plain", "cell"]
     held = tracks.groupBy(*keys, "id").agg(F.min("duration").alias("low"), F.max("duration").alias("high"))
     held = cut_lineage(held)
