@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from trackscope.functions.text import distinct_list_elements
 from trackscope.operators.artists import connected_artists
 from trackscope.operators.libraries import saving_sprees
 from trackscope.operators.popularity import estimate_popularity
-from trackscope.operators.suggestions import suggest_labels
+from trackscope.operators.suggestions import compared, suggest_labels
 from trackscope.plans import audience
 from trackscope.plans import audience_sql as ref
 from trackscope.plans.common import complete
@@ -83,6 +84,15 @@ def test_every_typing_error_finds_its_label(spark):
     assert found == {t: (edits, "1") for t, edits in wrong.items() if edits is not None}
 
 
+def test_labels_that_share_only_artist_or_ending_are_not_compared(spark):
+    """However many tracks an artist has, and however many titles end in the same word."""
+    titles = ["".join(letters) for letters in product("abcdefgh", "klmnop", "rstuvw")]
+    labels = [f"ana and the band - {3 * t} {t}" for t in titles] + [f"{5 * t} - river ember" for t in titles]
+    asked = ["ana and the bend - akrakrakr akr", "akrakrakrakrakr - river embre"]
+    met = compared(spark.createDataFrame([(t,) for t in asked], "wanted string"), spark.createDataFrame([(t,) for t in labels], "plain string"))
+    assert {tuple(r) for r in met.collect()} == {(asked[0], labels[0]), (asked[1], labels[len(titles)])}
+
+
 def test_late_and_repeated_requests_correct_windows_across_restarts(spark, scratch):
     schema = "request_id long, requested_at timestamp, seed_text string, client string"
     tracks = spark.createDataFrame([("t1", "A - x"), ("t2", "B - y")], "id string, label string")
