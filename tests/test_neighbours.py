@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trackscope.operators.neighbours import nearest_in_groups, prepare_search
+from trackscope.operators.neighbours import _reduce_points, nearest_in_groups, prepare_search
 from trackscope.operators.recommend import recommend, search_recall
 
 
@@ -154,3 +154,15 @@ def test_a_query_reaches_few_cells(spark):
     search = prepare_search(points, 10, cell_points=500)
     queries = points.limit(1000).select(F.lit(0).alias("area"), F.col("vector").alias("qvec"), F.lit(0.1).alias("radius"))
     assert search.within_radius(queries).count() < 4000
+
+
+def test_only_repeated_points_are_shuffled_to_drop_copies(spark):
+    rows = [(0, f"t{i}", "L", [float(i), 1.0]) for i in range(50)]
+    points = "group int, id string, label string, vector array<double>"
+    kept = _reduce_points(spark.createDataFrame(rows, points).withColumn("dim", F.size("vector")), 3, False)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    copies = [(0, f"c{i}", "L", [[0.0, -0.0][i % 2], 7.0]) for i in range(9)]
+    more = spark.createDataFrame(rows + copies, points).withColumn("dim", F.size("vector"))
+    assert sorted(r.id for r in _reduce_points(more, 3, False).collect()) == sorted([r[1] for r in rows] + ["c0", "c1", "c2"])
+    whole = prepare_search(spark.createDataFrame(rows + rows[:5] + copies, points), None).points
+    assert sorted(r.id for r in whole.collect()) == sorted(r[1] for r in rows + copies)

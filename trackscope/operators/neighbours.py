@@ -39,6 +39,8 @@ LEAF_POINTS = 512
 QUERIES_AT_ONCE = 512
 #: Queries of six dimensions that meet a cell in one task; fewer of longer vectors do.
 ROWS_PER_SHARE = 65_536
+#: Hashes of repeated rows that are sent to all tasks; more are joined like any table.
+HASHES_TO_ALL = 1_000_000
 # Relative slack that keeps rounding of distances to boxes on the safe side.
 _SLACK = 1 + 1e-9
 # The same for squared distances taken from products, as a share of the squared lengths.
@@ -47,6 +49,23 @@ _PRODUCT_SLACK = 1e-13
 RESULT_COLUMNS = ["qkey", "rank", "id", "label", "distance"]
 
 
+def _reduce_repeated(rows: DataFrame, same: list[str], most: int, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``reduce`` to the rows of which more than ``most`` are alike in the columns ``same``; keep all others.
+
+    Hashes tell which these are, so rows are not shuffled whole unless they are repeated.  A few others
+    with the same hash may be among them.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*same))
+    repeated = cut_lineage(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("_hash"))
+    found = repeated.count()
+    if not found:
+        return rows
+    if found <= HASHES_TO_ALL:
+        repeated = F.broadcast(repeated)
+    some = hashed.join(repeated, "_hash", "left_semi").select(*rows.columns)
+    return hashed.join(repeated, "_hash", "left_anti").select(*rows.columns).union(reduce(some).select(*rows.columns))
+
+
 def _reduce_points(points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     """Drop point rows that can never enter any top-k list.
 
@@ -54,6 +73,10 @@ def _reduce_points(points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     can be ranked; when the seed's own id is excluded, k + 1 distinct ids are kept.
     """
     same_point = ["group", "dim", "vector"]
+    return _reduce_repeated(points, same_point, k, lambda some: _smallest(some, same_point, k, exclude_self))
+
+
+def _smallest(points: DataFrame, same_point: list[str], k: int, exclude_self: bool) -> DataFrame:
     if not exclude_self:
         w = Window.partitionBy(*same_point).orderBy("id", "label")
         return points.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
@@ -383,7 +406,7 @@ def prepare_search(points: DataFrame, k: int | None = 10, exclude_self: bool = F
             cells[rows] = inside
         return pa.array(cells, pa.int64())
 
-    reduced = rows.distinct() if k is None else _reduce_points(rows, k, exclude_self)
+    reduced = _reduce_repeated(rows, rows.columns, 1, DataFrame.distinct) if k is None else _reduce_points(rows, k, exclude_self)
     # numbers follow ids and labels, so that they settle ties as these do
     numbered = reduced.repartitionByRange("id", "label").sortWithinPartitions("id", "label").withColumn("no", F.monotonically_increasing_id())
     placed = numbered.join(areas.drop("n"), ["group", "dim"]).withColumn("cell", cell_of("area", "vector")).drop("area")
