@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
+import tempfile
 
 from trackscope.functions import documents as docs
 from trackscope.functions.numbers import parse_decimal, parse_integer
 from trackscope.functions.text import clean_credit, decade_label, genre_set, list_elements, track_label
 from trackscope.functions.documents import cover_url, image_count, is_json_object, title
 from trackscope.functions.vectors import euclidean
+from trackscope.operators.clean import CLEAN_COLUMNS, clean_tracks
 
 
 def test_list_elements_handles_both_quote_styles(spark):
@@ -118,3 +121,11 @@ def test_document_fields_survive_repeated_keys_and_odd_types(spark):
     df = spark.createDataFrame([(p,) for p in cases], "payload string")
     found = df.select("payload", title("payload"), cover_url("payload"), image_count("payload"), is_json_object("payload")).collect()
     assert {r[0]: tuple(r)[1:] for r in found} == cases
+
+
+def test_cleaning_generates_functions_that_java_compiles(spark, capsys):
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in CLEAN_COLUMNS))
+    raw.write.parquet(path := f"{tempfile.mkdtemp(prefix='trackscope-test-', dir='/tmp')}/raw")
+    clean_tracks(spark.read.parquet(path)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes, default=0) < 8000

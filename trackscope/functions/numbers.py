@@ -6,6 +6,9 @@ decimals may carry a fraction and an exponent, and ``NaN`` (any case) is a float
 decimal comma, ``7.0`` for an integer, ``True``/``False`` or empty text give null.
 Surrounding white space is ignored.  Everything is a native expression; nothing leaves
 the JVM.
+
+Nearly all texts are plain already.  The others are left to a lambda, whose presence makes Spark
+generate many short functions for a row: one function for all columns is too long for Java to compile.
 """
 
 from __future__ import annotations
@@ -27,22 +30,29 @@ def trimmed(text) -> Column:
     return F.regexp_replace(_col(text), _SURROUNDING_SPACE, "")
 
 
+def _rarely(text: Column, convert) -> Column:
+    """``convert`` applied to text without its surrounding white space."""
+    return F.get(F.transform(F.array(trimmed(text)), convert), F.lit(0))
+
+
 def parse_integer(text, type_name: str = "bigint") -> Column:
     """Integer value of text, or null when it is not a plain in-range integer."""
-    x, t = _col(text), trimmed(text)
-    # nearly all texts are plain already, and trimming takes longer than all the rest
-    return F.when(x.rlike(INTEGER_TEXT), x.try_cast(type_name)).when(t.rlike(INTEGER_TEXT), t.try_cast(type_name)).cast(type_name)
+    x = _col(text)
+
+    def plain(t: Column) -> Column:
+        return F.when(t.rlike(INTEGER_TEXT), t.try_cast(type_name))
+
+    return plain(x).otherwise(_rarely(x, plain)).cast(type_name)
 
 
 def parse_decimal(text) -> Column:
     """Double value of text; ``NaN`` in any case gives NaN; anything else not a decimal gives null."""
-    x, t = _col(text), trimmed(text)
-    return (
-        F.when(x.rlike(DECIMAL_TEXT), x.try_cast("double"))
-        .when(F.lower(t) == "nan", F.lit(float("nan")))
-        .when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-        .cast("double")
-    )
+    x = _col(text)
+
+    def plain(t: Column) -> Column:
+        return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+
+    return plain(x).otherwise(_rarely(x, lambda t: plain(t).when(F.lower(t) == "nan", F.lit(float("nan"))))).cast("double")
 
 
 def nan_to_null(c) -> Column:
