@@ -45,15 +45,19 @@ def feature_vectors(complete: DataFrame, cols: list[str] = FEATURES) -> DataFram
     return complete.select("id", F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
 
 
-def projection_pipeline(cols: list[str] = FEATURES, components: int = 6) -> Pipeline:
-    """Assemble -> scale to unit sample deviation (no centring) -> project on principal axes."""
+def scaling_pipeline(cols: list[str] = FEATURES) -> Pipeline:
+    """Assemble -> scale to unit sample deviation (no centring)."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error"),
         StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True),
-        PCA(k=components, inputCol="scaled", outputCol="projected"),
     ])
 
 
+def projection_pipeline(cols: list[str] = FEATURES, components: int = 6) -> Pipeline:
+    """Assemble -> scale to unit sample deviation (no centring) -> project on principal axes."""
+    return Pipeline(stages=[*scaling_pipeline(cols).getStages(), PCA(k=components, inputCol="scaled", outputCol="projected")])
+
+
 def scaling_stages(model: PipelineModel) -> PipelineModel:
     """The assemble-and-scale part of a fitted projection pipeline."""
     return PipelineModel(stages=model.stages[:2])

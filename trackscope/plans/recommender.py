@@ -149,8 +149,14 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each complete track's features scaled to unit sample deviation (not centred)."""
-    return feat.standardized(stored_model(spark, tables_dir), feat.feature_frame(complete(spark, tables_dir)))
+    """Each complete track's features scaled to unit sample deviation (not centred).
+
+    Without a stored model only the scaling is fitted, which takes one pass over the tracks.
+    """
+    paths, frame = _paths(spark, tables_dir), feat.feature_frame(complete(spark, tables_dir))
+    fitted = is_stored(spark, paths["index"]) and is_stored(spark, paths["model"])
+    model = PipelineModel.load(paths["model"]) if fitted else feat.scaling_pipeline(feat.FEATURES).fit(frame)
+    return feat.standardized(model, frame)
 
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
